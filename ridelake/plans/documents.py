@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import documents, reports
-from ridelake.plans.inputs import TripTables
+from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE, TripTables, with_ctes
 from ridelake.sources.schemas import conform
 from ridelake.sources.tables import read_table, read_trip_docs, write_documents
 from ridelake.sources.workspace import run_dir
@@ -74,3 +74,66 @@ def enriched_trip_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trip details in document form, with the trip's distinct events nested."""
     t = TripTables(spark, base_dir)
     return documents.enriched_trip_documents(t.current_trips(), t.users(), t.stations(), t.trip_events())
+
+
+# Reference SQL (DuckDB) for the document jobs above.
+
+_DOC_STATS = """
+SELECT user_id, count(*) AS num_trips, CAST(sum(d) AS DOUBLE) / (count(d) * {scale}) AS avg_duration_minutes
+FROM (SELECT user_id, {amount} AS d FROM trip_docs)
+GROUP BY user_id
+"""
+
+
+def _floor_seconds(ts: str) -> str:
+    return f"((epoch_us({ts}) - ((epoch_us({ts}) % 1000000) + 1000000) % 1000000) // 1000000)"
+
+
+TRIP_DOCS_WITH_EVENT_SQL = """
+SELECT * FROM trip_docs WHERE len(list_filter(events, lambda e: e.event_type = 'ERROR')) > 0
+"""
+
+TRIP_DOCS_DETAILS_SQL = """
+SELECT d._id AS trip_id, d.start_time, d.end_time, d.total_cost,
+       {'first_name': u.first_name, 'surname': u.surname} AS "user",
+       {'name': s1.name} AS start_station, {'name': s2.name} AS end_station
+FROM trip_docs d
+JOIN users u ON d.user_id = u.user_id
+JOIN stations s1 ON d.start_station = s1.station_id
+JOIN stations s2 ON d.end_station = s2.station_id
+"""
+
+TRIP_DOCS_USER_STATS_MS_SQL = _DOC_STATS.format(scale=60000, amount="(epoch_us(end_time) - epoch_us(start_time)) // 1000")
+
+TRIP_DOCS_USER_STATS_SQL = _DOC_STATS.format(scale=60, amount=f"{_floor_seconds('end_time')} - {_floor_seconds('start_time')}")
+
+TRIP_DOCS_STATION_TRAFFIC_SQL = """
+SELECT s.station_id, s.name, coalesce(a.n, 0) AS trips_starting, coalesce(b.n, 0) AS trips_ending
+FROM stations s
+LEFT JOIN (SELECT start_station AS k, count(*) AS n FROM trip_docs GROUP BY 1) a ON a.k = s.station_id
+LEFT JOIN (SELECT end_station AS k, count(*) AS n FROM trip_docs GROUP BY 1) b ON b.k = s.station_id
+"""
+
+CONFORM_TRIP_DOCS_SQL = """
+SELECT _id AS trip_id, user_id, start_station, end_station, start_time, end_time, total_cost FROM trip_docs
+"""
+
+TRIP_DOCS_JSON_ROUND_TRIP_SQL = "SELECT * FROM trip_docs"
+
+LOAD_TRIP_DOCUMENTS_SQL = with_ctes(CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE) + """
+SELECT c.trip_id, c.user_id, c.start_station, c.end_station, c.start_time, c.end_time, c.total_cost,
+       coalesce(ea.events, []) AS events
+FROM cur c LEFT JOIN ea ON ea.trip_id = c.trip_id
+"""
+
+ENRICHED_TRIP_DOCUMENTS_SQL = with_ctes(CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE) + """
+SELECT c.trip_id, c.start_time, c.end_time, c.total_cost,
+       {'first_name': u.first_name, 'surname': u.surname} AS "user",
+       {'name': s1.name} AS start_station, {'name': s2.name} AS end_station,
+       coalesce(ea.events, []) AS events
+FROM cur c
+JOIN users u ON c.user_id = u.user_id
+JOIN stations s1 ON c.start_station = s1.station_id
+JOIN stations s2 ON c.end_station = s2.station_id
+LEFT JOIN ea ON ea.trip_id = c.trip_id
+"""

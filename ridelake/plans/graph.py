@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import algorithms, graph
-from ridelake.plans.inputs import TripTables
+from ridelake.plans.inputs import CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, TripTables, with_ctes
 from ridelake.sources.graphs import append_event_vertices, read_graph, write_graph
 from ridelake.sources.workspace import run_dir
 
@@ -148,3 +148,135 @@ def station_graph_report(spark: SparkSession, base_dir: str, show: bool = True)
         algorithms.list_members(labels, "label", 50).show(50, truncate=False)
         graph.graph_size(vertices, edges).show()
     return report
+
+
+# Reference SQL (DuckDB) for the graph jobs above. The iterative algorithms are
+# unrolled into one materialized step per round.
+
+_GT = with_ctes(CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE)
+
+
+def _station_counts(source: str) -> str:
+    return f"""
+SELECT s.station_id, coalesce(a.n, 0) AS outgoing, coalesce(b.n, 0) AS incoming, s.name
+FROM stations s
+LEFT JOIN (SELECT start_station AS k, count(*) AS n FROM {source} GROUP BY 1) a ON a.k = s.station_id
+LEFT JOIN (SELECT end_station AS k, count(*) AS n FROM {source} GROUP BY 1) b ON b.k = s.station_id
+"""
+
+
+STATION_GRAPH_SQL = _GT + "SELECT trip_id, start_station AS src, end_station AS dst FROM gt"
+
+STATION_PAIR_FLOWS_SQL = _GT + "SELECT start_station AS src, end_station AS dst, count(*) AS trips FROM gt GROUP BY 1, 2"
+
+HUB_TRIP_NEIGHBORS_SQL = _GT + """
+SELECT trip_id, 'STARTS_AT' AS rel FROM gt WHERE start_station = 1
+UNION ALL
+SELECT trip_id, 'ENDS_AT' AS rel FROM gt WHERE end_station = 1
+"""
+
+STATION_DEGREES_SQL = _GT + f"SELECT station_id, outgoing, incoming FROM ({_station_counts('gt')})"
+
+TOP_STATIONS_SQL = _GT + f"""
+SELECT station_id, name, outgoing + incoming AS total_trips FROM ({_station_counts('gt')})
+ORDER BY total_trips DESC, station_id LIMIT 3
+"""
+
+USER_STATIONS_SQL = _GT + """
+SELECT DISTINCT s.name FROM (
+  SELECT start_station AS sid FROM gt WHERE user_id = 1000007
+  UNION SELECT end_station FROM gt WHERE user_id = 1000007
+) x JOIN stations s ON s.station_id = x.sid
+"""
+
+ALL_USER_STATIONS_SQL = _GT + """
+SELECT DISTINCT x.user_id, s.name FROM (
+  SELECT user_id, start_station AS sid FROM gt UNION SELECT user_id, end_station FROM gt
+) x JOIN stations s ON s.station_id = x.sid
+"""
+
+GRAPH_SIZE_SQL = _GT + "SELECT (SELECT count(*) FROM stations) AS vertices, (SELECT count(*) FROM gt) AS edges"
+
+LOAD_PROPERTY_GRAPH_SQL = _GT + """
+SELECT user_id AS src, trip_id AS dst, 'PERFORMED' AS rel FROM gt
+UNION ALL SELECT trip_id, start_station, 'STARTS_AT' FROM gt
+UNION ALL SELECT trip_id, end_station, 'ENDS_AT' FROM gt
+"""
+
+ATTACH_EVENT_VERTICES_SQL = _GT + """
+SELECT DISTINCT ON (event_id) event_id, trip_id, event_type, event_time, event_value
+FROM trip_events WHERE trip_id IN (SELECT trip_id FROM gt)
+"""
+
+_WEIGHTED = """v AS (SELECT station_id AS id FROM stations),
+w AS (SELECT start_station AS src, end_station AS dst, count(*) AS w FROM gt GROUP BY 1, 2)"""
+
+
+def _pagerank_ctes(rounds: int = 10, reset: float = 0.15) -> str:
+    steps = [
+        "o AS (SELECT src, sum(w) AS out FROM w GROUP BY src)",
+        "l AS (SELECT w.src, w.dst, CAST(w.w AS DOUBLE) / o.out AS p FROM w JOIN o ON o.src = w.src)",
+        "r0 AS (SELECT id, CAST(1.0 AS DOUBLE) AS rank FROM v)",
+    ]
+    for i in range(1, rounds + 1):
+        steps.append(
+            f"r{i} AS MATERIALIZED (SELECT v.id, {reset} + {1 - reset} * coalesce(s.s, 0.0) AS rank FROM v "
+            f"LEFT JOIN (SELECT l.dst AS id, sum(r{i - 1}.rank * l.p) AS s FROM l JOIN r{i - 1} ON r{i - 1}.id = l.src "
+            f"GROUP BY l.dst) s ON s.id = v.id)"
+        )
+    steps.append(
+        f"pr AS (SELECT id, rank * ((SELECT count(*) FROM r{rounds}) / (SELECT sum(rank) FROM r{rounds})) AS pagerank FROM r{rounds})"
+    )
+    return ",\n".join(steps)
+
+
+def _label_ctes(rounds: int = 10) -> str:
+    steps = [
+        'vi AS (SELECT frm, "to", sum(w) AS w FROM (SELECT src AS frm, dst AS "to", w FROM w '
+        'UNION ALL SELECT dst, src, w FROM w) GROUP BY 1, 2)',
+        "q0 AS (SELECT id, id AS label FROM v)",
+    ]
+    for i in range(1, rounds + 1):
+        steps.append(
+            f"q{i} AS MATERIALIZED (SELECT p.id, coalesce(b.best, p.label) AS label FROM q{i - 1} p LEFT JOIN ("
+            f'SELECT id, label AS best FROM (SELECT "to" AS id, label, row_number() OVER (PARTITION BY "to" '
+            f"ORDER BY votes DESC, label) AS rn FROM (SELECT vi.\"to\", q.label, sum(vi.w) AS votes FROM vi "
+            f"JOIN q{i - 1} q ON q.id = vi.frm GROUP BY 1, 2)) WHERE rn = 1) b ON b.id = p.id)"
+        )
+    steps.append(f"lp AS (SELECT id, label FROM q{rounds})")
+    return ",\n".join(steps)
+
+
+_COMPONENTS = """e AS (SELECT start_station AS a, end_station AS b FROM gt UNION SELECT end_station, start_station FROM gt),
+reach(id, c) AS (SELECT id, id FROM v UNION SELECT e.b, reach.c FROM reach JOIN e ON e.a = reach.id),
+cc AS (SELECT id, min(c) AS component FROM reach GROUP BY id)"""
+
+_PR = with_ctes(CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, _WEIGHTED, _pagerank_ctes())
+_LP = with_ctes(CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, _WEIGHTED, _label_ctes())
+_CC = "WITH RECURSIVE " + ",\n".join([CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, _WEIGHTED, _COMPONENTS]) + "\n"
+
+STATION_PAGERANK_SQL = _PR + "SELECT id, pagerank FROM pr"
+
+TOP_RANKED_STATIONS_SQL = _PR + """
+SELECT pr.id, s.name, pr.pagerank FROM pr JOIN stations s ON s.station_id = pr.id
+ORDER BY round(pr.pagerank, 6) DESC, pr.id LIMIT 3
+"""
+
+STATION_LABEL_PROPAGATION_SQL = _LP + "SELECT id, label FROM lp"
+
+COMMUNITY_MEMBERS_SQL = _LP + "SELECT id, label FROM lp ORDER BY label, id LIMIT 50"
+
+COMMUNITY_SIZES_SQL = _LP + "SELECT label, count(*) AS stations FROM lp GROUP BY label"
+
+STATION_COMPONENTS_SQL = _CC + "SELECT id, component FROM cc"
+
+COMPONENT_TRAFFIC_SQL = _CC + """
+SELECT cc.component, count(*) AS stations, CAST(coalesce(sum(t.n), 0) AS BIGINT) AS trips
+FROM cc LEFT JOIN (SELECT start_station AS id, count(*) AS n FROM gt GROUP BY 1) t ON t.id = cc.id
+GROUP BY cc.component
+"""
+
+STATION_GRAPH_REPORT_SQL = with_ctes(CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, _WEIGHTED, _pagerank_ctes(), _label_ctes()) + """
+SELECT s.station_id AS id, s.name, pr.pagerank, lp.label
+FROM stations s JOIN pr ON pr.id = s.station_id JOIN lp ON lp.id = s.station_id
+"""

@@ -66,3 +66,37 @@ class TripTables:
     def graph(self) -> PropertyGraph:
         """The property graph of users, stations and graph trips (lazy DataFrames)."""
         return property_graph(self.users(), self.stations(), self.current_trips())
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# used by the tests to state what the jobs return.
+
+# Current trips: the latest version of each trip of the change feed.
+CURRENT_TRIPS_CTE = """cur AS (
+  SELECT trip_id, user_id, start_station, end_station, start_time, end_time, total_cost, updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY updated_at DESC) AS rn FROM trips)
+  WHERE rn = 1
+)"""
+
+# Graph trips: current trips whose rider and both stations exist.
+GRAPH_TRIPS_CTE = """gt AS (
+  SELECT * FROM cur
+  WHERE user_id IN (SELECT user_id FROM users)
+    AND start_station IN (SELECT station_id FROM stations)
+    AND end_station IN (SELECT station_id FROM stations)
+)"""
+
+# Distinct events of the event feed.
+DISTINCT_EVENTS_CTE = """ev AS (SELECT DISTINCT ON (event_id) * FROM trip_events)"""
+
+# Each trip's distinct events as an array ordered by event id.
+EVENT_ARRAYS_CTE = """ea AS (
+  SELECT trip_id,
+         list({'event_type': event_type, 'event_time': event_time, 'event_value': event_value} ORDER BY event_id) AS events
+  FROM ev WHERE trip_id IS NOT NULL GROUP BY trip_id
+)"""
+
+
+def with_ctes(*ctes: str) -> str:
+    """``WITH`` clause joining the given common table expressions."""
+    return "WITH " + ",\n".join(ctes) + "\n"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.versions import current_trips, distinct_events
 from ridelake.operators import reports
 from ridelake.operators.admission import REASON, classify_rows
-from ridelake.plans.inputs import TripTables
+from ridelake.plans.inputs import CURRENT_TRIPS_CTE, TripTables, with_ctes
 from ridelake.sources.merge import create_keyed_table, read_keyed_table, upsert
 from ridelake.sources.schemas import KEYS, RUN_TIMINGS, TRIPS
 from ridelake.sources.tables import read_csv, read_table, write_clustered, write_csv, write_table
@@ -153,3 +153,59 @@ def compare_store_timings(spark: SparkSession, base_dir: str, target: str | None
     merged = reports.compare_store_timings(side["relational"].unionByName(side["document"]))
     write_csv(merged, f"{target}/merged")
     return read_csv(spark, f"{target}/merged", merged.schema)
+
+
+# Reference SQL (DuckDB) for the load jobs above.
+
+_CUR = with_ctes(CURRENT_TRIPS_CTE)
+
+TRIPS_CSV_ROUND_TRIP_SQL = _CUR + "SELECT * FROM cur"
+
+CLUSTER_TRIPS_BY_USER_SQL = _CUR + "SELECT * FROM cur"
+
+MERGE_TRIP_VERSIONS_SQL = _CUR + "SELECT * FROM cur"
+
+CLUSTER_EVENTS_BY_TYPE_SQL = "SELECT DISTINCT ON (event_id) * FROM trip_events"
+
+COMPARE_STORE_TIMINGS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM run_timings)
+SELECT r.sweep, r.run, r.users, r.trips, r.events_per_trip,
+       r.q1_time AS q1_time_relational, r.q2_time AS q2_time_relational,
+       r.q3_time AS q3_time_relational, r.q4_time AS q4_time_relational,
+       m.q1_time AS q1_time_document, m.q2_time AS q2_time_document,
+       m.q3_time AS q3_time_document, m.q4_time AS q4_time_document
+FROM d r JOIN d m
+  ON r.sweep = m.sweep AND r.run = m.run AND r.users = m.users AND r.trips = m.trips
+ AND r.events_per_trip = m.events_per_trip
+WHERE r.store = 'relational' AND m.store = 'document'
+"""
+
+LOAD_RELATIONAL_TABLES_SQL = """
+WITH u AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id) AS rn FROM users)
+  WHERE rn = 1 AND user_id IS NOT NULL
+    AND coalesce(length(first_name) <= 50, true) AND coalesce(length(surname) <= 50, true)
+    AND coalesce(length(country_origin) <= 100, true)
+), s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id) AS rn FROM stations)
+  WHERE rn = 1 AND station_id IS NOT NULL
+    AND coalesce(length(name) <= 100, true) AND coalesce(length(city) <= 50, true)
+), t AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY updated_at DESC) AS rn FROM trips)
+  WHERE rn = 1 AND trip_id IS NOT NULL
+    AND (user_id IS NULL OR user_id IN (SELECT user_id FROM u))
+    AND (start_station IS NULL OR start_station IN (SELECT station_id FROM s))
+    AND (end_station IS NULL OR end_station IN (SELECT station_id FROM s))
+), e AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM trip_events)
+  WHERE rn = 1 AND event_id IS NOT NULL
+    AND coalesce(length(event_type) <= 100, true) AND coalesce(length(event_value) <= 100, true)
+    AND (trip_id IS NULL OR trip_id IN (SELECT trip_id FROM t))
+)
+SELECT table_name, rows_read, rows_loaded, rows_read - rows_loaded AS rows_rejected FROM (
+  SELECT 'users' AS table_name, (SELECT count(*) FROM users) AS rows_read, (SELECT count(*) FROM u) AS rows_loaded
+  UNION ALL SELECT 'stations', (SELECT count(*) FROM stations), (SELECT count(*) FROM s)
+  UNION ALL SELECT 'trips', (SELECT count(*) FROM trips), (SELECT count(*) FROM t)
+  UNION ALL SELECT 'trip_events', (SELECT count(*) FROM trip_events), (SELECT count(*) FROM e)
+)
+"""

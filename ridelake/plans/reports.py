@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import documents, reports, statistics
-from ridelake.plans.inputs import TripTables
+from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE, TripTables, with_ctes
 
 
 def current_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,3 +138,146 @@ def odd_cost_trips(spark: SparkSession, base_dir: str, tolerance: float = 5.0) -
     """Current trips priced more than ``tolerance`` away from the fitted cost line."""
     trips = TripTables(spark, base_dir).current_trips()
     return statistics.flag_odd_costs(trips, statistics.trip_cost_model(trips), tolerance)
+
+
+# Reference SQL (DuckDB) for the reports above.
+
+_CUR = with_ctes(CURRENT_TRIPS_CTE)
+_TRIP7 = "c.trip_id, c.user_id, c.start_station, c.end_station, c.start_time, c.end_time, c.total_cost"
+_MS = "(epoch_us(end_time) - epoch_us(start_time)) // 1000"
+
+
+def _floor_seconds(ts: str) -> str:
+    return f"((epoch_us({ts}) - ((epoch_us({ts}) % 1000000) + 1000000) % 1000000) // 1000000)"
+
+
+CURRENT_TRIPS_SQL = _CUR + "SELECT * FROM cur"
+
+SCAN_TRIPS_TYPED_SQL = "SELECT * FROM trips"
+
+TRIP_DETAILS_SQL = _CUR + f"""
+SELECT {_TRIP7}, u.first_name, u.surname, s1.name AS start_station_name, s2.name AS end_station_name
+FROM cur c
+JOIN users u ON c.user_id = u.user_id
+JOIN stations s1 ON c.start_station = s1.station_id
+JOIN stations s2 ON c.end_station = s2.station_id
+"""
+
+TRIP_DETAILS_NESTED_SQL = _CUR + """
+SELECT c.trip_id, c.start_time, c.end_time, c.total_cost,
+       {'first_name': u.first_name, 'surname': u.surname} AS "user",
+       {'name': s1.name} AS start_station, {'name': s2.name} AS end_station
+FROM cur c
+JOIN users u ON c.user_id = u.user_id
+JOIN stations s1 ON c.start_station = s1.station_id
+JOIN stations s2 ON c.end_station = s2.station_id
+"""
+
+USER_TRIP_STATS_SQL = _CUR + f"""
+SELECT user_id, count(*) AS num_trips,
+       CAST(sum(ms) AS DOUBLE) / (count(ms) * 60000) AS avg_duration_minutes
+FROM (SELECT user_id, {_MS} AS ms FROM cur)
+GROUP BY user_id
+"""
+
+USER_TRIP_STATS_SECONDS_SQL = _CUR + f"""
+SELECT user_id, count(*) AS num_trips,
+       CAST(sum(sec) AS DOUBLE) / (count(sec) * 60) AS avg_duration_minutes
+FROM (SELECT user_id, {_floor_seconds('end_time')} - {_floor_seconds('start_time')} AS sec FROM cur)
+GROUP BY user_id
+"""
+
+USER_TRIP_STATS_INTERVAL_SQL = _CUR + """
+SELECT user_id, trips,
+       CASE WHEN n > 0 THEN to_microseconds(CAST(
+         CASE WHEN 2 * s + n >= 0 THEN (2 * s + n) // (2 * n) ELSE -((-(2 * s + n) + 2 * n - 1) // (2 * n)) END
+       AS BIGINT)) END AS avg_duration
+FROM (
+  SELECT user_id, count(*) AS trips, CAST(sum(us) AS HUGEINT) AS s, count(us) AS n
+  FROM (SELECT user_id, epoch_us(end_time) - epoch_us(start_time) AS us FROM cur)
+  GROUP BY user_id
+)
+"""
+
+FIRST_USER_STATS_SQL = f"SELECT * FROM ({USER_TRIP_STATS_SQL}) ORDER BY user_id NULLS FIRST LIMIT 10"
+
+STATION_TRAFFIC_SQL = _CUR + """
+SELECT s.station_id, s.name, coalesce(a.n, 0) AS trips_starting, coalesce(b.n, 0) AS trips_ending
+FROM stations s
+LEFT JOIN (SELECT start_station AS k, count(*) AS n FROM cur GROUP BY 1) a ON a.k = s.station_id
+LEFT JOIN (SELECT end_station AS k, count(*) AS n FROM cur GROUP BY 1) b ON b.k = s.station_id
+"""
+
+TRIPS_WITH_EVENT_SQL = _CUR + f"""
+SELECT {_TRIP7}, 'ERROR' AS event_type
+FROM cur c
+WHERE c.trip_id IN (SELECT trip_id FROM trip_events WHERE event_type = 'ERROR')
+"""
+
+TRIPS_WITH_EVENT_LOOKUP_SQL = with_ctes(CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE) + f"""
+SELECT {_TRIP7}, ea.events
+FROM cur c JOIN ea ON ea.trip_id = c.trip_id
+WHERE c.trip_id IN (SELECT trip_id FROM trip_events WHERE event_type = 'ERROR')
+"""
+
+CITY_TRAFFIC_SQL = _CUR + """
+SELECT s.city, count(*) AS stations,
+       CAST(sum(coalesce(a.n, 0)) AS BIGINT) AS trips_starting,
+       CAST(sum(coalesce(b.n, 0)) AS BIGINT) AS trips_ending
+FROM stations s
+LEFT JOIN (SELECT start_station AS k, count(*) AS n FROM cur GROUP BY 1) a ON a.k = s.station_id
+LEFT JOIN (SELECT end_station AS k, count(*) AS n FROM cur GROUP BY 1) b ON b.k = s.station_id
+GROUP BY s.city
+"""
+
+ROUND_TRIP_COUNTS_SQL = _CUR + """
+SELECT s.station_id, coalesce(r.n, 0) AS round_trips
+FROM stations s
+LEFT JOIN (SELECT start_station AS k, count(*) AS n FROM cur WHERE start_station = end_station GROUP BY 1) r
+  ON r.k = s.station_id
+"""
+
+TOP_STATIONS_BY_CITY_SQL = _CUR + """
+SELECT city, CAST(rk AS INTEGER) AS rank, station_id, total_trips FROM (
+  SELECT s.city, s.station_id, coalesce(a.n, 0) + coalesce(b.n, 0) AS total_trips,
+         row_number() OVER (PARTITION BY s.city ORDER BY coalesce(a.n, 0) + coalesce(b.n, 0) DESC, s.station_id) AS rk
+  FROM stations s
+  LEFT JOIN (SELECT start_station AS k, count(*) AS n FROM cur GROUP BY 1) a ON a.k = s.station_id
+  LEFT JOIN (SELECT end_station AS k, count(*) AS n FROM cur GROUP BY 1) b ON b.k = s.station_id
+) WHERE rk <= 3
+"""
+
+USER_ERROR_TRIPS_SQL = _CUR + """
+SELECT user_id, count(*) AS trips,
+       count(*) FILTER (WHERE trip_id IN (SELECT trip_id FROM trip_events WHERE event_type = 'ERROR')) AS error_trips
+FROM cur GROUP BY user_id
+"""
+
+COUNTRY_RIDER_STATS_SQL = _CUR + """
+SELECT u.country_origin, count(DISTINCT c.user_id) AS riders, count(*) AS trips
+FROM cur c JOIN users u ON u.user_id = c.user_id
+GROUP BY u.country_origin
+"""
+
+STATION_EVENT_COUNTS_SQL = with_ctes(CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE) + """
+SELECT c.start_station, ev.event_type, count(*) AS events
+FROM ev JOIN cur c ON c.trip_id = ev.trip_id
+GROUP BY 1, 2
+"""
+
+STORE_TIMING_MEANS_SQL = """
+SELECT store, users, trips, events_per_trip, count(*) AS runs,
+       avg(q1_time) AS q1_mean, avg(q2_time) AS q2_mean, avg(q3_time) AS q3_mean, avg(q4_time) AS q4_mean
+FROM (SELECT DISTINCT * FROM run_timings)
+GROUP BY store, users, trips, events_per_trip
+"""
+
+TRIP_COST_MODEL_SQL = _CUR + """
+SELECT avg(y) - (CASE WHEN var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END) * avg(x) AS intercept,
+       CASE WHEN var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS slope,
+       count(*) AS "rows"
+FROM (
+  SELECT CAST((epoch_us(end_time) - epoch_us(start_time)) // 1000 AS DOUBLE) / 60000.0 AS x, total_cost AS y
+  FROM cur WHERE total_cost IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+)
+"""
