@@ -1,24 +1,40 @@
 """Keyed upserts into a stored Parquet table.
 
-The stored table is partitioned by a hash bucket of its key. A merge reads only
+The stored table is partitioned by a hash bucket of a key. A merge reads only
 the buckets its updates touch, combines them with the updates, cuts the lineage
 with a reliable checkpoint (so the files it is about to replace are no longer
 read) and overwrites just those bucket folders. Merges are idempotent: applying
 the same updates again leaves the same table, which is what a streaming sink
 needs when Spark replays a micro-batch after a failure.
+
+Rewriting the touched buckets is the cost of upserting into plain Parquet; with
+many small micro-batches, raise the bucket count so each batch touches less of
+the table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.versions import keep_last
-from ridelake.sources.tables import stamp_bucket
+from ridelake.sources.workspace import shared_dir
 
 BUCKET = "bucket"
 
 
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def with_bucket(df: DataFrame, key: str | list[str], buckets: int) -> DataFrame:
+    """Add the stable hash bucket of ``key`` (null keys hash like any value)."""
+    cols = [F.col(k) for k in _keys(key)]
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
@@ -27,9 +43,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def create_keyed_table(df: DataFrame, path: str, key: str, buckets: int = 64) -> None:
+def create_keyed_table(df: DataFrame, path: str, key: str | list[str], buckets: int = 64) -> None:
     """Write ``df`` as a keyed table at ``path``, replacing any earlier contents."""
-    stamp_bucket(df, key, buckets, BUCKET).repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    with_bucket(df, key, buckets).repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -37,41 +53,50 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
+def read_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataFrame | None:
+    """Rows of the given buckets (bucket column kept), or None when no table is stored yet."""
+    if not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+
+
 def upsert(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
-    key: str,
+    key: str | list[str],
     order_by: str | None = None,
     buckets: int = 64,
-) -> None:
+    bucket_key: str | list[str] | None = None,
+) -> list[int]:
     """Merge ``updates`` into the keyed table at ``path`` (created when missing).
 
     With ``order_by``, a key keeps whichever row (stored or new) has the greatest
     ``order_by`` value, so an older version never replaces a newer one. Without
     it, a new row replaces the stored row of its key. Null keys are matched like
-    any other value.
+    any other value. ``bucket_key`` (default: ``key``) decides the bucket, so
+    rows sharing it can be read together later. Returns the touched buckets.
     """
+    keys = _keys(key)
     cols = updates.columns
     if order_by is not None:
-        updates = keep_last(updates, key, order_by)
-    fresh = stamp_bucket(updates, key, buckets, BUCKET)
-    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+        updates = keep_last(updates, keys, order_by)
+    fresh = with_bucket(updates, bucket_key or keys, buckets)
+    touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
     if not touched:
-        return
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
+        return touched
+    stored = read_buckets(spark, path, touched)
+    if stored is None:
+        merged = fresh
+    else:
+        stored = stored.select(*cols, BUCKET)
         if order_by is not None:
-            merged = keep_last(stored.unionByName(fresh), key, order_by)
+            merged = keep_last(stored.unionByName(fresh), keys, order_by)
         else:
-            kept = stored.join(fresh.select(F.col(key).alias("__k")), stored[key].eqNullSafe(F.col("__k")), "left_anti")
-            merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
+            marks = fresh.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+            same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
+            merged = stored.join(marks, same, "left_anti").unionByName(fresh)
+    shared_dir(spark)
     merged = merged.repartition(max(1, min(len(touched), buckets)), BUCKET).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return touched
