@@ -27,17 +27,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.sources.workspace import shared_dir
+from ridelake.sources.workspace import materialize
 
 
+# Per-vertex state (an id and a rank or label) is broadcast to the edge join
+# only when the vertex count, counted first, is at most this; beyond it the
+# state is joined by a shuffle instead.
+BROADCAST_VERTICES = 1_000_000
+
 def weighted_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst, w)``: the number of edges per ordered vertex pair."""
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def pagerank(
@@ -45,39 +49,45 @@ def pagerank(
     edges: DataFrame,
     reset_probability: float = 0.15,
     max_iter: int = 10,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
+    broadcast_vertices: int = BROADCAST_VERTICES,
 ) -> DataFrame:
     """Fixed-iteration PageRank: ``(id, pagerank)`` for every vertex.
 
     Every vertex starts at 1.0; after ``max_iter`` synchronous updates the ranks
-    are rescaled so they sum to the vertex count.
+    are rescaled so they sum to the vertex count. A round carries only the sums
+    received by vertices with in-links: any other vertex has rank
+    ``reset_probability``, filled in where the sums meet the links. The sums
+    reach the links by broadcast when the vertex count (counted first) allows,
+    else by a shuffle join; all vertices are joined once, at the end.
     """
-    ids = vertices.select("id").distinct()
+    vertex_ids = _checkpoint(vertices.select("id").distinct())
+    n = vertex_ids.count()
+    small = n <= broadcast_vertices
     w = weighted_edges(edges)
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
-    links = _checkpoint(
-        w.join(out, "src").select("src", "dst", (F.col("w").cast("double") / F.col("out")).alias("p"))
-    )
-    ids = _checkpoint(ids)
-    ranks = ids.select("id", F.lit(1.0).alias("rank"))
+    links = _checkpoint(w.join(out, "src").select("src", "dst", (F.col("w").cast("double") / F.col("out")).alias("p")))
     damping = 1.0 - reset_probability
-    for i in range(max_iter):
-        contrib = (
-            links.join(ranks.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("s"))
-        )
-        ranks = ids.join(contrib, "id", "left").select(
-            "id", (F.lit(reset_probability) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
+
+    def rank_of(received):
+        return F.lit(reset_probability) + F.lit(damping) * F.coalesce(received, F.lit(0.0))
+
+    sums = links.groupBy("dst").agg(F.sum("p").alias("s"))  # every rank is 1.0 in the first round
+    for i in range(1, max_iter):
+        if i % checkpoint_every == 0:
+            sums = _checkpoint(sums)
+        sent = sums.select(F.col("dst").alias("src"), rank_of(F.col("s")).alias("rank"))
+        sums = (
+            links.join(F.broadcast(sent) if small else sent, "src", "left")
+            .groupBy("dst")
+            .agg(F.sum(F.coalesce("rank", rank_of(F.lit(None))) * F.col("p")).alias("s"))
         )
-        if (i + 1) % checkpoint_every == 0 or i + 1 == max_iter:
-            ranks = _checkpoint(ranks)
-    totals = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
-    if not totals["n"]:
+    received = sums.withColumnRenamed("dst", "id")
+    ranks = _checkpoint(vertex_ids.join(received, "id", "left").select("id", rank_of(F.col("s")).alias("rank")))
+    if n == 0:
         return ranks.select("id", F.col("rank").alias("pagerank"))
-    scale = float(totals["n"]) / float(totals["total"])
-    links.unpersist()
-    return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") * F.lit(float(n) / float(total))).alias("pagerank"))
 
 
 def top_ranked(ranks: DataFrame, vertices: DataFrame, k: int = 3) -> DataFrame:
@@ -90,32 +100,49 @@ def top_ranked(ranks: DataFrame, vertices: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, max_iter: int = 10, checkpoint_every: int = 3) -> DataFrame:
-    """Community labels after ``max_iter`` synchronous rounds: ``(id, label)``."""
-    ids = _checkpoint(vertices.select("id").distinct())
+def label_propagation(
+    vertices: DataFrame,
+    edges: DataFrame,
+    max_iter: int = 10,
+    checkpoint_every: int = 5,
+    broadcast_vertices: int = BROADCAST_VERTICES,
+) -> DataFrame:
+    """Community labels after ``max_iter`` synchronous rounds: ``(id, label)``.
+
+    Every vertex with an edge receives votes in every round, so a round carries
+    only the labels chosen by voted vertices; a vertex without edges keeps its
+    own id. The chosen labels reach the votes by broadcast when the vertex
+    count (counted first) allows, else by a shuffle join; all vertices are
+    joined once, at the end.
+    """
+    vertex_ids = _checkpoint(vertices.select("id").distinct())
+    small = vertex_ids.count() <= broadcast_vertices
     w = weighted_edges(edges)
     # Each edge carries votes both ways: "to" receives the label of "frm" w times.
-    votes_in = (
+    votes_in = _checkpoint(
         w.select(F.col("src").alias("frm"), F.col("dst").alias("to"), "w")
         .unionByName(w.select(F.col("dst").alias("frm"), F.col("src").alias("to"), "w"))
         .groupBy("frm", "to")
         .agg(F.sum("w").alias("w"))
     )
-    votes_in = _checkpoint(votes_in)
-    labels = ids.select("id", F.col("id").alias("label"))
+    chosen = None
     for i in range(max_iter):
-        tally = (
-            votes_in.join(labels.select(F.col("id").alias("frm"), "label"), "frm")
-            .groupBy("to", "label")
-            .agg(F.sum("w").alias("votes"))
-        )
-        best = tally.groupBy(F.col("to").alias("id")).agg(
+        if chosen is None:
+            ballots = votes_in.withColumn("label", F.col("frm"))
+        else:
+            if i % checkpoint_every == 0:
+                chosen = _checkpoint(chosen)
+            sent = chosen.select(F.col("id").alias("frm"), F.col("best").alias("label"))
+            ballots = votes_in.join(F.broadcast(sent) if small else sent, "frm", "left").withColumn(
+                "label", F.coalesce("label", "frm")
+            )
+        tally = ballots.groupBy("to", "label").agg(F.sum("w").alias("votes"))
+        chosen = tally.groupBy(F.col("to").alias("id")).agg(
             F.max_by("label", F.struct(F.col("votes"), -F.col("label"))).alias("best")
         )
-        labels = labels.join(best, "id", "left").select("id", F.coalesce("best", "label").alias("label"))
-        if (i + 1) % checkpoint_every == 0 or i + 1 == max_iter:
-            labels = _checkpoint(labels)
-    return labels
+    if chosen is None:
+        return vertex_ids.select("id", F.col("id").alias("label"))
+    return _checkpoint(vertex_ids.join(chosen, "id", "left").select("id", F.coalesce("best", "id").alias("label")))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.sources.workspace import shared_dir
+from ridelake.sources.workspace import materialize
 
 # The cities stations are placed in.
 CITIES = [
@@ -73,13 +73,11 @@ def dense_index(df: DataFrame, key: str, name: str = "idx") -> DataFrame:
     is its partition's offset plus its position inside the partition. The
     result is checkpointed so the numbering is computed once.
     """
-    shared_dir(df.sparkSession)
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(key)
         .sortWithinPartitions(key)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     offsets = counts.withColumn(

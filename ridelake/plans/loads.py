@@ -14,7 +14,7 @@ from ridelake.plans.inputs import CURRENT_TRIPS_CTE, TripTables, with_ctes
 from ridelake.sources.merge import create_keyed_table, read_keyed_table, upsert
 from ridelake.sources.schemas import KEYS, RUN_TIMINGS, TRIPS
 from ridelake.sources.tables import read_csv, read_table, write_clustered, write_csv, write_table
-from ridelake.sources.workspace import run_dir, shared_dir
+from ridelake.sources.workspace import materialize, run_dir
 
 # Relational entity written for each raw table; the feeds' version stamps are not stored.
 RELATIONAL = {"users": "users", "stations": "stations", "trips": "trip", "trip_events": "trip_event"}
@@ -31,7 +31,6 @@ def load_relational_tables(spark: SparkSession, base_dir: str, target: str | Non
     """
     t = TripTables(spark, base_dir)
     target = target or run_dir(spark, "relational")
-    shared_dir(spark)
     loaded: dict[str, DataFrame] = {}
     raw: dict[str, DataFrame] = {}
     parents_of = {
@@ -44,7 +43,7 @@ def load_relational_tables(spark: SparkSession, base_dir: str, target: str | Non
     for name in ["users", "stations", "trips", "trip_events"]:
         raw[name] = t.read(name)
         parents = {col: loaded[p].select(KEYS[p]) for col, p in parents_of[name].items()}
-        rows = classify_rows(raw[name], name, order_of.get(name), parents).checkpoint(eager=True)
+        rows = materialize(classify_rows(raw[name], name, order_of.get(name), parents))
         write_table(rows.where(F.col(REASON).isNull()), f"{target}/{name}", RELATIONAL[name])
         rejected = rows.where(F.col(REASON).isNotNull()).select(F.col(KEYS[name]).alias("row_key"), REASON)
         rejected.write.mode("overwrite").parquet(f"{target}/quarantine/table_name={name}")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.versions import keep_last
-from ridelake.sources.workspace import shared_dir
+from ridelake.sources.workspace import materialize
 
 BUCKET = "bucket"
 
@@ -96,7 +96,6 @@ def upsert(
             marks = fresh.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
             same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
             merged = stored.join(marks, same, "left_anti").unionByName(fresh)
-    shared_dir(spark)
-    merged = merged.repartition(max(1, min(len(touched), buckets)), BUCKET).checkpoint(eager=True)
+    merged = materialize(merged.repartition(max(1, min(len(touched), buckets)), BUCKET))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return touched
