@@ -1,9 +1,9 @@
 """Approximate distinct counts, duration quantiles and a linear trip-cost model.
 
-All are single aggregations with mergeable partial states (HyperLogLog++
-sketches, quantile summaries, co-moments), so a station or rider holding a
-large share of the trips is reduced map-side before any shuffle and no group
-is ever collected whole.
+All are single aggregations with mergeable partial states (HLL sketches,
+quantile summaries, co-moments), so a station or rider holding a large share
+of the trips is reduced map-side before any shuffle and no group is ever
+collected whole.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.durations import duration_millis
 
-# Relative standard error asked of the HyperLogLog++ sketches. 0.02 keeps each
-# sketch at 4096 registers (a few KB per group) while staying well inside a
-# 5% target; small cardinalities are counted by the sketch's linear counting.
-DISTINCT_RSD = 0.02
+# Size of the HLL sketches (Apache DataSketches, as built into Spark): 2^12
+# registers give a relative standard error near 1.6% in at most 4 KB per group.
+# Small groups stay in the sketch's list and set modes, which keep 26-bit hashes
+# of the values seen, so counts under a few hundred come out (almost) exact.
+DISTINCT_LG_K = 12
 
 # Accuracy of the quantile summaries: rank error at most 1/ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
@@ -27,21 +28,26 @@ def duration_minutes(start: str = "start_time", end: str = "end_time"):
     return duration_millis(start, end).cast("double") / F.lit(60_000.0)
 
 
-def approx_distinct_riders_per_station(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(column: str, lg_k: int = DISTINCT_LG_K):
+    """Estimated number of distinct non-null values of ``column`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_distinct_riders_per_station(trips: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per departure station: estimated distinct non-null riders."""
     return (
         trips.where(F.col("start_station").isNotNull())
         .groupBy(F.col("start_station").alias("station_id"))
-        .agg(F.approx_count_distinct("user_id", rsd).alias("riders"))
+        .agg(distinct_estimate("user_id", lg_k).alias("riders"))
     )
 
 
-def approx_daily_riders(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_riders(trips: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per calendar day of trip start (no zone conversion): estimated distinct riders."""
     return (
         trips.where(F.col("start_time").isNotNull())
         .groupBy(F.to_date("start_time").alias("day"))
-        .agg(F.approx_count_distinct("user_id", rsd).alias("riders"))
+        .agg(distinct_estimate("user_id", lg_k).alias("riders"))
     )
 
 

@@ -115,7 +115,7 @@ def store_timing_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_riders_per_station(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct riders departing from each station (HyperLogLog++)."""
+    """Estimated distinct riders departing from each station (HLL sketches)."""
     return statistics.approx_distinct_riders_per_station(TripTables(spark, base_dir).current_trips())
 
 
