@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.reports import TRIP_FIELDS, nest_trip_details, trip_details, user_trip_stats
+from ridelake.operators.reports import TRIP_FIELDS, nest_trip_details, trip_details, trips_having_event, user_trip_stats
 
 EVENT_FIELDS = ["event_type", "event_time", "event_value"]
 
@@ -76,9 +76,9 @@ def trips_with_event_lookup(trips: DataFrame, events: DataFrame, event_type: str
     for trips that have at least one matching event (a semi join first), which
     selects the same trips as building every array and filtering after.
     """
-    hits = events.where(F.col("event_type") == F.lit(event_type)).select("trip_id")
+    hits = trips_having_event(events, event_type)
     candidates = trips.select(*TRIP_FIELDS).join(hits, "trip_id", "left_semi")
-    relevant = events.join(hits.distinct(), "trip_id", "left_semi")
+    relevant = events.join(hits, "trip_id", "left_semi")
     return embed_events(candidates, relevant)
 
 

@@ -167,7 +167,7 @@ def trips_with_event(trips: DataFrame, events: DataFrame, event_type: str = "ERR
     A semi join: a trip with many matching events still appears once. The
     parameter is returned in an ``event_type`` column.
     """
-    hits = events.where(F.col("event_type") == F.lit(event_type)).select("trip_id")
+    hits = trips_having_event(events, event_type)
     return trips.select(*TRIP_FIELDS).join(hits, "trip_id", "left_semi").withColumn("event_type", F.lit(event_type))
 
 
