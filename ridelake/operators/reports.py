@@ -290,3 +290,23 @@ def compare_store_timings(timings: DataFrame, left: str = "relational", right: s
     merged = compare_tables(side(left), side(right), keys, (f"_{left}", f"_{right}"))
     return merged.select(*keys, *[f"{t}_{left}" for t in times], *[f"{t}_{right}" for t in times])
 
+
+
+def station_hourly_departures(trips: DataFrame) -> DataFrame:
+    """Departures per start station and hour of day (0-23) of the start time."""
+    return (
+        trips.where(F.col("start_station").isNotNull() & F.col("start_time").isNotNull())
+        .groupBy(F.col("start_station").alias("station_id"), F.hour("start_time").cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
+
+
+def station_net_flow(stations: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every station's arrivals minus departures: positive stations fill up, negative ones empty."""
+    return station_traffic(stations, trips).select(
+        "station_id",
+        "name",
+        F.col("trips_starting").alias("departures"),
+        F.col("trips_ending").alias("arrivals"),
+        (F.col("trips_ending") - F.col("trips_starting")).alias("net_flow"),
+    )

@@ -140,6 +140,17 @@ def odd_cost_trips(spark: SparkSession, base_dir: str, tolerance: float = 5.0) -
     return statistics.flag_odd_costs(trips, statistics.trip_cost_model(trips), tolerance)
 
 
+def station_hourly_departures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures of current trips per start station and hour of day, the station load profile."""
+    return reports.station_hourly_departures(TripTables(spark, base_dir).current_trips())
+
+
+def station_net_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrivals minus departures of current trips per station, the rebalancing need."""
+    t = TripTables(spark, base_dir)
+    return reports.station_net_flow(t.stations(), t.current_trips())
+
+
 # Reference SQL (DuckDB) for the reports above.
 
 _CUR = with_ctes(CURRENT_TRIPS_CTE)
@@ -281,3 +292,17 @@ FROM (
   FROM cur WHERE total_cost IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
 )
 """
+
+STATION_HOURLY_DEPARTURES_SQL = _CUR + """
+SELECT start_station AS station_id, CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS departures
+FROM cur WHERE start_station IS NOT NULL AND start_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STATION_NET_FLOW_SQL = _CUR + """
+SELECT s.station_id, s.name, coalesce(a.n, 0) AS departures, coalesce(b.n, 0) AS arrivals,
+       coalesce(b.n, 0) - coalesce(a.n, 0) AS net_flow
+FROM stations s
+LEFT JOIN (SELECT start_station AS k, count(*) AS n FROM cur GROUP BY 1) a ON a.k = s.station_id
+LEFT JOIN (SELECT end_station AS k, count(*) AS n FROM cur GROUP BY 1) b ON b.k = s.station_id
+"""

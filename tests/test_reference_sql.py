@@ -31,6 +31,9 @@ CASES = [
     (reports.station_event_counts, reports.STATION_EVENT_COUNTS_SQL, False),
     (reports.store_timing_means, reports.STORE_TIMING_MEANS_SQL, False),
     (reports.trip_cost_model, reports.TRIP_COST_MODEL_SQL, False),
+    (reports.station_hourly_departures, reports.STATION_HOURLY_DEPARTURES_SQL, False),
+    (reports.station_net_flow, reports.STATION_NET_FLOW_SQL, False),
+    (graph.station_graph_report, graph.STATION_GRAPH_REPORT_SQL, False),
     (documents.trip_docs_with_event, documents.TRIP_DOCS_WITH_EVENT_SQL, False),
     (documents.trip_docs_details, documents.TRIP_DOCS_DETAILS_SQL, False),
     (documents.trip_docs_user_stats_ms, documents.TRIP_DOCS_USER_STATS_MS_SQL, False),
