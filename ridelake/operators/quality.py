@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridelake.sources.schemas import KEYS, REFERENCES, WIDTHS
 
 
-def key_violations(df: DataFrame, key: str, versions: str | None = None) -> DataFrame:
+def primary_key_violations(df: DataFrame, key: str, versions: str | None = None) -> DataFrame:
     """Key values held by more than one row, and the null key if present.
 
     Returns ``(key, rows)`` and, with ``versions``, the number of distinct
@@ -32,7 +32,7 @@ def key_violations(df: DataFrame, key: str, versions: str | None = None) -> Data
     return counts.where((F.col("rows") > 1) | F.col(key).isNull())
 
 
-def reference_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str, keep: list[str]) -> DataFrame:
+def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str, keep: list[str]) -> DataFrame:
     """Child rows whose non-null ``column`` matches no ``parent_key``: ``keep`` columns and the value."""
     refs = child.where(F.col(column).isNotNull()).select(*keep, F.col(column).alias("__ref"))
     parents = parent.select(F.col(parent_key).alias("__ref"))
@@ -46,7 +46,7 @@ def trip_reference_violations(trips: DataFrame, users: DataFrame, stations: Data
     """
     parents = {"users": (users, "user_id"), "stations": (stations, "station_id")}
     found = [
-        reference_violations(trips, column, parents[parent][0], parents[parent][1], ["trip_id", "updated_at"]).select(
+        foreign_key_violations(trips, column, parents[parent][0], parents[parent][1], ["trip_id", "updated_at"]).select(
             "trip_id", "updated_at", F.lit(column).alias("column_name"), "value"
         )
         for column, parent in REFERENCES["trips"]
@@ -57,7 +57,7 @@ def trip_reference_violations(trips: DataFrame, users: DataFrame, stations: Data
 def event_reference_violations(events: DataFrame, trips: DataFrame) -> DataFrame:
     """Distinct events whose non-null ``trip_id`` matches no trip of any version."""
     return (
-        reference_violations(events, "trip_id", trips, "trip_id", ["event_id"])
+        foreign_key_violations(events, "trip_id", trips, "trip_id", ["event_id"])
         .select("event_id", F.col("value").alias("trip_id"))
         .dropDuplicates(["event_id"])
     )

@@ -10,12 +10,12 @@ from ridelake.plans.inputs import TripTables
 
 def trip_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trip ids in more than one row (and a null id), with their rows and versions."""
-    return quality.key_violations(TripTables(spark, base_dir).trips(), "trip_id", versions="updated_at")
+    return quality.primary_key_violations(TripTables(spark, base_dir).trips(), "trip_id", versions="updated_at")
 
 
 def event_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event ids in more than one row (and a null id), with their rows."""
-    return quality.key_violations(TripTables(spark, base_dir).trip_events(), "event_id")
+    return quality.primary_key_violations(TripTables(spark, base_dir).trip_events(), "event_id")
 
 
 def trip_reference_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def test_later_version_wins_and_repeats_are_reported(spark, net):
     assert cur.count() == 6
     assert cur.where("trip_id = 0").first().total_cost == 7.77
     assert keep_last(feed, "trip_id", "updated_at").count() == 6
-    viol = rows(quality.key_violations(feed, "trip_id", versions="updated_at"), "trip_id", "rows", "versions")
+    viol = rows(quality.primary_key_violations(feed, "trip_id", versions="updated_at"), "trip_id", "rows", "versions")
     assert viol == [(0, 2, 2), (5, 2, 1)]
 
 

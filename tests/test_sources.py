@@ -120,3 +120,15 @@ def test_load_writes_quarantine_with_reasons(spark, odd):
     assert rerun == counts
     assert spark.read.parquet(f"{target}/quarantine").count() == quarantined
     assert spark.read.parquet(f"{target}/trips").where(F.col("trip_id").isNull()).count() == 0
+
+
+def test_replace_dataset_and_append(spark):
+    path = scratch() + "/dataset"
+    users = spark.createDataFrame([(1, "A", "B", MICRO, "X")], "user_id long, first_name string, surname string, birthdate timestamp_ntz, country_origin string")
+    stations = spark.createDataFrame([(1, "N", "C", 10)], "station_id long, name string, city string, capacity int")
+    tables.replace_dataset({"users": users, "stations": stations}, path)
+    tables.replace_dataset({"users": users, "stations": stations}, path)
+    assert tables.read_table(spark, f"{path}/users", "users").count() == 1
+    tables.write_table(users, f"{path}/users", "users", mode="append")
+    back = tables.read_table(spark, f"{path}/users", "users")
+    assert back.count() == 2 and back.first().birthdate == MICRO
