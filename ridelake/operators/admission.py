@@ -5,14 +5,20 @@ when it is not the kept row of its key (the latest version, or one of several
 identical copies), when a text value is longer than its declared width, or
 when a non-null reference matches no row already accepted into the parent
 table. Accepted rows have a null ``reason``.
+
+A key may carry a very large share of the rows (a burst of copies). The kept
+row of each key is therefore chosen by an aggregation, which Spark reduces
+map-side before shuffling, and rows are matched back to it through a unique row
+number; no step gathers all rows of one key into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.sources.schemas import KEYS, WIDTHS
+from ridelake.sources.workspace import materialize
 
 REASON = "reason"
 
@@ -25,23 +31,28 @@ def classify_rows(
 ) -> DataFrame:
     """``df`` with a ``reason`` column: null for an accepted row, else why it is rejected.
 
-    ``order_by`` picks the kept row among rows sharing a key (greatest wins);
-    without it the rows of a key are copies and any one is kept. ``parents``
-    maps a reference column to a one-column DataFrame of the accepted parent keys.
+    ``order_by`` picks the kept row among rows sharing a key (greatest wins;
+    its copies are rejected as ``not_kept_version``); without it the rows of a
+    key are copies, one is kept and the others are ``duplicate``. ``parents``
+    maps a reference column to a one-column DataFrame of accepted parent keys.
     """
     key = KEYS[entity]
-    order: Column = F.col(order_by).desc() if order_by else F.col(key)
-    ranked = df.withColumn("__n", F.row_number().over(Window.partitionBy(key).orderBy(order)))
+    # Row numbers are fixed once (checkpointed), so every use below sees the same ones.
+    numbered = materialize(df.withColumn("__rid", F.monotonically_increasing_id()))
+    keyed = numbered.where(F.col(key).isNotNull())
+    pick = F.max_by("__rid", F.col(order_by)) if order_by else F.min("__rid")
+    kept = keyed.groupBy(key).agg(pick.alias("__rid")).select("__rid", F.lit(True).alias("__kept"))
+    out = numbered.join(kept, "__rid", "left")
     reason = F.when(F.col(key).isNull(), F.lit("null_key")).when(
-        F.col("__n") > 1, F.lit("superseded" if order_by else "duplicate")
+        F.col("__kept").isNull(), F.lit("not_kept_version" if order_by else "duplicate")
     )
     for column, width in WIDTHS.get(entity, {}).items():
         reason = reason.when(F.length(column) > width, F.lit(f"too_long:{column}"))
-    out = ranked
+    flags = []
     for i, (column, parent) in enumerate((parents or {}).items()):
         flag = f"__p{i}"
         keys = parent.select(F.col(parent.columns[0]).alias(flag)).distinct()
         out = out.join(keys, out[column] == F.col(flag), "left")
         reason = reason.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"missing_parent:{column}"))
-    extra = ["__n"] + [f"__p{i}" for i in range(len(parents or {}))]
-    return out.withColumn(REASON, reason).drop(*extra)
+        flags.append(flag)
+    return out.withColumn(REASON, reason).drop("__rid", "__kept", *flags)

@@ -114,7 +114,7 @@ def test_load_writes_quarantine_with_reasons(spark, odd):
     for name, r in counts.items():
         assert r.rows_rejected == per_table.get(name, 0)
     reasons = {r.reason.split(":")[0] for r in quarantine.select("reason").distinct().collect()}
-    assert {"superseded", "missing_parent"} <= reasons
+    assert {"not_kept_version", "missing_parent"} <= reasons
     quarantined = quarantine.count()
     rerun = {r.table_name: r for r in loads.load_relational_tables(spark, odd, target).collect()}
     assert rerun == counts
