@@ -110,7 +110,3 @@ def enriched_trip_documents(trips: DataFrame, users: DataFrame, stations: DataFr
         .withColumn("events", F.coalesce("events", empty_events()))
     )
 
-
-def docs_as_trips(docs: DataFrame) -> DataFrame:
-    """Documents conformed to the relational trip columns (``_id`` becomes ``trip_id``)."""
-    return docs.select(F.col("_id").alias("trip_id"), *TRIP_FIELDS[1:])

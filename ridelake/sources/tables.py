@@ -12,7 +12,6 @@ data source given by ``format`` and options (for example JDBC).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.sources.schemas import SCHEMAS, conform
@@ -122,7 +121,3 @@ def write_clustered(
     writer.saveAsTable(table)
     return spark.table(table)
 
-
-def stamp_bucket(df: DataFrame, key: str, buckets: int, column: str = "bucket") -> DataFrame:
-    """Add a stable hash bucket of ``key`` (nulls get a bucket of their own hash)."""
-    return df.withColumn(column, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))

@@ -101,9 +101,13 @@ def test_trips_by_user_layout_needs_no_shuffle(spark, sf01):
 
 
 def test_event_layout_keeps_empty_and_null_types_apart(spark, odd):
-    stored = loads.cluster_events_by_type(spark, odd)
+    target = scratch() + "/events"
+    stored = loads.cluster_events_by_type(spark, odd, target=target)
     kinds = {r.event_type for r in stored.select("event_type").distinct().collect()}
     assert None in kinds and "" in kinds
+    errors = loads.events_of_type(spark.read.parquet(target), "ERROR")
+    assert "PartitionFilters: [isnotnull(event_type_key" in plan_text(errors)
+    assert errors.count() == stored.where("event_type = 'ERROR'").count()
 
 
 def test_load_writes_quarantine_with_reasons(spark, odd):
