@@ -61,7 +61,7 @@ def pagerank(
     reach the links by broadcast when the vertex count (counted first) allows,
     else by a shuffle join; all vertices are joined once, at the end.
     """
-    vertex_ids = _checkpoint(vertices.select("id").distinct())
+    vertex_ids = vertices.select("id").distinct()
     n = vertex_ids.count()
     small = n <= broadcast_vertices
     w = weighted_edges(edges)
@@ -115,7 +115,7 @@ def label_propagation(
     count (counted first) allows, else by a shuffle join; all vertices are
     joined once, at the end.
     """
-    vertex_ids = _checkpoint(vertices.select("id").distinct())
+    vertex_ids = vertices.select("id").distinct()
     small = vertex_ids.count() <= broadcast_vertices
     w = weighted_edges(edges)
     # Each edge carries votes both ways: "to" receives the label of "frm" w times.
@@ -136,7 +136,8 @@ def label_propagation(
             ballots = votes_in.join(F.broadcast(sent) if small else sent, "frm", "left").withColumn(
                 "label", F.coalesce("label", "frm")
             )
-        tally = ballots.groupBy("to", "label").agg(F.sum("w").alias("votes"))
+        # One shuffle on the receiving vertex serves both the tally and the choice.
+        tally = ballots.repartition("to").groupBy("to", "label").agg(F.sum("w").alias("votes"))
         chosen = tally.groupBy(F.col("to").alias("id")).agg(
             F.max_by("label", F.struct(F.col("votes"), -F.col("label"))).alias("best")
         )
