@@ -111,6 +111,10 @@ def write_clustered(
     external catalog table stored at ``path``, replaced on every call.
     """
     spark = df.sparkSession
+    if bucket_by:
+        # Rows of one bucket meet in one task, so each bucket is one file (per
+        # partition folder) instead of one file per task and bucket.
+        df = df.repartition(num_buckets, *bucket_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
