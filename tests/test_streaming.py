@@ -79,3 +79,22 @@ def test_event_windows_count_each_event_once(spark, odd):
     starts = result.select("window_start", "window_end").distinct().collect()
     assert all((r.window_end - r.window_start).total_seconds() == 600 for r in starts)
     assert all(r.window_start.minute % 10 == 0 and r.window_start.second == 0 for r in starts)
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_replayed_batch_changes_nothing(spark, odd, job, sql):
+    # Removing the last commit marker makes Spark run the last micro-batch again,
+    # as after a crash between the sink's write and the commit.
+    work, pending = _split_copy(odd, 3)
+    target = tempfile.mkdtemp(prefix="ridelake-replay-")
+    _release(work, pending, 3)
+    job(spark, work, target=target, max_files_per_trigger=1)
+    commits = sorted(
+        (f for f in os.listdir(f"{target}/checkpoint/commits") if f.isdigit()), key=int
+    )
+    os.remove(f"{target}/checkpoint/commits/{commits[-1]}")
+    crc = f"{target}/checkpoint/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    result = job(spark, work, target=target, max_files_per_trigger=1)
+    assert_same_rows(result, sql, duck(work))
