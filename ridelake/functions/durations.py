@@ -24,30 +24,34 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` as exact seconds, a ``decimal(38, 6)``; null when either is null.
+
+    Computed as an interval and cast to seconds, which never consults the
+    session time zone (``timestamp_diff`` on zone-free timestamps shifts by an
+    hour across a daylight-saving change of the session zone).
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(38,6)")
+
+
 def duration_micros(start: str | Column, end: str | Column) -> Column:
     """End minus start in microseconds; null when either end is null."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return (seconds_between(start, end) * F.lit(_MICROS_PER_SECOND)).cast("long")
 
 
 def duration_millis(start: str | Column, end: str | Column) -> Column:
     """End minus start in whole milliseconds, truncated toward zero."""
-    return F.timestamp_diff("MILLISECOND", _col(start), _col(end))
-
+    return (seconds_between(start, end) * F.lit(1000)).cast("long")
 
-def exact_floor_div(a: Column, b: int) -> Column:
-    """``floor(a / b)`` for a long ``a`` and a positive int ``b``, exactly.
 
-    ``a - pmod(a, b)`` is a multiple of ``b``, so the division has an integral
-    result that the double division reproduces exactly for any timestamp range.
-    """
-    whole = a - F.pmod(a, F.lit(b))
-    return (whole / F.lit(b)).cast("long")
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-free timestamp."""
+    return duration_micros(F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
 
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 with the fraction dropped (floor)."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
-    return exact_floor_div(micros, _MICROS_PER_SECOND)
+    return F.floor(seconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), ts)).cast("long")
 
 
 def rounded_mean_micros(total: Column, count: Column) -> Column:

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.durations import duration_micros
 from ridelake.sources.workspace import materialize
 
 # The cities stations are placed in.
@@ -177,7 +178,7 @@ def synth_events(trips: DataFrame, per_trip: int = 2, seed: int = 0) -> DataFram
     row = F.col("trip_id") * F.lit(per_trip) + F.col("k")
     event_type = pick(types, seed, "event_type", row)
     values = F.element_at(phrases, event_type)
-    span = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time"))
+    span = duration_micros("start_time", "end_time")
     offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("event_time"), row), span + F.lit(1))
     when_valid = F.when(span >= 0, F.timestamp_add("MICROSECOND", offset, F.col("start_time")))
     return exploded.select(

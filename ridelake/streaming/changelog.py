@@ -23,14 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ridelake.functions.durations import duration_millis
+from ridelake.functions.durations import duration_millis, epoch_micros
 
 # The state function runs in Python workers; ship this module's code with it
 # so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPOCH = "1970-01-01 00:00:00"
-
 # Fields of a trip version that downstream aggregates use.
 CHANGE_FIELDS = ["user_id", "start_station", "end_station", "duration_ms"]
 CHANGELOG_SCHEMA = "trip_id long, sign int, user_id long, start_station long, end_station long, duration_ms long"
@@ -72,7 +70,7 @@ def trip_changelog(feed: DataFrame) -> DataFrame:
     """
     versions = feed.where(F.col("trip_id").isNotNull()).select(
         "trip_id",
-        F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("updated_at")).alias("version"),
+        epoch_micros("updated_at").alias("version"),
         "user_id",
         "start_station",
         "end_station",

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from ridelake.functions.durations import epoch_micros
 from ridelake.operators.documents import embed_events
 from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE, TripTables, with_ctes
 from ridelake.sources.merge import BUCKET, read_buckets, read_keyed_table, upsert
@@ -284,7 +285,7 @@ def stream_event_windows(
     feed = event_feed(spark, TripTables(spark, base_dir).path("trip_events"), max_files_per_trigger)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     # Watermarks need instants: read each zone-free time as the same wall clock in UTC.
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("event_time")))
+    instant = F.timestamp_micros(epoch_micros("event_time"))
 
     def wall_clock(ts):
         return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
