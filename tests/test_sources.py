@@ -136,3 +136,13 @@ def test_replace_dataset_and_append(spark):
     tables.write_table(users, f"{path}/users", "users", mode="append")
     back = tables.read_table(spark, f"{path}/users", "users")
     assert back.count() == 2 and back.first().birthdate == MICRO
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf01, capsys):
+    from ridelake import cli
+
+    jobs = cli.available_jobs()
+    assert {"user_trip_stats", "station_pagerank", "stream_trip_upsert", "load_relational_tables"} <= set(jobs)
+    out = scratch() + "/out"
+    assert cli.main(["run", "round_trip_counts", sf01, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf01}/stations.parquet").count()
