@@ -146,3 +146,17 @@ def test_cost_model_without_spread_has_no_line(spark):
     )
     m = statistics.trip_cost_model(trips).first()
     assert m.slope is None and m.intercept is None and m.rows == 2
+
+
+def test_odd_cost_trips_match_a_direct_computation(spark, sf01):
+    cur = TripTables(spark, sf01).current_trips()
+    pts = cur.select("trip_id", statistics.duration_minutes().alias("x"), "total_cost").collect()
+    fit = [(p.x, p.total_cost) for p in pts if p.x is not None and p.total_cost is not None]
+    slope, intercept = np.polyfit([f[0] for f in fit], [f[1] for f in fit], 1)
+    expected = {
+        p.trip_id
+        for p in pts
+        if p.x is not None and p.total_cost is not None and abs(p.total_cost - (intercept + slope * p.x)) > 5.0
+    }
+    got = {r.trip_id for r in reports.odd_cost_trips(spark, sf01).collect()}
+    assert got == expected and got
