@@ -23,13 +23,22 @@ PERFORMED, STARTS_AT, ENDS_AT, HAS_EVENT = "PERFORMED", "STARTS_AT", "ENDS_AT",
 
 @dataclass(frozen=True)
 class PropertyGraph:
-    """Vertex tables per label and one typed edge table."""
+    """Vertex tables per label and one typed edge table.
+
+    ``trip_rows`` optionally keeps the graph trips the edges were made from
+    (``trip_id, user_id, start_station, end_station``). All three edges of a
+    trip come from one such row, so patterns anchored on a trip (rider to trip
+    to station) can be answered from the rows in one pass instead of joining
+    edge sets; a graph read back from storage has only its edges, and the same
+    queries then join them.
+    """
 
     users: DataFrame
     stations: DataFrame
     trips: DataFrame
     edges: DataFrame
     events: DataFrame | None = None
+    trip_rows: DataFrame | None = None
 
 
 def graph_trips(trips: DataFrame, users: DataFrame, stations: DataFrame) -> DataFrame:
@@ -62,6 +71,7 @@ def property_graph(users: DataFrame, stations: DataFrame, trips: DataFrame) -> P
         stations=stations.select("station_id", "name", "city"),
         trips=kept.select("trip_id", "start_time", "end_time"),
         edges=trip_edges(kept),
+        trip_rows=kept.select("trip_id", "user_id", "start_station", "end_station"),
     )
 
 
@@ -79,7 +89,7 @@ def attach_event_vertices(graph: PropertyGraph, events: DataFrame) -> PropertyGr
         .select("event_id", "trip_id", "event_type", "event_time", "event_value")
     )
     has_event = kept.select(F.col("trip_id").alias("src"), F.col("event_id").alias("dst"), F.lit(HAS_EVENT).alias("rel"))
-    return PropertyGraph(graph.users, graph.stations, graph.trips, graph.edges.unionByName(has_event), kept)
+    return PropertyGraph(graph.users, graph.stations, graph.trips, graph.edges.unionByName(has_event), kept, graph.trip_rows)
 
 
 def expand(edges: DataFrame, start: DataFrame, rels: list[str], direction: str = "out") -> DataFrame:
@@ -106,9 +116,12 @@ def hub_trip_neighbors(graph: PropertyGraph, station_id: int = 1) -> DataFrame:
 def station_edges(graph: PropertyGraph) -> DataFrame:
     """The station graph's edges ``(trip_id, src, dst)``: start to end station per trip.
 
-    Joins each trip's ``STARTS_AT`` edge to its ``ENDS_AT`` edge on the trip id;
-    parallel edges and self-loops are kept.
+    Joins each trip's ``STARTS_AT`` edge to its ``ENDS_AT`` edge on the trip id,
+    or reads both ends off the trip rows when the graph keeps them; parallel
+    edges and self-loops are kept.
     """
+    if graph.trip_rows is not None:
+        return station_edges_from_trips(graph.trip_rows)
     starts = graph.edges.where(F.col("rel") == STARTS_AT).select(F.col("src").alias("trip_id"), F.col("dst").alias("src"))
     ends = graph.edges.where(F.col("rel") == ENDS_AT).select(F.col("src").alias("trip_id"), F.col("dst").alias("dst"))
     return starts.join(ends, "trip_id")
@@ -155,6 +168,9 @@ def top_stations(graph: PropertyGraph, k: int = 3) -> DataFrame:
 
 def rider_stations(graph: PropertyGraph) -> DataFrame:
     """Distinct ``(user_id, station_id)`` pairs where a rider started or ended a trip."""
+    if graph.trip_rows is not None:
+        ends = F.explode(F.array("start_station", "end_station")).alias("station_id")
+        return graph.trip_rows.select("user_id", ends).distinct()
     performed = graph.edges.where(F.col("rel") == PERFORMED).select(F.col("src").alias("user_id"), F.col("dst").alias("trip_id"))
     visits = graph.edges.where(F.col("rel").isin(STARTS_AT, ENDS_AT)).select(
         F.col("src").alias("trip_id"), F.col("dst").alias("station_id")
@@ -177,13 +193,17 @@ def user_stations(graph: PropertyGraph, user_id: int) -> DataFrame:
 
     Two fixed hops (rider to trips, trips to stations), not a transitive search.
     """
-    rider = graph.edges.where((F.col("rel") == PERFORMED) & (F.col("src") == F.lit(user_id))).select(
-        F.col("dst").alias("trip_id")
-    )
-    visits = graph.edges.where(F.col("rel").isin(STARTS_AT, ENDS_AT)).select(
-        F.col("src").alias("trip_id"), F.col("dst").alias("station_id")
-    )
-    stations = visits.join(rider, "trip_id", "left_semi").select("station_id").distinct()
+    if graph.trip_rows is not None:
+        ends = F.explode(F.array("start_station", "end_station")).alias("station_id")
+        stations = graph.trip_rows.where(F.col("user_id") == F.lit(user_id)).select(ends).distinct()
+    else:
+        rider = graph.edges.where((F.col("rel") == PERFORMED) & (F.col("src") == F.lit(user_id))).select(
+            F.col("dst").alias("trip_id")
+        )
+        visits = graph.edges.where(F.col("rel").isin(STARTS_AT, ENDS_AT)).select(
+            F.col("src").alias("trip_id"), F.col("dst").alias("station_id")
+        )
+        stations = visits.join(rider, "trip_id", "left_semi").select("station_id").distinct()
     return stations.join(graph.stations.select("station_id", "name"), "station_id").select("name").distinct()
 
 

@@ -236,3 +236,13 @@ def test_null_end_time_counts_as_trip_but_not_in_mean(spark):
     only_null = trips.where("trip_id = 2").withColumn("user_id", F.lit(2).cast("long"))
     stats = {r.user_id: (r.num_trips, r.avg_duration_minutes) for r in reports.user_trip_stats(trips.unionByName(only_null)).collect()}
     assert stats[1] == (2, 10.0) and stats[2] == (1, None)
+
+
+def test_stored_graph_answers_like_the_built_graph(net):
+    users, stations, trips, _ = net
+    built = graph.property_graph(users, stations, trips)
+    edges_only = graph.PropertyGraph(built.users, built.stations, built.trips, built.edges)
+    for g in (built, edges_only):
+        assert rows(graph.user_stations(g, 2), "name") == [("Elm",), ("Oak",)]
+        assert rows(graph.station_edges(g), "trip_id", "src", "dst") == sorted((t[0], t[2], t[3]) for t in TRIPS_ROWS)
+    assert rows(graph.all_user_stations(built), "user_id", "name") == rows(graph.all_user_stations(edges_only), "user_id", "name")
