@@ -143,7 +143,16 @@ def station_degrees(graph: PropertyGraph) -> DataFrame:
     Each graph trip has exactly one edge of each type, so counting edges counts
     distinct trips; the counts are taken before joining to the stations.
     """
-    typed = graph.edges.where(F.col("rel").isin(STARTS_AT, ENDS_AT))
+    if graph.trip_rows is not None:
+        ends = F.explode(
+            F.array(
+                F.struct(F.col("start_station").alias("station_id"), F.lit(STARTS_AT).alias("rel")),
+                F.struct(F.col("end_station").alias("station_id"), F.lit(ENDS_AT).alias("rel")),
+            )
+        ).alias("e")
+        typed = graph.trip_rows.select(ends).select(F.col("e.station_id").alias("dst"), F.col("e.rel").alias("rel"))
+    else:
+        typed = graph.edges.where(F.col("rel").isin(STARTS_AT, ENDS_AT))
     counts = typed.groupBy(F.col("dst").alias("station_id")).agg(
         F.count_if(F.col("rel") == STARTS_AT).alias("outgoing"),
         F.count_if(F.col("rel") == ENDS_AT).alias("incoming"),

@@ -245,4 +245,5 @@ def test_stored_graph_answers_like_the_built_graph(net):
     for g in (built, edges_only):
         assert rows(graph.user_stations(g, 2), "name") == [("Elm",), ("Oak",)]
         assert rows(graph.station_edges(g), "trip_id", "src", "dst") == sorted((t[0], t[2], t[3]) for t in TRIPS_ROWS)
+        assert [r.station_id for r in graph.top_stations(g).collect()] == [1, 0, 2]
     assert rows(graph.all_user_stations(built), "user_id", "name") == rows(graph.all_user_stations(edges_only), "user_id", "name")
