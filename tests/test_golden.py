@@ -247,3 +247,27 @@ def test_stored_graph_answers_like_the_built_graph(net):
         assert rows(graph.station_edges(g), "trip_id", "src", "dst") == sorted((t[0], t[2], t[3]) for t in TRIPS_ROWS)
         assert [r.station_id for r in graph.top_stations(g).collect()] == [1, 0, 2]
     assert rows(graph.all_user_stations(built), "user_id", "name") == rows(graph.all_user_stations(edges_only), "user_id", "name")
+
+
+def test_expand_follows_edges_both_ways(spark, net):
+    users, stations, trips, _ = net
+    g = graph.property_graph(users, stations, trips)
+    rider = spark.createDataFrame([(2,)], "id long")
+    out = rows(graph.expand(g.edges, rider, [graph.PERFORMED], "out"), "neighbor", "rel")
+    assert out == [(2, "PERFORMED"), (3, "PERFORMED"), (4, "PERFORMED")]
+    station = spark.createDataFrame([(1,)], "id long")
+    back = rows(graph.expand(g.edges, station, [graph.STARTS_AT], "in"), "neighbor")
+    assert back == [(2,), (4,)]
+
+
+def test_compare_tables_suffixes_only_clashing_columns(spark):
+    left = spark.createDataFrame([(1, 2, 10.0, "x")], "k1 int, k2 int, t double, only_left string")
+    right = spark.createDataFrame([(1, 2, 20.0, "y"), (9, 9, 1.0, "z")], "k1 int, k2 int, t double, only_right string")
+    merged = reports.compare_tables(left, right, ["k1", "k2"], ("_a", "_b"))
+    assert merged.columns == ["k1", "k2", "t_a", "only_left", "t_b", "only_right"]
+    assert [tuple(r) for r in merged.collect()] == [(1, 2, 10.0, "x", 20.0, "y")]
+
+
+def test_list_members_orders_by_group_then_id(spark):
+    labels = spark.createDataFrame([(5, 1), (2, 1), (9, 0), (1, 3)], "id long, label long")
+    assert [tuple(r) for r in algorithms.list_members(labels, "label", 3).collect()] == [(9, 0), (2, 1), (5, 1)]
