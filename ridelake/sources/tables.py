@@ -34,8 +34,11 @@ def read_table(spark: SparkSession, path: str | None, entity: str, format: str =
 
     ``format='jdbc'`` reads ``options['dbtable']`` and conforms the result to the
     entity (JDBC sources take no user schema; ``preferTimestampNTZ`` keeps
-    timestamps zone-free). For file formats the declared schema lets an empty
-    folder read as an empty table of the right type.
+    timestamps zone-free). Pass ``partitionColumn``, ``lowerBound``,
+    ``upperBound`` and ``numPartitions`` (for example the key column) so the
+    table is read by many tasks in parallel rather than one. For file formats
+    the declared schema lets an empty folder read as an empty table of the
+    right type.
     """
     schema = SCHEMAS[entity]
     opts = _options(format, options)
