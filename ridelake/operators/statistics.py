@@ -101,3 +101,29 @@ def flag_odd_costs(trips: DataFrame, model: DataFrame, tolerance: float = 5.0) -
     return trips.withColumn("expected_cost", expected).where(
         F.abs(F.col("total_cost") - F.col("expected_cost")) > F.lit(tolerance)
     )
+
+
+def station_cost_outliers(trips: DataFrame, model: DataFrame, tolerance: float = 5.0) -> DataFrame:
+    """Per departure station: priced, timed trips, how many are odd, and their share.
+
+    A trip is odd when its cost is more than ``tolerance`` away from the line of
+    ``model`` (the one-row output of ``trip_cost_model``). Counts are summed
+    per station with map-side partial aggregation.
+    """
+    coeffs = model.select("intercept", "slope").first()
+    priced = trips.where(
+        F.col("start_station").isNotNull()
+        & F.col("total_cost").isNotNull()
+        & F.col("start_time").isNotNull()
+        & F.col("end_time").isNotNull()
+    )
+    if coeffs is None or coeffs["slope"] is None:
+        odd = F.lit(False)
+    else:
+        expected = F.lit(coeffs["intercept"]) + F.lit(coeffs["slope"]) * duration_minutes()
+        odd = F.abs(F.col("total_cost") - expected) > F.lit(tolerance)
+    return (
+        priced.groupBy(F.col("start_station").alias("station_id"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_if(odd).alias("odd_trips"))
+        .withColumn("odd_share", F.col("odd_trips").cast("double") / F.col("trips").cast("double"))
+    )

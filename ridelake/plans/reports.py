@@ -140,6 +140,12 @@ def odd_cost_trips(spark: SparkSession, base_dir: str, tolerance: float = 5.0) -
     return statistics.flag_odd_costs(trips, statistics.trip_cost_model(trips), tolerance)
 
 
+def station_cost_outliers(spark: SparkSession, base_dir: str, tolerance: float = 5.0) -> DataFrame:
+    """Per departure station: priced trips, those far from the fitted cost line, and their share."""
+    trips = TripTables(spark, base_dir).current_trips()
+    return statistics.station_cost_outliers(trips, statistics.trip_cost_model(trips), tolerance)
+
+
 def station_hourly_departures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Departures of current trips per start station and hour of day, the station load profile."""
     return reports.station_hourly_departures(TripTables(spark, base_dir).current_trips())

@@ -160,3 +160,21 @@ def test_odd_cost_trips_match_a_direct_computation(spark, sf01):
     }
     got = {r.trip_id for r in reports.odd_cost_trips(spark, sf01).collect()}
     assert got == expected and got
+
+
+def test_station_cost_outliers_match_a_direct_computation(spark, sf01):
+    cur = TripTables(spark, sf01).current_trips()
+    pts = cur.select("start_station", statistics.duration_minutes().alias("x"), "total_cost").collect()
+    fit = [p for p in pts if p.x is not None and p.total_cost is not None]
+    slope, intercept = np.polyfit([p.x for p in fit], [p.total_cost for p in fit], 1)
+    expected: dict[int, list[int]] = {}
+    for p in fit:
+        if p.start_station is None:
+            continue
+        c = expected.setdefault(p.start_station, [0, 0])
+        c[0] += 1
+        c[1] += abs(p.total_cost - (intercept + slope * p.x)) > 5.0
+    got = {r.station_id: (r.trips, r.odd_trips, r.odd_share) for r in reports.station_cost_outliers(spark, sf01).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, odd) in expected.items():
+        assert got[k][:2] == (n, odd) and got[k][2] == pytest.approx(odd / n)
