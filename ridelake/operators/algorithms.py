@@ -190,13 +190,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     Edge direction is ignored and a vertex without edges is its own component.
     Rounds run to a fixed point; ``RuntimeError`` is raised if ``max_rounds``
-    pairs of rounds do not reach it. Every round's edges are checkpointed, so a
-    failure restarts from the last round rather than the first.
+    pairs of rounds do not reach it. The edges after every pair of rounds are
+    checkpointed, so a failure restarts from the last pair rather than the first.
     """
     e = _checkpoint(_undirected(edges))
     for _ in range(max_rounds):
-        e = _checkpoint(_large_star(e))
-        e = _checkpoint(_small_star(e))
+        # The large-star edges feed only the next small-star step (which reads
+        # them twice), so they are cached; the pair's result is checkpointed.
+        linked = _large_star(e).persist()
+        e = _checkpoint(_small_star(linked))
+        linked.unpersist()
         if _is_star_forest(e):
             break
     else:
