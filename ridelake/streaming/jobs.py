@@ -29,7 +29,7 @@ from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_
 from ridelake.sources.merge import BUCKET, read_buckets, read_keyed_table, upsert
 from ridelake.sources.schemas import EVENT_COLUMNS, TRIP_DOCUMENT, TRIP_EVENTS, TRIPS, WIDTHS
 from ridelake.sources.workspace import run_dir, shared_dir
-from ridelake.streaming.changelog import trip_changelog
+from ridelake.streaming.changelog import current_versions, totals_sink
 from ridelake.streaming.feeds import event_feed, trip_feed
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -174,16 +174,16 @@ def stream_station_departures(
     """Departures of current trips per start station, moved when a newer version moves a trip."""
     target = _setup(spark, "station_departures", target)
     feed = trip_feed(spark, TripTables(spark, base_dir).path("trips"), max_files_per_trigger)
-    departures = (
-        trip_changelog(feed)
-        .where(F.col("start_station").isNotNull())
-        .groupBy(F.col("start_station").alias("station_id"))
-        .agg(F.sum("sign").cast("long").alias("departures"))
+    sink = totals_sink(
+        target,
+        "start_station",
+        {"departures": lambda: F.lit(1)},
+        where=lambda: F.col("start_station").isNotNull(),
     )
-    writer = departures.writeStream.outputMode("update").foreachBatch(_keyed_sink(f"{target}/departures", "station_id"))
-    run_available(writer, f"{target}/checkpoint")
-    stored = _read(spark, f"{target}/departures", T.StructType([T.StructField("station_id", T.LongType()), T.StructField("departures", T.LongType())]))
-    return stored.where(F.col("departures") > 0).select("station_id", "departures")
+    run_available(current_versions(feed).writeStream.outputMode("update").foreachBatch(sink), f"{target}/checkpoint")
+    schema = T.StructType([T.StructField("start_station", T.LongType()), T.StructField("departures", T.LongType())])
+    stored = _read(spark, f"{target}/totals", schema)
+    return stored.where(F.col("departures") > 0).select(F.col("start_station").alias("station_id"), "departures")
 
 
 def stream_user_stats(
@@ -192,21 +192,18 @@ def stream_user_stats(
     """Per-rider current trips and mean duration (whole milliseconds) maintained from the change feed."""
     target = _setup(spark, "user_stats", target)
     feed = trip_feed(spark, TripTables(spark, base_dir).path("trips"), max_files_per_trigger)
-    sums = (
-        trip_changelog(feed)
-        .groupBy("user_id")
-        .agg(
-            F.sum("sign").cast("long").alias("num_trips"),
-            F.coalesce(F.sum(F.col("sign") * F.col("duration_ms")), F.lit(0)).cast("long").alias("total_ms"),
-            F.sum(F.when(F.col("duration_ms").isNotNull(), F.col("sign")).otherwise(0)).cast("long").alias("timed"),
-        )
-    )
-    writer = sums.writeStream.outputMode("update").foreachBatch(_keyed_sink(f"{target}/users", "user_id"))
-    run_available(writer, f"{target}/checkpoint")
-    schema = T.StructType(
-        [T.StructField(c, T.LongType()) for c in ("user_id", "num_trips", "total_ms", "timed")]
+    sink = totals_sink(
+        target,
+        "user_id",
+        {
+            "num_trips": lambda: F.lit(1),
+            "total_ms": lambda: F.coalesce(F.col("duration_ms"), F.lit(0)),
+            "timed": lambda: F.when(F.col("duration_ms").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
+        },
     )
-    stored = _read(spark, f"{target}/users", schema)
+    run_available(current_versions(feed).writeStream.outputMode("update").foreachBatch(sink), f"{target}/checkpoint")
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("user_id", "num_trips", "total_ms", "timed")])
+    stored = _read(spark, f"{target}/totals", schema)
     mean = F.when(F.col("timed") > 0, F.col("total_ms").cast("double") / (F.col("timed") * 60000).cast("double"))
     return stored.where(F.col("num_trips") > 0).select("user_id", "num_trips", mean.alias("avg_duration_minutes"))
 
