@@ -18,6 +18,8 @@ from ridelake.sources.workspace import materialize
 # Ranks are first summed in so many equal steps; only the step in which a source
 # reaches its target is sorted.
 STEPS = 1 << 16
+# Documents after the last drawn one that may fill what its source still misses.
+FILLERS = 200
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: int) -> DataFrame:
@@ -67,10 +69,9 @@ def mix_sources(
     """For every row, how many of its words the mix takes, whole copies only.
 
     Returns ``id_col, size, source_size, target, copies, taken`` with
-    ``taken = copies * size``. Documents are drawn in rank order as long as they
-    fit the target; one more, whose size is closest to what is then missing,
-    closes the gap if that brings the source nearer. Draws depend on id and seed
-    only, so reruns agree.
+    ``taken = copies * size``. Documents are drawn in rank order until the next
+    one would exceed the target; the next ones small enough then fill the gap.
+    Draws depend on id and seed only, so reruns agree.
 
     - A null text has size 0; a text without words is copied like the rest of
       its source and takes no words.
@@ -123,18 +124,25 @@ def mix_sources(
         )
     )
     cuts = materialize(cuts)
-    off = F.abs(F.col("size") - F.col("gap"))
-    closing = (
+    next_fitting = (
         rows.join(cuts, "key")
-        .where((F.col("rank") > F.col("cut")) & (off < F.col("gap")))
-        .groupBy("key")
-        .agg(F.min(F.struct(off.alias("off"), "rank")).alias("best"))
-        .select("key", F.col("best.rank").alias("closing"))
+        .where((F.col("rank") > F.col("cut")) & F.col("size").between(1, F.col("gap")))
+        .withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("rank", "size")))
+        .where(F.col("nth") <= FILLERS)
+        .groupBy("key", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("fitting"))
     )
+    start = F.struct(F.col("gap").alias("gap"), F.array().cast("array<double>").alias("ranks"))
+    taking = lambda held, d: F.struct(
+        (held["gap"] - d["size"]).alias("gap"), F.concat(held["ranks"], F.array(d["rank"])).alias("ranks")
+    )
+    filled = F.aggregate("fitting", start, lambda held, d: F.when(d["size"] <= held["gap"], taking(held, d)).otherwise(held))
+    fillers = next_fitting.select("key", F.explode(filled["ranks"]).alias("rank"), F.lit(True).alias("fills")).distinct()
     drawn = F.col("rank").isNotNull() & (F.col("cut").isNull() | (F.col("rank") <= F.col("cut")))
-    copies = F.col("whole") + F.when(drawn | F.coalesce(F.col("rank") == F.col("closing"), F.lit(False)), 1).otherwise(0)
+    copies = F.col("whole") + F.when(drawn | F.col("fills"), 1).otherwise(0)
     return (
-        rows.join(cuts.join(closing, "key", "left"), "key", "left")
+        rows.join(cuts.select("key", "cut"), "key", "left")
+        .join(fillers, ["key", "rank"], "left")
         .withColumn("copies", copies)
         .select(
             F.col("id").alias(id_col),
