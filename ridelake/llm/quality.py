@@ -79,9 +79,9 @@ def score_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    kernel_features: int = 128,
+    kernel_features: int = 160,
     width: float = 3.0,
-    ridge: float = 1.0,
+    ridge: float = 0.1,
     seed: int = 11,
 ) -> DataFrame:
     """``id_col, score``: how likely each whole text is of good quality, from 0 to 1.

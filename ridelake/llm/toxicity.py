@@ -93,7 +93,7 @@ def fit_toxicity(
     texts: DataFrame,
     max_features: int = 2000,
     min_docs: int = 8,
-    penalty: float = 1.0,
+    penalty: float = 0.2,
     counterfactual_penalty: float = 100.0,
     identity_terms: tuple[str, ...] = IDENTITY_TERMS,
 ) -> ToxicityModel:
