@@ -91,8 +91,8 @@ def cluster_events_by_type(spark: SparkSession, base_dir: str, target: str | Non
     """Store distinct events in folders per event type, bucketed and sorted by ``trip_id``.
 
     The folder column ``event_type_key`` is the type behind a ``t=`` prefix, so
-    an empty type and a null type keep separate folders; ``event_type`` itself
-    is stored unchanged. Filter on both (see ``events_of_type``) to prune folders.
+    an empty type and a null type keep separate folders. The returned
+    ``event_type`` is read from it, so a filter on the type opens its folder only.
     """
     target = target or run_dir(spark, "events_by_type")
     table = f"events_by_type_{uuid.uuid4().hex[:12]}"
@@ -108,7 +108,8 @@ def cluster_events_by_type(spark: SparkSession, base_dir: str, target: str | Non
         num_buckets=buckets,
         sort_by=["trip_id"],
     )
-    return stored.select("event_id", "trip_id", "event_type", "event_time", "event_value", "received_at")
+    event_type = F.substring("event_type_key", 3, 2**31 - 1).alias("event_type")
+    return stored.select("event_id", "trip_id", event_type, "event_time", "event_value", "received_at")
 
 
 def events_of_type(stored: DataFrame, event_type: str) -> DataFrame:
@@ -134,7 +135,7 @@ def merge_trip_versions(
     at = F.lit(cutoff).cast("timestamp_ntz")
     create_keyed_table(current_trips(trips.where(F.col("updated_at") < at)), target, "trip_id", buckets)
     upsert(spark, target, trips.where(F.col("updated_at") >= at), "trip_id", "updated_at", buckets)
-    return read_keyed_table(spark, target)
+    return read_keyed_table(spark, target, TRIPS, "trip_id", "updated_at")
 
 
 def compare_store_timings(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

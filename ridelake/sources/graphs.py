@@ -8,6 +8,7 @@ type's folder. Writing replaces any earlier graph at the same place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators.graph import HAS_EVENT, PropertyGraph
@@ -42,8 +43,8 @@ def write_graph(graph: PropertyGraph, path: str, format: str = "parquet") -> Non
     graph.users.write.mode("overwrite").format(format).save(f"{path}/vertices/User")
     graph.stations.write.mode("overwrite").format(format).save(f"{path}/vertices/Station")
     graph.trips.write.mode("overwrite").format(format).save(f"{path}/vertices/Trip")
-    if graph.events is not None:
-        graph.events.write.mode("overwrite").format(format).save(f"{path}/vertices/Event")
+    events = graph.users.sparkSession.createDataFrame([], EVENT_VERTEX) if graph.events is None else graph.events
+    events.write.mode("overwrite").format(format).save(f"{path}/vertices/Event")
     graph.edges.write.mode("overwrite").format(format).partitionBy("rel").save(f"{path}/edges")
 
 
@@ -56,7 +57,8 @@ def append_event_vertices(graph: PropertyGraph, path: str, format: str = "parque
     if graph.events is None:
         raise ValueError("the graph has no Event vertices to append")
     graph.events.write.mode("overwrite").format(format).save(f"{path}/vertices/Event")
-    edges = graph.edges.where(f"rel = '{HAS_EVENT}'")
+    # Built from the events: the graph's own edges may already hold stored ones.
+    edges = graph.events.select(F.col("trip_id").alias("src"), F.col("event_id").alias("dst"), F.lit(HAS_EVENT).alias("rel"))
     (
         edges.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,28 +1,26 @@
 """Keyed upserts into a stored Parquet table.
 
-The stored table is partitioned by a hash bucket of a key. A merge reads only
-the buckets its updates touch, combines them with the updates, cuts the lineage
-with a reliable checkpoint (so the files it is about to replace are no longer
-read) and overwrites just those bucket folders. Merges are idempotent: applying
-the same updates again leaves the same table, which is what a streaming sink
-needs when Spark replays a micro-batch after a failure.
-
-Rewriting the touched buckets is the cost of upserting into plain Parquet; with
-many small micro-batches, raise the bucket count so each batch touches less of
-the table.
+Every upsert adds its rows as one more step, in a folder of its own; nothing that
+is stored is rewritten or removed. A reader takes the newest row of each key. A
+write that stops halfway therefore loses nothing: its rows come again in a later
+step, and reading twice-written rows gives the same table. That is what a
+streaming sink needs when Spark replays a micro-batch after a failure.
+
+Rows are also laid out by a hash bucket of a key, so a reader interested in a few
+keys opens only their buckets. Old versions stay until ``compact`` writes the
+current rows to a new folder.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ridelake.functions.versions import keep_last
-from ridelake.sources.workspace import materialize
+from ridelake.functions.versions import distinct_by_key, keep_last
 
-BUCKET = "bucket"
+BUCKET, STEP = "bucket", "step"
 
 
 def _keys(key: str | list[str]) -> list[str]:
@@ -35,29 +33,55 @@ def with_bucket(df: DataFrame, key: str | list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def buckets_of(df: DataFrame, key: str | list[str], buckets: int) -> list[int]:
+    """The buckets that hold the keys of ``df``."""
+    return sorted(r[0] for r in with_bucket(df, key, buckets).select(BUCKET).distinct().collect())
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if there is no such folder. Any other failure is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # the folder does not exist yet
-        return False
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _steps(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    layout = [T.StructField(STEP, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
+    return read_or_empty(spark, path, T.StructType([*schema.fields, *layout]))
+
+
+def _write(df: DataFrame, path: str, key: str | list[str], buckets: int, step: int, mode: str) -> None:
+    # Rebalancing gives each bucket few files, and splits one that is much larger than others.
+    rows = with_bucket(df, key, buckets).withColumn(STEP, F.lit(step).cast("long")).hint("rebalance", BUCKET)
+    rows.write.mode(mode).partitionBy(STEP, BUCKET).parquet(path)
 
 
 def create_keyed_table(df: DataFrame, path: str, key: str | list[str], buckets: int = 64) -> None:
     """Write ``df`` as a keyed table at ``path``, replacing any earlier contents."""
-    with_bucket(df, key, buckets).repartition(buckets, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-
+    _write(df, path, key, buckets, 0, "overwrite")
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
 
+def read_keyed_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    key: str | list[str],
+    order_by: str | None = None,
+    touched: list[int] | None = None,
+) -> DataFrame:
+    """The newest stored row of every key, or of the keys in the ``touched`` buckets.
 
-def read_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataFrame | None:
-    """Rows of the given buckets (bucket column kept), or None when no table is stored yet."""
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    With ``order_by`` the greatest value wins, whenever it was written; rows
+    equal in it, and all rows without it, go by the latest step.
+    """
+    stored = _steps(spark, path, schema)
+    if touched is not None:
+        stored = stored.where(F.col(BUCKET).isin(touched))
+    newest = F.struct(*([order_by] if order_by else []), STEP)
+    return keep_last(stored.withColumn("__newest", newest), key, "__newest").select(*schema.fieldNames())
 
 
 def upsert(
@@ -68,34 +92,27 @@ def upsert(
     order_by: str | None = None,
     buckets: int = 64,
     bucket_key: str | list[str] | None = None,
-) -> list[int]:
-    """Merge ``updates`` into the keyed table at ``path`` (created when missing).
-
-    With ``order_by``, a key keeps whichever row (stored or new) has the greatest
-    ``order_by`` value, so an older version never replaces a newer one. Without
-    it, a new row replaces the stored row of its key. Null keys are matched like
-    any other value. ``bucket_key`` (default: ``key``) decides the bucket, so
-    rows sharing it can be read together later. Returns the touched buckets.
+) -> None:
+    """Add ``updates`` to the keyed table at ``path``, which is created when missing.
+
+    Of several new rows of a key one is stored: the one with the greatest
+    ``order_by``, or any without it. ``bucket_key`` (default: ``key``) decides the
+    bucket, so rows sharing it can be read together later. Null keys are keys
+    like any other.
     """
-    keys = _keys(key)
-    cols = updates.columns
-    if order_by is not None:
-        updates = keep_last(updates, keys, order_by)
-    fresh = with_bucket(updates, bucket_key or keys, buckets)
-    touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
-    if not touched:
-        return touched
-    stored = read_buckets(spark, path, touched)
-    if stored is None:
-        merged = fresh
-    else:
-        stored = stored.select(*cols, BUCKET)
-        if order_by is not None:
-            merged = keep_last(stored.unionByName(fresh), keys, order_by)
-        else:
-            marks = fresh.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
-            same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
-            merged = stored.join(marks, same, "left_anti").unionByName(fresh)
-    merged = materialize(merged.repartition(max(1, min(len(touched), buckets)), BUCKET))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    return touched
+    rows = keep_last(updates, key, order_by) if order_by else distinct_by_key(updates, key)
+    last = _steps(spark, path, T.StructType()).agg(F.max(STEP)).first()[0]
+    _write(rows, path, bucket_key or key, buckets, 0 if last is None else last + 1, "append")
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    target: str,
+    schema: T.StructType,
+    key: str | list[str],
+    order_by: str | None = None,
+    buckets: int = 64,
+) -> None:
+    """Write the current rows of a keyed table as a new one at ``target``; the old folder stays as it is."""
+    create_keyed_table(read_keyed_table(spark, path, schema, key, order_by), target, key, buckets)

@@ -19,6 +19,15 @@ from ridelake.sources.schemas import SCHEMAS, conform
 # Text formats write timestamps with all six fraction digits and no zone.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 TEXT_OPTIONS = {"timestampNTZFormat": TIMESTAMP_TEXT, "timestampFormat": TIMESTAMP_TEXT}
+# Quotes are doubled, nulls told from empty text, and blanks kept.
+CSV_OPTIONS = TEXT_OPTIONS | {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
 
 
 def _options(format: str, options: dict) -> dict:
@@ -75,13 +84,17 @@ def write_documents(df: DataFrame, path: str, format: str = "json", mode: str =
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV files with a header row; timestamps keep microseconds, nulls stay empty."""
-    df.write.mode(mode).options(header="true", **TEXT_OPTIONS).csv(path)
+    r"""CSV files with a header row; timestamps keep microseconds, a null is written as ``\N``."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV files with a header, under a declared schema or with inferred types."""
-    reader = spark.read.options(header="true", **TEXT_OPTIONS)
+    """CSV files as ``write_csv`` leaves them, under a declared schema or with inferred types.
+
+    Text comes back as it was, with blanks, quotes and line breaks. A file with
+    quoted line breaks can't be split, so each file is read by one task.
+    """
+    reader = spark.read.options(multiLine="true", **CSV_OPTIONS)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)
@@ -115,9 +128,9 @@ def write_clustered(
     """
     spark = df.sparkSession
     if bucket_by:
-        # Rows of one bucket meet in one task, so each bucket is one file (per
-        # partition folder) instead of one file per task and bucket.
-        df = df.repartition(num_buckets, *bucket_by)
+        # Rows of one bucket meet in one task and one file per partition folder; a
+        # bucket much larger than others (a busy rider) is split over more tasks.
+        df = df.hint("rebalance", num_buckets, *bucket_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.durations import duration_millis, epoch_micros
-from ridelake.sources.merge import BUCKET, read_buckets, upsert, with_bucket
+from ridelake.sources.merge import buckets_of, read_keyed_table, upsert
 from ridelake.sources.workspace import materialize
 
 # Fields of a trip version that the totals use.
@@ -67,10 +67,8 @@ def current_versions(feed: DataFrame) -> DataFrame:
 
 def _signed_changes(spark: SparkSession, touched: DataFrame, batch_id: int, trips_path: str, buckets: int) -> DataFrame:
     """Record the touched trips' versions and return their signed changes."""
-    hit = sorted(r[0] for r in with_bucket(touched, "trip_id", buckets).select(BUCKET).distinct().collect())
-    stored = read_buckets(spark, trips_path, hit)
-    if stored is None:
-        stored = spark.createDataFrame([], _STORED)
+    hit = buckets_of(touched, "trip_id", buckets)
+    stored = read_keyed_table(spark, trips_path, _STORED, "trip_id", None, hit)
     o = stored.select([F.col(c).alias(f"o_{c}") for c in _STORED.fieldNames()])
     j = touched.join(o, touched["trip_id"] == o["o_trip_id"], "left")
     replay = F.coalesce(F.col("o_applied_batch") == F.lit(batch_id), F.lit(False))
@@ -78,7 +76,7 @@ def _signed_changes(spark: SparkSession, touched: DataFrame, batch_id: int, trip
     old_version = F.when(replay, F.col("o_prev_version")).otherwise(F.col("o_version"))
     olds = {f: F.when(replay, F.col(f"o_prev_{f}")).otherwise(F.col(f"o_{f}")) for f in FIELDS}
     changed = replay | ~old_present | (F.col("version") > old_version)
-    # Materialized before the stored rows it was read from are replaced.
+    # Materialized before newer rows join the stored ones it was read from.
     rows = materialize(
         j.where(changed).select(
             "trip_id",
@@ -101,17 +99,11 @@ def _apply_totals(
 ) -> None:
     """Add per-key deltas to the stored totals once per batch."""
     deltas = materialize(deltas)
-    hit = sorted(r[0] for r in with_bucket(deltas, key, buckets).select(BUCKET).distinct().collect())
+    hit = buckets_of(deltas, key, buckets)
     if not hit:
         return
-    stored = read_buckets(spark, totals_path, hit)
-    if stored is None:
-        schema = T.StructType(
-            [T.StructField(key, T.LongType())]
-            + [T.StructField(m, T.LongType()) for m in measures]
-            + [T.StructField("applied_batch", T.LongType())]
-        )
-        stored = spark.createDataFrame([], schema)
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in (key, *measures, "applied_batch")])
+    stored = read_keyed_table(spark, totals_path, schema, key, None, hit)
     o = stored.select(F.col(key).alias("__k"), *[F.col(m).alias(f"o_{m}") for m in measures], F.col("applied_batch").alias("o_b"))
     j = deltas.join(o, deltas[key].eqNullSafe(F.col("__k")), "left")
     done = F.coalesce(F.col("o_b") == F.lit(batch_id), F.lit(False))

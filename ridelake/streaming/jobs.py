@@ -26,7 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ridelake.functions.durations import epoch_micros
 from ridelake.operators.documents import embed_events
 from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE, TripTables, with_ctes
-from ridelake.sources.merge import BUCKET, read_buckets, read_keyed_table, upsert
+from ridelake.sources.merge import buckets_of, read_keyed_table, read_or_empty, upsert
 from ridelake.sources.schemas import EVENT_COLUMNS, TRIP_DOCUMENT, TRIP_EVENTS, TRIPS, WIDTHS
 from ridelake.sources.workspace import run_dir, shared_dir
 from ridelake.streaming.changelog import current_versions, totals_sink
@@ -69,14 +69,6 @@ def _keyed_sink(path: str, key: str | list[str], order_by: str | None = None, bu
     return _persisted(sink)
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table, or an empty one of the given schema when nothing was written."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no micro-batch has written the table yet
-        return spark.createDataFrame([], schema)
-
-
 def _setup(spark: SparkSession, job: str, target: str | None) -> str:
     shared_dir(spark)
     prefer_rocksdb_state(spark)
@@ -118,7 +110,7 @@ def load_trip_events_stream(
 
     run_available(flagged.writeStream.foreachBatch(_persisted(sink)), f"{target}/checkpoint")
     stamped = T.StructType(TRIP_EVENTS.fields + [T.StructField("batch_id", T.LongType())])
-    return _read(spark, f"{target}/events", stamped).drop("batch_id").select(
+    return read_or_empty(spark, f"{target}/events", stamped).drop("batch_id").select(
         *TRIP_EVENTS.fieldNames()
     )
 
@@ -132,9 +124,8 @@ def stream_event_type_counts(
     counts = feed.dropDuplicates(["event_id"]).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_keyed_sink(f"{target}/counts", "event_type", buckets=8))
     run_available(writer, f"{target}/checkpoint")
-    return _read(spark, f"{target}/counts", T.StructType([T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())])).select(
-        "event_type", "events"
-    )
+    schema = T.StructType([T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())])
+    return read_keyed_table(spark, f"{target}/counts", schema, "event_type")
 
 
 def stream_error_trips(
@@ -152,9 +143,8 @@ def stream_error_trips(
     )
     writer = errors.writeStream.outputMode("update").foreachBatch(_keyed_sink(f"{target}/errors", "trip_id"))
     run_available(writer, f"{target}/checkpoint")
-    return _read(spark, f"{target}/errors", T.StructType([T.StructField("trip_id", T.LongType()), T.StructField("error_events", T.LongType())])).select(
-        "trip_id", "error_events"
-    )
+    schema = T.StructType([T.StructField("trip_id", T.LongType()), T.StructField("error_events", T.LongType())])
+    return read_keyed_table(spark, f"{target}/errors", schema, "trip_id")
 
 
 def stream_trip_upsert(
@@ -165,7 +155,7 @@ def stream_trip_upsert(
     feed = trip_feed(spark, TripTables(spark, base_dir).path("trips"), max_files_per_trigger)
     writer = feed.writeStream.foreachBatch(_keyed_sink(f"{target}/trips", "trip_id", "updated_at"))
     run_available(writer, f"{target}/checkpoint")
-    return _read(spark, f"{target}/trips", TRIPS).drop(BUCKET).select(*TRIPS.fieldNames())
+    return read_keyed_table(spark, f"{target}/trips", TRIPS, "trip_id", "updated_at")
 
 
 def stream_station_departures(
@@ -182,7 +172,7 @@ def stream_station_departures(
     )
     run_available(current_versions(feed).writeStream.outputMode("update").foreachBatch(sink), f"{target}/checkpoint")
     schema = T.StructType([T.StructField("start_station", T.LongType()), T.StructField("departures", T.LongType())])
-    stored = _read(spark, f"{target}/totals", schema)
+    stored = read_keyed_table(spark, f"{target}/totals", schema, "start_station")
     return stored.where(F.col("departures") > 0).select(F.col("start_station").alias("station_id"), "departures")
 
 
@@ -203,7 +193,7 @@ def stream_user_stats(
     )
     run_available(current_versions(feed).writeStream.outputMode("update").foreachBatch(sink), f"{target}/checkpoint")
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("user_id", "num_trips", "total_ms", "timed")])
-    stored = _read(spark, f"{target}/totals", schema)
+    stored = read_keyed_table(spark, f"{target}/totals", schema, "user_id")
     mean = F.when(F.col("timed") > 0, F.col("total_ms").cast("double") / (F.col("timed") * 60000).cast("double"))
     return stored.where(F.col("num_trips") > 0).select("user_id", "num_trips", mean.alias("avg_duration_minutes"))
 
@@ -243,24 +233,15 @@ def stream_embed_events(
         upsert(s, paths["trips"], new_trips, "trip_id", "updated_at", buckets)
         upsert(s, paths["events"], new_events, "event_id", None, buckets, bucket_key="trip_id")
         touched_ids = new_trips.select("trip_id").unionByName(new_events.select("trip_id")).distinct()
-        buckets_hit = sorted(
-            r[0] for r in touched_ids.select(F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int")).distinct().collect()
-        )
-        if not buckets_hit:
-            return
-        stored_trips = read_buckets(s, paths["trips"], buckets_hit)
-        if stored_trips is None:
-            return
-        stored_events = read_buckets(s, paths["events"], buckets_hit)
+        hit = buckets_of(touched_ids, "trip_id", buckets)
+        stored_trips = read_keyed_table(s, paths["trips"], TRIPS, "trip_id", "updated_at", hit)
+        stored_events = read_keyed_table(s, paths["events"], T.StructType(EVENT_COLUMNS), "event_id", None, hit)
         current = stored_trips.join(touched_ids, "trip_id", "left_semi")
-        nested = stored_events.join(touched_ids, "trip_id", "left_semi") if stored_events is not None else new_events.limit(0)
+        nested = stored_events.join(touched_ids, "trip_id", "left_semi")
         upsert(s, paths["documents"], embed_events(current, nested), "trip_id", None, buckets)
 
     run_available(both.writeStream.foreachBatch(_persisted(sink)), f"{target}/checkpoint")
-    try:
-        return read_keyed_table(spark, paths["documents"])
-    except Exception:  # no trip has arrived yet
-        return spark.createDataFrame([], TRIP_DOCUMENT)
+    return read_keyed_table(spark, paths["documents"], TRIP_DOCUMENT, "trip_id")
 
 
 def stream_event_windows(
@@ -271,10 +252,12 @@ def stream_event_windows(
     window: str = "10 minutes",
     lateness: str = "1 hour",
 ) -> DataFrame:
-    """Distinct events per type in tumbling event-time windows, dropping events too late for the watermark.
+    """Distinct events per type in tumbling event-time windows, without events that arrived too late.
 
-    The watermark trails the latest ``event_time`` seen by ``lateness``; events
-    older than it are not counted, and re-deliveries within it count once.
+    An event is late when it was received more than ``lateness`` after its time,
+    so the counts are the same however the feed is cut into batches. The
+    watermark, as far behind the latest ``event_time``, bounds the state kept.
+    Re-deliveries count once.
     Counts of open windows are updated in place as later batches arrive.
     Returns ``window_start, window_end, event_type, events``.
     """
@@ -288,7 +271,7 @@ def stream_event_windows(
         return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
     windows = (
-        feed.where(F.col("event_time").isNotNull())
+        feed.where(F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}"))
         .withColumn("__at", instant)
         .withWatermark("__at", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
@@ -313,7 +296,7 @@ def stream_event_windows(
             T.StructField("events", T.LongType()),
         ]
     )
-    return _read(spark, f"{target}/windows", schema).select("window_start", "window_end", "event_type", "events")
+    return read_keyed_table(spark, f"{target}/windows", schema, ["window_start", "event_type"])
 
 
 # Reference SQL (DuckDB): the final tables of the stream jobs equal these batch answers.

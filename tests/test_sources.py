@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from ridelake.sources import merge, tables
+from ridelake.operators.graph import attach_event_vertices
+from ridelake.plans.inputs import TripTables
+from ridelake.sources import graphs, merge, tables
 from ridelake.sources.schemas import TRIP_DOCS, TRIPS, conform
 from ridelake.plans import loads
 
@@ -81,7 +85,7 @@ def test_upsert_keeps_newest_and_is_idempotent(spark):
     batch = spark.createDataFrame([t(1, 9.0, 6), t(2, 8.0, 4), t(3, 3.0, 1), t(3, 3.5, 2)], TRIPS)
     for _ in range(2):
         merge.upsert(spark, path, batch, "trip_id", "updated_at", 4)
-        got = {r.trip_id: r.total_cost for r in merge.read_keyed_table(spark, path).collect()}
+        got = {r.trip_id: r.total_cost for r in merge.read_keyed_table(spark, path, TRIPS, "trip_id", "updated_at").collect()}
         assert got == {1: 9.0, 2: 2.0, 3: 3.5}
 
 
@@ -90,7 +94,7 @@ def test_upsert_replaces_null_keys_too(spark):
     first = spark.createDataFrame([(None, 1), ("A", 2)], "k string, n long")
     merge.upsert(spark, path, first, "k")
     merge.upsert(spark, path, spark.createDataFrame([(None, 5)], "k string, n long"), "k")
-    assert sorted(merge.read_keyed_table(spark, path).collect(), key=str) == sorted(
+    assert sorted(merge.read_keyed_table(spark, path, first.schema, "k").collect(), key=str) == sorted(
         [(None, 5), ("A", 2)], key=str
     )
 
@@ -146,3 +150,76 @@ def test_command_line_lists_and_runs_jobs(spark, sf01, capsys):
     out = scratch() + "/out"
     assert cli.main(["run", "round_trip_counts", sf01, "--output", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf01}/stations.parquet").count()
+
+
+def test_failed_read_of_a_stored_table_raises(spark):
+    path = scratch() + "/current"
+    schema = spark.createDataFrame([], "k long, n long").schema
+    merge.upsert(spark, path, spark.createDataFrame([(1, 1)], schema), "k")
+    damaged = next(os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet"))
+    with open(damaged, "wb") as f:
+        f.write(b"not parquet: made up for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        merge.read_keyed_table(spark, path, schema, "k").collect()
+
+
+def test_upsert_adds_a_step_and_keeps_stored_files(spark):
+    path = scratch() + "/current"
+    rows = spark.range(500).selectExpr("id AS k", "id AS n")
+    merge.upsert(spark, path, rows, "k", buckets=4)
+    files = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(path) for f in fs if "part-" in f}
+    merge.upsert(spark, path, spark.createDataFrame([(7, -1)], "k long, n long"), "k", buckets=4)
+    assert all(os.path.getmtime(f) == t for f, t in files.items())
+    # A stop halfway leaves part of a step; the same rows then come again in a later one.
+    merge.upsert(spark, path, rows.where("k < 3"), "k", buckets=4)
+    merge.upsert(spark, path, rows.where("k < 7"), "k", buckets=4)
+    got = {r.k: r.n for r in merge.read_keyed_table(spark, path, rows.schema, "k").collect()}
+    assert got == {k: -1 if k == 7 else k for k in range(500)}
+    merge.compact(spark, path, path + "-new", rows.schema, "k")
+    assert merge.read_keyed_table(spark, path + "-new", rows.schema, "k").count() == 500
+
+
+def test_merge_of_an_empty_feed_is_empty(spark):
+    folder = scratch()
+    spark.createDataFrame([], TRIPS).write.parquet(f"{folder}/trips.parquet")
+    merged = loads.merge_trip_versions(spark, folder)
+    assert merged.schema == TRIPS and merged.count() == 0
+
+
+@pytest.mark.parametrize("table", ["users", "trip_events"])
+def test_csv_keeps_text_as_it_is(spark, odd, table):
+    stored = spark.read.parquet(f"{odd}/{table}.parquet")
+    text = next(f.name for f in stored.schema if f.dataType.simpleString() == "string")
+    for value in (" both ", "", 'a "quote"', "back\\slash", "two\nlines", "\\N,"):
+        stored = stored.union(stored.limit(1).withColumn(text, F.lit(value)))
+    stored = stored.persist()
+    path = scratch() + "/csv"
+    tables.write_csv(stored, path)
+    back = tables.read_csv(spark, path, stored.schema)
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def test_stored_graph_forgets_the_earlier_one_and_appends_events_once(spark, odd):
+    path = scratch() + "/graph"
+    plain = TripTables(spark, odd).graph
+    with_events = attach_event_vertices(plain, TripTables(spark, odd).trip_events())
+    graphs.write_graph(plain, path)
+    for _ in range(2):
+        graphs.append_event_vertices(attach_event_vertices(graphs.read_graph(spark, path), TripTables(spark, odd).trip_events()), path)
+        assert graphs.read_graph(spark, path).edges.count() == with_events.edges.count()
+    graphs.write_graph(plain, path)
+    assert graphs.read_graph(spark, path, with_events=True).events.count() == 0
+
+
+def test_busy_rider_is_written_by_several_tasks(spark):
+    folder = scratch()
+    riders = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
+    trips = spark.range(200_000).select(F.col("id").alias("trip_id"), riders.cast("long").alias("user_id"), F.rand(1).alias("x"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        stored = tables.write_clustered(trips, f"busy_{os.path.basename(folder).replace('-', '_')}", folder + "/t", bucket_by=["user_id"], num_buckets=8)
+    finally:
+        spark.conf.unset(size)
+    assert stored.count() == 200_000
+    assert stored.where("user_id = 1").select(F.input_file_name()).distinct().count() > 1

@@ -72,7 +72,7 @@ def test_event_windows_count_each_event_once(spark, odd):
     result = jobs.stream_event_windows(spark, odd)
     expected = duck(odd).sql(
         """
-        SELECT count(DISTINCT event_id) FROM trip_events WHERE event_time IS NOT NULL
+        SELECT count(DISTINCT event_id) FROM trip_events WHERE received_at <= event_time + INTERVAL 1 HOUR
         """
     ).fetchall()[0][0]
     assert result.agg({"events": "sum"}).first()[0] == expected

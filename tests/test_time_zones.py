@@ -40,6 +40,6 @@ def test_event_windows_align_to_the_wall_clock(far_zone, odd):
     rows = jobs.stream_event_windows(far_zone, odd).collect()
     assert rows and all(r.window_start.minute % 10 == 0 and r.window_start.second == 0 for r in rows)
     count = duck(odd).sql(
-        "SELECT count(DISTINCT event_id) FROM trip_events WHERE event_time IS NOT NULL"
+        "SELECT count(DISTINCT event_id) FROM trip_events WHERE received_at <= event_time + INTERVAL 1 HOUR"
     ).fetchall()[0][0]
     assert sum(r.events for r in rows) == count
