@@ -29,9 +29,9 @@ def exact_duplicates(
     when identical after lower-casing A to Z; ``keep`` names the id that stays,
     ``smallest`` or ``largest``.
 
-    Only hashes met more than once go on: their texts are grouped by hash and by
-    the bytes themselves, so texts that merely share a hash stay apart. Copies
-    are counted before the shuffle, and a text without copies never moves.
+    Hashes met more than once have their texts grouped by hash and by the bytes
+    themselves, so texts that merely share a hash stay apart. Copies are counted
+    before that shuffle, so a group of any size stays small.
 
     - A null text counts as empty; all empty texts are copies of each other.
     - A null id never stays while its group has another id.

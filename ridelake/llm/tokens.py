@@ -26,7 +26,7 @@ RUN = re.compile(f"[^{SPACE}]+")
 # The tokenizer's own split pattern.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Printable characters whose normal form and lower case depend on nothing around them.
-PLAIN = re.compile("[!-~\u00a1-\u024f]+")
+PLAIN = re.compile("[!-~\u00a1-\u012f\u0131-\u024f]+")
 # What the names of special tokens begin with.
 SPECIAL = "<|"
 # Signs that most often end a run of letters.
