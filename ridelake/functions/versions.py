@@ -2,9 +2,9 @@
 
 The trip table is a change feed: a trip can appear in several versions (a later
 ``updated_at`` wins) and as exact copies. The event feed repeats events as exact
-re-deliveries. Both helpers shuffle once on the key; the window form keeps
-Catalyst's column pruning (only the columns a query reads travel through the
-shuffle) and lets Spark insert a partial per-key limit before the exchange.
+re-deliveries. Every helper shuffles once on the key, carries only the columns a
+query reads, and drops most repeated rows before the shuffle: by a partial
+aggregate, or by a per-key limit where a row may hold text or nested values.
 """
 
 from __future__ import annotations
@@ -31,8 +31,16 @@ def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 
 def current_trips(trips: DataFrame) -> DataFrame:
-    """The latest version of every trip in the change feed, ``updated_at`` kept."""
-    return keep_last(trips, "trip_id", "updated_at")
+    """The latest version of every trip in the change feed, ``updated_at`` kept.
+
+    One aggregate per column needs no sort, as all columns have a fixed width;
+    versions equal in ``updated_at`` are copies, so the columns fit together.
+    """
+    others = [c for c in trips.columns if c not in ("trip_id", "updated_at")]
+    newest = trips.groupBy("trip_id").agg(
+        *[F.max_by(c, "updated_at").alias(c) for c in others], F.max("updated_at").alias("updated_at")
+    )
+    return newest.select(*trips.columns)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

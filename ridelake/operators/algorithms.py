@@ -66,7 +66,7 @@ def pagerank(
     small = n <= broadcast_vertices
     w = weighted_edges(edges)
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
-    links = _checkpoint(w.join(out, "src").select("src", "dst", (F.col("w").cast("double") / F.col("out")).alias("p")))
+    links = _checkpoint(w.join(out, "src").select("src", "dst", (F.col("w").cast("double") / F.col("out")).alias("p")).repartition("dst"))
     damping = 1.0 - reset_probability
 
     def rank_of(received):

@@ -60,10 +60,10 @@ def test_event_type_filter_reaches_the_scan(spark, sf01):
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,ERROR)" in text
 
 
-def test_version_pick_limits_each_key_before_the_shuffle(spark, sf01):
+def test_version_pick_aggregates_before_the_shuffle_without_a_sort(spark, sf01):
     text = plan_text(reports.current_trips(spark, sf01), "simple")
     exchange = text.index("Exchange hashpartitioning(trip_id")
-    assert "WindowGroupLimit [trip_id" in text[exchange:]
+    assert "partial_max_by" in text[exchange:] and "Sort" not in text
 
 
 def test_per_rider_stats_aggregate_before_the_shuffle(spark, sf01):
