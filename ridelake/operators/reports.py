@@ -310,3 +310,33 @@ def station_net_flow(stations: DataFrame, trips: DataFrame) -> DataFrame:
         F.col("trips_ending").alias("arrivals"),
         (F.col("trips_ending") - F.col("trips_starting")).alias("net_flow"),
     )
+
+
+def monthly_revenue_close(trips: DataFrame) -> DataFrame:
+    """Per calendar month, trips and revenue as known at its end and as known now.
+
+    A version of a trip stood at the end of its start month if it was written
+    before that end and the next version was not. Months without such a version
+    or a current one are left out.
+    """
+    next_version = F.lead("updated_at").over(Window.partitionBy("trip_id").orderBy("updated_at"))
+    versions = trips.dropDuplicates(["trip_id", "updated_at"]).withColumn("next", next_version)
+    month = F.trunc("start_time", "month")
+    end = F.add_months("month", 1).cast("timestamp_ntz")
+    stood = (F.col("updated_at") < end) & (F.col("next").isNull() | (F.col("next") >= end))
+    dated = versions.where(F.col("start_time").isNotNull()).withColumn("month", month)
+    flagged = dated.select("month", "total_cost", stood.alias("stood"), F.col("next").isNull().alias("current"))
+
+    def revenue(flag: str):
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("total_cost"))), F.lit(0.0))
+
+    return (
+        flagged.where("stood OR current")
+        .groupBy("month")
+        .agg(
+            F.count_if("stood").alias("trips_at_close"),
+            revenue("stood").alias("revenue_at_close"),
+            F.count_if("current").alias("trips_now"),
+            revenue("current").alias("revenue_now"),
+        )
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators import documents, reports
 from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE, TripTables, with_ctes
@@ -16,6 +17,23 @@ def trip_docs_with_event(spark: SparkSession, base_dir: str, event_type: str = "
     return documents.trip_docs_with_event(TripTables(spark, base_dir).trip_docs(), event_type)
 
 
+def unpack_trip_docs(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Store the trip documents as a trips table and an events table; returns the events.
+
+    Each element of a document's array becomes a row with its ``position`` from 1
+    and an ``event_id`` given when the table is written.
+    """
+    target = target or run_dir(spark, "unpacked_documents")
+    docs = TripTables(spark, base_dir).trip_docs().withColumnRenamed("_id", "trip_id")
+    docs.drop("events").write.parquet(f"{target}/trips")
+    elements = docs.select("trip_id", F.posexplode("events").alias("place", "e"))
+    events = elements.select(
+        F.monotonically_increasing_id().alias("event_id"), "trip_id", (F.col("place") + 1).alias("position"), "e.*"
+    )
+    events.write.parquet(f"{target}/events")
+    return spark.read.parquet(f"{target}/events")
+
+
 def trip_docs_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with a known rider and stations, with nested rider and station records."""
     t = TripTables(spark, base_dir)

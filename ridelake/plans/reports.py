@@ -18,6 +18,11 @@ def current_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return TripTables(spark, base_dir).current_trips()
 
 
+def monthly_revenue_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's trips and revenue as known at month's end, next to today's figures."""
+    return reports.monthly_revenue_close(TripTables(spark, base_dir).trips())
+
+
 def scan_trips_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row of the raw trips table under its declared schema, copies and old versions included."""
     return TripTables(spark, base_dir).trips()
@@ -312,3 +317,21 @@ FROM stations s
 LEFT JOIN (SELECT start_station AS k, count(*) AS n FROM cur GROUP BY 1) a ON a.k = s.station_id
 LEFT JOIN (SELECT end_station AS k, count(*) AS n FROM cur GROUP BY 1) b ON b.k = s.station_id
 """
+
+MONTHLY_REVENUE_CLOSE_SQL = """
+WITH months AS (SELECT DISTINCT date_trunc('month', start_time)::DATE AS month FROM trips WHERE start_time IS NOT NULL),
+closed AS (
+    SELECT DISTINCT ON (m.month, t.trip_id) m.month, t.start_time, t.total_cost
+    FROM months m JOIN trips t ON t.updated_at < m.month + INTERVAL 1 MONTH
+    ORDER BY m.month, t.trip_id, t.updated_at DESC
+),
+present AS (SELECT DISTINCT ON (trip_id) start_time, total_cost FROM trips ORDER BY trip_id, updated_at DESC),
+both_states AS (
+    SELECT month, total_cost, 1 AS stood, 0 AS now FROM closed WHERE date_trunc('month', start_time) = month
+    UNION ALL
+    SELECT date_trunc('month', start_time)::DATE, total_cost, 0, 1 FROM present WHERE start_time IS NOT NULL
+)
+SELECT month, sum(stood)::BIGINT AS trips_at_close, coalesce(sum(total_cost) FILTER (stood = 1), 0) AS revenue_at_close,
+       sum(now)::BIGINT AS trips_now, coalesce(sum(total_cost) FILTER (now = 1), 0) AS revenue_now
+FROM both_states GROUP BY month
+"""

@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, duck
 
 CASES = [
     (reports.current_trips, reports.CURRENT_TRIPS_SQL, False),
+    (reports.monthly_revenue_close, reports.MONTHLY_REVENUE_CLOSE_SQL, False),
     (reports.scan_trips_typed, reports.SCAN_TRIPS_TYPED_SQL, False),
     (reports.trip_details, reports.TRIP_DETAILS_SQL, False),
     (reports.trip_details_nested, reports.TRIP_DETAILS_NESTED_SQL, False),

@@ -15,7 +15,7 @@ from ridelake.operators.graph import attach_event_vertices
 from ridelake.plans.inputs import TripTables
 from ridelake.sources import graphs, merge, tables
 from ridelake.sources.schemas import TRIP_DOCS, TRIPS, conform
-from ridelake.plans import loads
+from ridelake.plans import documents, loads
 
 MICRO = datetime(2026, 5, 4, 3, 2, 1, 123456)
 
@@ -223,3 +223,13 @@ def test_busy_rider_is_written_by_several_tasks(spark):
         spark.conf.unset(size)
     assert stored.count() == 200_000
     assert stored.where("user_id = 1").select(F.input_file_name()).distinct().count() > 1
+
+
+def test_unpacked_documents_hold_every_event(spark, odd):
+    target = scratch() + "/unpacked"
+    events = documents.unpack_trip_docs(spark, odd, target).collect()
+    docs = spark.read.parquet(f"{odd}/trip_docs.parquet").collect()
+    place = {(e.trip_id, e.position): (e.event_type, e.event_time, e.event_value) for e in events}
+    expected = {(d["_id"], i): tuple(e or (None,) * 3) for d in docs for i, e in enumerate(d.events or [], 1)}
+    assert place == expected and len({e.event_id for e in events}) == len(events) == len(expected)
+    assert spark.read.parquet(f"{target}/trips").count() == len(docs)
