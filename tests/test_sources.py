@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import subprocess
+import sys
 import tempfile
 from datetime import datetime
 
@@ -233,3 +235,14 @@ def test_unpacked_documents_hold_every_event(spark, odd):
     expected = {(d["_id"], i): tuple(e or (None,) * 3) for d in docs for i, e in enumerate(d.events or [], 1)}
     assert place == expected and len({e.event_id for e in events}) == len(events) == len(expected)
     assert spark.read.parquet(f"{target}/trips").count() == len(docs)
+
+
+def test_plain_session_stores_and_checkpoints(odd):
+    # A process of its own, as a session keeps the checkpoint folder it once had.
+    script = (
+        "import sys; from pyspark.sql import SparkSession; from ridelake.plans import documents, graph\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "assert graph.station_components(spark, sys.argv[1]).count() and documents.load_trip_documents(spark, sys.argv[1]).count()\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", script, odd], cwd=root, check=True, timeout=300)
