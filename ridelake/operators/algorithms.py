@@ -27,16 +27,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.graph import edge_weight
 from ridelake.sources.workspace import materialize
 
-
 # Per-vertex state (an id and a rank or label) is broadcast to the edge join
 # only when the vertex count, counted first, is at most this; beyond it the
 # state is joined by a shuffle instead.
 BROADCAST_VERTICES = 1_000_000
 
+
 def weighted_edges(edges: DataFrame) -> DataFrame:
-    """``(src, dst, w)``: the number of edges per ordered vertex pair."""
+    """``(src, dst, w)``: the number of edges per ordered vertex pair.
+
+    Every algorithm here takes plain edges or these pairs, which are used as they
+    are; jobs that run several algorithms count the pairs once.
+    """
+    if "w" in edges.columns:
+        return edges
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
@@ -210,6 +217,26 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
 
 
+def hops_from(vertices: DataFrame, edges: DataFrame, start: int, rounds_at_once: int = 3) -> DataFrame:
+    """``(id, hops)``: the fewest directed edges leading from ``start`` to every vertex.
+
+    0 for ``start`` itself and null where no route leads. A round follows the
+    edges of the vertices reached last; rounds go on until they reach nothing
+    new, with a checkpoint after every ``rounds_at_once``.
+    """
+    links = _checkpoint(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    reached = vertices.where(F.col("id") == F.lit(start)).select("id", F.lit(0).alias("hops")).distinct()
+    known, before, hops = reached.count(), 0, 0
+    while known > before:
+        for hops in range(hops + 1, hops + 1 + rounds_at_once):
+            last = reached.where(F.col("hops") == hops - 1).select(F.col("id").alias("src"))
+            ahead = links.join(last, "src", "left_semi").select(F.col("dst").alias("id"), F.lit(hops).alias("hops"))
+            reached = reached.unionByName(ahead).groupBy("id").agg(F.min("hops").alias("hops"))
+        reached = _checkpoint(reached)
+        known, before = reached.count(), known
+    return vertices.select("id").distinct().join(reached, "id", "left")
+
+
 def list_members(assignments: DataFrame, group: str = "label", n: int = 50) -> DataFrame:
     """The first ``n`` vertices ordered by their group, then id."""
     return assignments.orderBy(F.col(group).asc(), F.col("id").asc()).limit(n).select("id", group)
@@ -225,7 +252,7 @@ def component_traffic(components: DataFrame, edges: DataFrame) -> DataFrame:
     sizes = group_sizes(components, "component")
     trips = (
         edges.groupBy(F.col("src").alias("id"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(edge_weight(edges)).alias("n"))
         .join(components, "id")
         .groupBy("component")
         .agg(F.sum("n").cast("long").alias("trips"))

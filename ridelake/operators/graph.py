@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERFORMED, STARTS_AT, ENDS_AT, HAS_EVENT = "PERFORMED", "STARTS_AT", "ENDS_AT", "HAS_EVENT"
@@ -65,7 +65,11 @@ def trip_edges(trips: DataFrame) -> DataFrame:
 
 def property_graph(users: DataFrame, stations: DataFrame, trips: DataFrame) -> PropertyGraph:
     """Build the property graph from users, stations and current trips."""
-    kept = graph_trips(trips, users, stations)
+    return graph_of_trips(users, stations, graph_trips(trips, users, stations))
+
+
+def graph_of_trips(users: DataFrame, stations: DataFrame, kept: DataFrame) -> PropertyGraph:
+    """Build the property graph from users, stations and the graph trips themselves."""
     return PropertyGraph(
         users=users.select("user_id", "first_name", "surname"),
         stations=stations.select("station_id", "name", "city"),
@@ -106,7 +110,14 @@ def expand(edges: DataFrame, start: DataFrame, rels: list[str], direction: str =
 
 
 def hub_trip_neighbors(graph: PropertyGraph, station_id: int = 1) -> DataFrame:
-    """Trips with a ``STARTS_AT`` or ``ENDS_AT`` edge to one station: ``(trip_id, rel)``."""
+    """Trips with a ``STARTS_AT`` or ``ENDS_AT`` edge to one station: ``(trip_id, rel)``.
+
+    With trip rows at hand, only those of the station have their references checked.
+    """
+    if graph.trip_rows is not None:
+        starts, ends = F.col("start_station") == F.lit(station_id), F.col("end_station") == F.lit(station_id)
+        rels = F.array_compact(F.array(F.when(starts, F.lit(STARTS_AT)), F.when(ends, F.lit(ENDS_AT))))
+        return graph.trip_rows.where(starts | ends).select("trip_id", F.explode(rels).alias("rel"))
     hub = graph.stations.where(F.col("station_id") == F.lit(station_id)).select(F.col("station_id").alias("id"))
     return expand(graph.edges, hub, [STARTS_AT, ENDS_AT], direction="in").select(
         F.col("neighbor").alias("trip_id"), "rel"
@@ -221,10 +232,15 @@ def station_pair_flows(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def edge_weight(edges: DataFrame) -> Column:
+    """How many edges a row stands for: its ``w`` if pairs are counted already, else 1."""
+    return F.col("w") if "w" in edges.columns else F.lit(1)
+
+
 def graph_size(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row: ``vertices`` and ``edges`` counts (parallel edges and self-loops count)."""
     tagged = vertices.select(F.lit(1).alias("v"), F.lit(0).alias("e")).unionByName(
-        edges.select(F.lit(0).alias("v"), F.lit(1).alias("e"))
+        edges.select(F.lit(0).alias("v"), edge_weight(edges).alias("e"))
     )
     return tagged.agg(
         F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("vertices"),

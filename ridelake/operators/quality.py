@@ -6,14 +6,15 @@ declared width (counted in Unicode characters, so a cast to a bounded string
 type, which checks nothing, is not used).
 
 Checks filter first and de-duplicate only their (small) findings, so a full
-table is never shuffled just to drop copies before the check.
+table is never shuffled just to drop copies before the check. All columns of a
+table are checked in one pass over it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.sources.schemas import KEYS, REFERENCES, WIDTHS
@@ -39,19 +40,24 @@ def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, par
     return refs.join(parents, "__ref", "left_anti").select(*keep, F.col("__ref").alias("value"))
 
 
+def _findings(*found: Column) -> Column:
+    """One output row for each finding of a row; a null is no finding."""
+    return F.explode(F.array_compact(F.array(*found))).alias("found")
+
+
 def trip_reference_violations(trips: DataFrame, users: DataFrame, stations: DataFrame) -> DataFrame:
     """Trip rows (any version, copies once) with a dangling user or station reference.
 
     One row per row and column: ``trip_id, updated_at, column_name, value``.
     """
-    parents = {"users": (users, "user_id"), "stations": (stations, "station_id")}
-    found = [
-        foreign_key_violations(trips, column, parents[parent][0], parents[parent][1], ["trip_id", "updated_at"]).select(
-            "trip_id", "updated_at", F.lit(column).alias("column_name"), "value"
-        )
-        for column, parent in REFERENCES["trips"]
-    ]
-    return reduce(DataFrame.unionByName, found).distinct()
+    parents = {"users": users.select("user_id").distinct(), "stations": stations.select("station_id").distinct()}
+    found = []
+    for column, parent in REFERENCES["trips"]:
+        match = f"{column}_match"
+        trips = trips.join(parents[parent].toDF(match), F.col(column) == F.col(match), "left")
+        dangling = F.col(column).isNotNull() & F.col(match).isNull()
+        found.append(F.when(dangling, F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"))))
+    return trips.select("trip_id", "updated_at", _findings(*found)).select("trip_id", "updated_at", "found.*").distinct()
 
 
 def event_reference_violations(events: DataFrame, trips: DataFrame) -> DataFrame:
@@ -65,18 +71,16 @@ def event_reference_violations(events: DataFrame, trips: DataFrame) -> DataFrame
 
 def width_violations_of(df: DataFrame, table: str) -> DataFrame:
     """Values of ``table`` longer than their declared widths, one row per row and column."""
-    key = KEYS[table]
-    widths = WIDTHS[table]
     found = [
-        df.where(F.length(column) > width).select(
-            F.lit(table).alias("table_name"),
-            F.col(key).alias("row_key"),
-            F.lit(column).alias("column_name"),
-            F.length(column).cast("int").alias("length"),
+        F.when(
+            F.length(column) > width,
+            F.struct(F.lit(column).alias("column_name"), F.length(column).cast("int").alias("length")),
         )
-        for column, width in widths.items()
+        for column, width in WIDTHS[table].items()
     ]
-    return reduce(DataFrame.unionByName, found)
+    return df.select(F.lit(table).alias("table_name"), F.col(KEYS[table]).alias("row_key"), _findings(*found)).select(
+        "table_name", "row_key", "found.*"
+    )
 
 
 def width_violations(users: DataFrame, stations: DataFrame, events: DataFrame) -> DataFrame:
@@ -89,10 +93,17 @@ def width_violations(users: DataFrame, stations: DataFrame, events: DataFrame) -
     return reduce(DataFrame.unionByName, found).distinct()
 
 
-def _count(df: DataFrame, table: str, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "violations"
-    )
+def _summary(df: DataFrame, table: str, **checks: Column) -> DataFrame:
+    """One row per check with its count over ``df``, 0 for an empty table."""
+    counts = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(check).alias("check_name"),
+            F.coalesce(count, F.lit(0)).cast("long").alias("violations"),
+        )
+        for check, count in checks.items()
+    ]
+    return df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def integrity_summary(users: DataFrame, stations: DataFrame, trips: DataFrame, events: DataFrame) -> DataFrame:
@@ -105,12 +116,18 @@ def integrity_summary(users: DataFrame, stations: DataFrame, trips: DataFrame, e
     tables = {"users": users, "stations": stations, "trips": trips, "trip_events": events}
     parts = []
     for name, df in tables.items():
-        key = KEYS[name]
-        parts.append(_count(df.where(F.col(key).isNull()), name, "null_key"))
-        repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        parts.append(_count(repeated, name, "repeated_key"))
-    parts.append(_count(trip_reference_violations(trips, users, stations), "trips", "missing_reference"))
-    parts.append(_count(event_reference_violations(events, trips), "trip_events", "missing_reference"))
+        key = F.col(KEYS[name])
+        parts.append(
+            _summary(
+                df.groupBy(key).agg(F.count(F.lit(1)).alias("n")),
+                name,
+                null_key=F.sum(F.when(key.isNull(), F.col("n"))),
+                repeated_key=F.count_if(key.isNotNull() & (F.col("n") > 1)),
+            )
+        )
+    rows = F.count(F.lit(1))
+    parts.append(_summary(trip_reference_violations(trips, users, stations), "trips", missing_reference=rows))
+    parts.append(_summary(event_reference_violations(events, trips), "trip_events", missing_reference=rows))
     for name in ("users", "stations", "trip_events"):
-        parts.append(_count(width_violations_of(tables[name], name).distinct(), name, "too_long"))
+        parts.append(_summary(width_violations_of(tables[name], name).distinct(), name, too_long=rows))
     return reduce(DataFrame.unionByName, parts)

@@ -19,6 +19,8 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -340,3 +342,114 @@ def monthly_revenue_close(trips: DataFrame) -> DataFrame:
             revenue("current").alias("revenue_now"),
         )
     )
+
+
+def reconcile_trip_stores(trips: DataFrame, events: DataFrame, documents: DataFrame, graph_trips: DataFrame) -> DataFrame:
+    """Trips missing from the tables or the graph, or with other events in the tables than in their document.
+
+    Each store gives its counts per trip, and one aggregation brings them together.
+    """
+    counts = ("in_tables", "in_graph", "table_events", "document_events")
+
+    def held(store: DataFrame, key: str, **given):
+        return store.select(F.col(key).alias("trip_id"), *[given.get(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+    one = F.lit(1)
+    stores = (
+        held(trips, "trip_id", in_tables=one)
+        .unionByName(held(events.where("trip_id IS NOT NULL"), "trip_id", table_events=one))
+        .unionByName(held(documents, "trip_id", document_events=F.coalesce(F.size("events"), F.lit(0))))
+        .unionByName(held(graph_trips, "trip_id", in_graph=one))
+    )
+    return (
+        stores.groupBy("trip_id")
+        .agg(*[F.sum(c).alias(c) for c in counts])
+        .withColumns({c: F.col(c) > 0 for c in ("in_tables", "in_graph")})
+        .where("NOT in_tables OR NOT in_graph OR table_events <> document_events")
+    )
+
+
+def station_dock_needs(stations: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every station's capacity, the docks its busiest day needs, and the days that need more than it has.
+
+    A trip takes a vehicle from its start station and adds one to its end
+    station. A day needs as many docks as lie between the lowest and the highest
+    balance since midnight. Balances are followed minute by minute first and then
+    over the minutes of the day, so a busy station's day is split over many tasks.
+    """
+    change = lambda station, at, by: F.struct(
+        F.col(station).alias("station_id"), F.col(at).alias("at"), F.lit(by).alias("change")
+    )
+    changes = (
+        trips.select(F.inline(F.array(change("start_station", "start_time", -1), change("end_station", "end_time", 1))))
+        .where("station_id IS NOT NULL AND at IS NOT NULL")
+        .groupBy("station_id", "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"day": F.to_date("at"), "minute": F.hour("at") * 60 + F.minute("at")})
+    )
+    so_far = Window.partitionBy("station_id", "day", "minute").orderBy("at")
+    earlier = Window.partitionBy("station_id", "day").orderBy("minute")
+    needs = (
+        changes.withColumn("balance", F.sum("change").over(so_far))
+        .groupBy("station_id", "day", "minute")
+        .agg(F.sum("change").alias("change"), F.min("balance").alias("low"), F.max("balance").alias("high"))
+        .withColumn("before", F.sum("change").over(earlier) - F.col("change"))
+        .groupBy("station_id", "day")
+        .agg(
+            (
+                F.greatest(F.max(F.col("before") + F.col("high")), F.lit(0))
+                - F.least(F.min(F.col("before") + F.col("low")), F.lit(0))
+            ).alias("need")
+        )
+    )
+    return (
+        stations.select("station_id", "capacity")
+        .join(needs, "station_id", "left")
+        .groupBy("station_id", "capacity")
+        .agg(
+            F.coalesce(F.max("need"), F.lit(0)).alias("docks_needed"),
+            F.when(F.col("capacity").isNotNull(), F.count_if(F.col("need") > F.col("capacity"))).alias("days_short"),
+        )
+    )
+
+
+def station_demand_forecast(
+    stations: DataFrame, trips: DataFrame, first_day: date, days: int = 31, history_days: int = 334
+) -> DataFrame:
+    """Departures of every station on each day from ``first_day``, and their forecast from the days before.
+
+    The forecast is the station's mean of the ``history_days`` before
+    ``first_day``, times how much busier than the average day that weekday is over
+    all stations: a single station has too few days to tell its own weekdays apart.
+    """
+    start, end = first_day - timedelta(days=history_days), first_day + timedelta(days=days)
+    counts = (
+        trips.select(F.col("start_station").alias("station_id"), F.to_date("start_time").alias("day"))
+        .where(F.col("day").between(F.lit(start), F.lit(end - timedelta(days=1))))
+        .join(stations.select("station_id"), "station_id", "left_semi")
+        .groupBy("station_id", "day")
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
+    past = counts.where(F.col("day") < F.lit(first_day))
+    means = past.groupBy("station_id").agg((F.sum("departures") / history_days).alias("mean"))
+    calendar = stations.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(days=1)))).alias("day")
+    )
+    per_weekday = (
+        calendar.where(F.col("day") < F.lit(first_day))
+        .join(past.groupBy("day").agg(F.sum("departures").alias("departures")), "day", "left")
+        .groupBy(F.weekday("day").alias("weekday"))
+        .agg(F.avg(F.coalesce("departures", F.lit(0))).alias("busy"))
+    )
+    total = past.agg((F.sum("departures") / history_days).alias("average"))
+    ahead = calendar.where(F.col("day") >= F.lit(first_day)).withColumn("weekday", F.weekday("day"))
+    factors = ahead.join(per_weekday, "weekday", "left").join(F.broadcast(total)).select(
+        "day", F.coalesce(F.col("busy") / F.col("average"), F.lit(1.0)).alias("factor")
+    )
+    wanted = stations.select("station_id").join(means, "station_id", "left").join(F.broadcast(factors))
+    return wanted.join(counts, ["station_id", "day"], "left").select(
+        "station_id",
+        "day",
+        F.coalesce("departures", F.lit(0)).alias("departures"),
+        (F.coalesce("mean", F.lit(0.0)) * F.col("factor")).alias("forecast"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import algorithms, graph
 from ridelake.plans.inputs import CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, TripTables, with_ctes
 from ridelake.sources.graphs import append_event_vertices, read_graph, write_graph
-from ridelake.sources.workspace import run_dir
+from ridelake.sources.workspace import materialize, run_dir
 
 
 def _station_graph(t: TripTables) -> tuple[DataFrame, DataFrame]:
@@ -21,6 +21,17 @@ def _station_graph(t: TripTables) -> tuple[DataFrame, DataFrame]:
     return graph.station_vertices(t.stations()), graph.station_edges_from_trips(t.graph_trips())
 
 
+def _station_pairs(t: TripTables) -> tuple[DataFrame, DataFrame]:
+    """The station graph with its edges counted per station pair and stored, for jobs that read them often."""
+    vertices, edges = _station_graph(t)
+    return vertices, materialize(algorithms.weighted_edges(edges))
+
+
+def _graph_to_store(t: TripTables) -> graph.PropertyGraph:
+    """The property graph over graph trips that are worked out once, for its vertices and edges."""
+    return graph.graph_of_trips(t.users(), t.stations(), materialize(t.graph_trips()))
+
+
 def station_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """One edge ``(trip_id, src, dst)`` per graph trip, projected from the property graph."""
     return graph.station_edges(TripTables(spark, base_dir).graph)
@@ -99,8 +110,14 @@ def station_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def component_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stations and graph trips (by start station) per connected component."""
+    vertices, pairs = _station_pairs(TripTables(spark, base_dir))
+    return algorithms.component_traffic(algorithms.connected_components(vertices, pairs), pairs)
+
+
+def station_hops(spark: SparkSession, base_dir: str, station_id: int = 1) -> DataFrame:
+    """Fewest graph trips in a row that lead from one station to each station; null where none do."""
     vertices, edges = _station_graph(TripTables(spark, base_dir))
-    return algorithms.component_traffic(algorithms.connected_components(vertices, edges), edges)
+    return algorithms.hops_from(vertices, edges, station_id).withColumnRenamed("id", "station_id")
 
 
 def load_property_graph(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -110,7 +127,7 @@ def load_property_graph(spark: SparkSession, base_dir: str, target: str | None =
     ``rel`` under ``target``, replacing any earlier graph there.
     """
     target = target or run_dir(spark, "property_graph")
-    write_graph(TripTables(spark, base_dir).graph, target)
+    write_graph(_graph_to_store(TripTables(spark, base_dir)), target)
     return read_graph(spark, target).edges
 
 
@@ -122,7 +139,7 @@ def attach_event_vertices(spark: SparkSession, base_dir: str, target: str | None
     """
     t = TripTables(spark, base_dir)
     target = target or run_dir(spark, "property_graph_events")
-    write_graph(t.graph, target)
+    write_graph(_graph_to_store(t), target)
     stored = read_graph(spark, target)
     append_event_vertices(graph.attach_event_vertices(stored, t.trip_events()), target)
     full = read_graph(spark, target, with_events=True)
@@ -139,14 +156,14 @@ def station_graph_report(spark: SparkSession, base_dir: str, show: bool = True)
     label then id, and the vertex and edge counts. Both algorithms checkpoint
     their state to the shared checkpoint folder.
     """
-    vertices, edges = _station_graph(TripTables(spark, base_dir))
-    ranks = algorithms.pagerank(vertices, edges)
-    labels = algorithms.label_propagation(vertices, edges)
+    vertices, pairs = _station_pairs(TripTables(spark, base_dir))
+    ranks = algorithms.pagerank(vertices, pairs)
+    labels = algorithms.label_propagation(vertices, pairs)
     report = vertices.join(ranks, "id").join(labels, "id").select("id", "name", "pagerank", "label")
     if show:
         algorithms.top_ranked(ranks, vertices, 3).show(truncate=False)
         algorithms.list_members(labels, "label", 50).show(50, truncate=False)
-        graph.graph_size(vertices, edges).show()
+        graph.graph_size(vertices, pairs).show()
     return report
 
 
@@ -276,6 +293,18 @@ FROM cc LEFT JOIN (SELECT start_station AS id, count(*) AS n FROM gt GROUP BY 1)
 GROUP BY cc.component
 """
 
+# A route never needs more trips than there are stations.
+STATION_HOPS_SQL = "WITH RECURSIVE " + ",\n".join([CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE]) + """,
+links AS MATERIALIZED (SELECT DISTINCT start_station AS src, end_station AS dst FROM gt),
+reach(id, hops) AS (
+  SELECT station_id, 0 FROM stations WHERE station_id = 1
+  UNION SELECT l.dst, r.hops + 1 FROM reach r JOIN links l ON l.src = r.id
+  WHERE r.hops < (SELECT count(*) FROM stations)
+)
+SELECT s.station_id, CAST(min(r.hops) AS INTEGER) AS hops
+FROM stations s LEFT JOIN reach r ON r.id = s.station_id GROUP BY s.station_id
+"""
+
 STATION_GRAPH_REPORT_SQL = with_ctes(CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, _WEIGHTED, _pagerank_ctes(), _label_ctes()) + """
 SELECT s.station_id AS id, s.name, pr.pagerank, lp.label
 FROM stations s JOIN pr ON pr.id = s.station_id JOIN lp ON lp.id = s.station_id

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.versions import current_trips, distinct_events
 from ridelake.operators import reports
-from ridelake.operators.admission import REASON, classify_rows
-from ridelake.plans.inputs import CURRENT_TRIPS_CTE, TripTables, with_ctes
+from ridelake.operators.admission import REASON, classify_rows, rejected_rows
+from ridelake.plans.documents import load_trip_documents
+from ridelake.plans.graph import load_property_graph
+from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, GRAPH_TRIPS_CTE, TripTables, with_ctes
+from ridelake.sources.graphs import read_graph
 from ridelake.sources.merge import create_keyed_table, read_keyed_table, upsert
 from ridelake.sources.schemas import KEYS, RUN_TIMINGS, TRIPS
 from ridelake.sources.tables import read_csv, read_table, write_clustered, write_csv, write_table
@@ -45,8 +48,7 @@ def load_relational_tables(spark: SparkSession, base_dir: str, target: str | Non
         parents = {col: loaded[p].select(KEYS[p]) for col, p in parents_of[name].items()}
         rows = materialize(classify_rows(raw[name], name, order_of.get(name), parents))
         write_table(rows.where(F.col(REASON).isNull()), f"{target}/{name}", RELATIONAL[name])
-        rejected = rows.where(F.col(REASON).isNotNull()).select(F.col(KEYS[name]).alias("row_key"), REASON)
-        rejected.write.mode("overwrite").parquet(f"{target}/quarantine/table_name={name}")
+        rejected_rows(rows, name).write.mode("overwrite").parquet(f"{target}/quarantine/table_name={name}")
         loaded[name] = read_table(spark, f"{target}/{name}", RELATIONAL[name])
     counts = [
         raw[name]
@@ -62,6 +64,24 @@ def load_relational_tables(spark: SparkSession, base_dir: str, target: str | Non
     return result.withColumn("rows_rejected", F.col("rows_read") - F.col("rows_loaded"))
 
 
+def reconcile_trip_stores(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load the relational, document and graph stores and list the current trips they don't hold alike.
+
+    Returns ``(trip_id, in_tables, in_graph, table_events, document_events)``, from
+    what each store holds when read back. Every current trip has a document.
+    """
+    target = target or run_dir(spark, "trip_stores")
+    load_relational_tables(spark, base_dir, f"{target}/tables")
+    load_trip_documents(spark, base_dir, f"{target}/documents")
+    load_property_graph(spark, base_dir, f"{target}/graph")
+    return reports.reconcile_trip_stores(
+        read_table(spark, f"{target}/tables/trips", "trip"),
+        read_table(spark, f"{target}/tables/trip_events", "trip_event"),
+        read_table(spark, f"{target}/documents", "trip_document"),
+        read_graph(spark, f"{target}/graph").trips,
+    )
+
+
 def trips_csv_round_trip(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Export current trips to CSV with a header and return them as read back under the declared schema."""
     target = target or run_dir(spark, "trips_csv")
@@ -180,7 +200,8 @@ FROM d r JOIN d m
 WHERE r.store = 'relational' AND m.store = 'document'
 """
 
-LOAD_RELATIONAL_TABLES_SQL = """
+# The rows that the relational tables accept: users u, stations s, trips t and events e.
+_ACCEPTED = """
 WITH u AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id) AS rn FROM users)
   WHERE rn = 1 AND user_id IS NOT NULL
@@ -202,6 +223,9 @@ WITH u AS (
     AND coalesce(length(event_type) <= 100, true) AND coalesce(length(event_value) <= 100, true)
     AND (trip_id IS NULL OR trip_id IN (SELECT trip_id FROM t))
 )
+"""
+
+LOAD_RELATIONAL_TABLES_SQL = _ACCEPTED + """
 SELECT table_name, rows_read, rows_loaded, rows_read - rows_loaded AS rows_rejected FROM (
   SELECT 'users' AS table_name, (SELECT count(*) FROM users) AS rows_read, (SELECT count(*) FROM u) AS rows_loaded
   UNION ALL SELECT 'stations', (SELECT count(*) FROM stations), (SELECT count(*) FROM s)
@@ -209,3 +233,17 @@ SELECT table_name, rows_read, rows_loaded, rows_read - rows_loaded AS rows_rejec
   UNION ALL SELECT 'trip_events', (SELECT count(*) FROM trip_events), (SELECT count(*) FROM e)
 )
 """
+
+RECONCILE_TRIP_STORES_SQL = _ACCEPTED.rstrip() + f""",
+{CURRENT_TRIPS_CTE},
+{GRAPH_TRIPS_CTE},
+{DISTINCT_EVENTS_CTE},
+stores AS (
+  SELECT cur.trip_id, t.trip_id IS NOT NULL AS in_tables, gt.trip_id IS NOT NULL AS in_graph,
+         coalesce(a.n, 0) AS table_events, coalesce(d.n, 0) AS document_events
+  FROM cur LEFT JOIN t ON t.trip_id = cur.trip_id LEFT JOIN gt ON gt.trip_id = cur.trip_id
+  LEFT JOIN (SELECT trip_id, count(*) AS n FROM e GROUP BY 1) a ON a.trip_id = cur.trip_id
+  LEFT JOIN (SELECT trip_id, count(*) AS n FROM ev GROUP BY 1) d ON d.trip_id = cur.trip_id
+)
+SELECT * FROM stores WHERE NOT in_tables OR NOT in_graph OR table_events <> document_events
+"""

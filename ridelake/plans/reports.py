@@ -7,6 +7,8 @@ is about trips, and returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import documents, reports, statistics
@@ -23,6 +25,22 @@ def monthly_revenue_close(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_revenue_close(TripTables(spark, base_dir).trips())
 
 
+def station_dock_needs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every station's capacity next to the docks its busiest day needs."""
+    t = TripTables(spark, base_dir)
+    return reports.station_dock_needs(t.stations(), t.current_trips())
+
+
+# The month that departures are forecast for.
+FORECAST_FROM = date(2026, 12, 1)
+
+
+def station_demand_forecast(spark: SparkSession, base_dir: str, first_day: date = FORECAST_FROM) -> DataFrame:
+    """Forecast and actual departures of every station for the 31 days from ``first_day``."""
+    t = TripTables(spark, base_dir)
+    return reports.station_demand_forecast(t.stations(), t.current_trips(), first_day)
+
+
 def scan_trips_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row of the raw trips table under its declared schema, copies and old versions included."""
     return TripTables(spark, base_dir).trips()
@@ -335,3 +353,21 @@ SELECT month, sum(stood)::BIGINT AS trips_at_close, coalesce(sum(total_cost) FIL
        sum(now)::BIGINT AS trips_now, coalesce(sum(total_cost) FILTER (now = 1), 0) AS revenue_now
 FROM both_states GROUP BY month
 """
+
+STATION_DOCK_NEEDS_SQL = _CUR.rstrip() + """,
+changes AS (
+  SELECT station_id, moment, sum(change) AS change FROM (
+    SELECT start_station AS station_id, start_time AS moment, -1 AS change FROM cur
+    UNION ALL SELECT end_station, end_time, 1 FROM cur
+  ) WHERE moment IS NOT NULL GROUP BY 1, 2
+),
+balances AS (
+  SELECT station_id, moment::DATE AS day, sum(change) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS balance FROM changes
+),
+needs AS (
+  SELECT station_id, greatest(max(balance), 0) - least(min(balance), 0) AS need FROM balances GROUP BY station_id, day
+)
+SELECT s.station_id, s.capacity, CAST(coalesce(max(need), 0) AS BIGINT) AS docks_needed,
+       CASE WHEN s.capacity IS NOT NULL THEN count(*) FILTER (need > s.capacity) END AS days_short
+FROM stations s LEFT JOIN needs n ON n.station_id = s.station_id GROUP BY s.station_id, s.capacity
+"""

@@ -55,6 +55,25 @@ def test_station_traffic_scans_trips_once_with_needed_columns(spark, sf01):
     assert "ReadSchema: struct<trip_id:bigint,start_station:bigint,end_station:bigint,updated_at:timestamp_ntz>" in text
 
 
+def scans(df, table: str) -> int:
+    lines = plan_text(df).splitlines()
+    return sum(line.startswith("Location:") and f"{table}.parquet" in line for line in lines)
+
+
+def test_integrity_checks_pass_over_each_table_once(spark, sf01):
+    assert scans(quality.trip_reference_violations(spark, sf01), "trips") == 1
+    widths = quality.width_violations(spark, sf01)
+    assert [scans(widths, t) for t in ("users", "stations", "trip_events")] == [1, 1, 1]
+    # Keys, references and, for events, their parents; keys, references and widths.
+    summary = quality.integrity_summary(spark, sf01)
+    assert scans(summary, "trips") == scans(summary, "trip_events") == 3
+
+
+def test_hub_filter_runs_before_the_reference_checks(spark, sf01):
+    text = plan_text(graph.hub_trip_neighbors(spark, sf01), "simple")
+    assert text.rindex("LeftSemi") < text.index(" = 1) OR ")  # inputs of a join are printed below it
+
+
 def test_event_type_filter_reaches_the_scan(spark, sf01):
     text = plan_text(reports.trips_with_event(spark, sf01))
     assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,ERROR)" in text

@@ -66,6 +66,9 @@ CASES = [
     (loads.merge_trip_versions, loads.MERGE_TRIP_VERSIONS_SQL, False),
     (loads.compare_store_timings, loads.COMPARE_STORE_TIMINGS_SQL, False),
     (loads.load_relational_tables, loads.LOAD_RELATIONAL_TABLES_SQL, False),
+    (loads.reconcile_trip_stores, loads.RECONCILE_TRIP_STORES_SQL, False),
+    (reports.station_dock_needs, reports.STATION_DOCK_NEEDS_SQL, False),
+    (graph.station_hops, graph.STATION_HOPS_SQL, False),
     (quality.trip_key_violations, quality.TRIP_KEY_VIOLATIONS_SQL, False),
     (quality.event_key_violations, quality.EVENT_KEY_VIOLATIONS_SQL, False),
     (quality.trip_reference_violations, quality.TRIP_REFERENCE_VIOLATIONS_SQL, False),

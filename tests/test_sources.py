@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ridelake.operators.graph import attach_event_vertices
 from ridelake.plans.inputs import TripTables
 from ridelake.sources import graphs, merge, tables
-from ridelake.sources.schemas import TRIP_DOCS, TRIPS, conform
+from ridelake.sources.schemas import STATIONS, TRIP_DOCS, TRIPS, conform
+from ridelake.operators import admission
 from ridelake.plans import documents, loads
 
 MICRO = datetime(2026, 5, 4, 3, 2, 1, 123456)
@@ -132,6 +133,16 @@ def test_load_writes_quarantine_with_reasons(spark, odd):
     assert spark.read.parquet(f"{target}/trips").where(F.col("trip_id").isNull()).count() == 0
 
 
+def test_rejected_copies_of_a_busy_key_are_all_listed(spark, monkeypatch):
+    monkeypatch.setattr(admission, "LISTED_TOGETHER", 7)
+    keys = [1] * 50 + [2, None, None]
+    stations = spark.createDataFrame([(k, "n" * 101 if k == 1 else "n", "c", 1) for k in keys], STATIONS)
+    found = admission.classify_rows(stations, "stations")
+    assert [r.station_id for r in found.where("reason IS NULL").collect()] == [2]
+    listed = admission.rejected_rows(found, "stations").groupBy("row_key", "reason").count().collect()
+    assert {tuple(r) for r in listed} == {(1, "too_long:name", 1), (1, "duplicate", 49), (None, "null_key", 2)}
+
+
 def test_replace_dataset_and_append(spark):
     path = scratch() + "/dataset"
     users = spark.createDataFrame([(1, "A", "B", MICRO, "X")], "user_id long, first_name string, surname string, birthdate timestamp_ntz, country_origin string")
