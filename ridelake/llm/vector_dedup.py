@@ -76,9 +76,14 @@ def near_duplicate_vectors(
         & F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))), F.lit(False))
         & F.coalesce(F.exists("v", lambda x: x != 0), F.lit(False))
     )
+    # 128 bits lead each row back to its vector; one 64-bit hash would merge some of ten billion vectors.
+    digest = {"hash": F.xxhash64("label", "v"), "other_hash": F.xxhash64(F.lit(seed), "label", "v")}
     distinct = materialize(
-        rows.where(sound).groupBy("label", "v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    ).withColumn("node", F.xxhash64("label", "v"))
+        rows.where(sound)
+        .groupBy("label", "v")
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+        .withColumns({**digest, "node": F.monotonically_increasing_id()})
+    )
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -87,8 +92,9 @@ def near_duplicate_vectors(
                 codes = bucket_codes(_unit(np.stack(part["v"])), tables, bits, seed)
                 yield part.assign(codes=list(codes.astype(np.int32)))
 
-    coded = distinct.mapInPandas(
-        hashed, distinct.select("*", F.array(F.lit(0)).cast("array<int>").alias("codes")).schema
+    unique = distinct.select("node", "label", "v", "copies")
+    coded = unique.mapInPandas(
+        hashed, unique.select("*", F.array(F.lit(0)).cast("array<int>").alias("codes")).schema
     )
     bucketed = coded.withColumn("label", F.xxhash64("label", F.size("v"))).select(
         "node", "label", "v", "copies", "codes", F.posexplode("codes").alias("table", "bucket")
@@ -133,19 +139,19 @@ def near_duplicate_vectors(
     groups = connected_components(
         distinct.select(F.col("node").alias("id")), links.select(F.col("node").alias("src"), F.col("root").alias("dst"))
     ).withColumnRenamed("id", "node")
-    named = distinct.join(groups, "node")
+    named = distinct.drop("label", "v").join(groups, "node")
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = (
         named.join(smallest, "component")
         .join(counted, "node", "left")
         .select(
-            "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links")
+            *digest, "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links")
         )
     )
-    keyed = rows.select("id", F.when(sound, F.xxhash64("label", "v")).alias("node"))
+    keyed = rows.select("id", *[F.when(sound, value).alias(name) for name, value in digest.items()])
     component = F.coalesce("component_id", "id")
-    return keyed.join(found, "node", "left").select(
+    return keyed.join(found, list(digest), "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
