@@ -70,6 +70,8 @@ def pagerank(
     """
     vertex_ids = vertices.select("id").distinct()
     n = vertex_ids.count()
+    if max_iter == 0:
+        return vertex_ids.withColumn("pagerank", F.lit(1.0))
     small = n <= broadcast_vertices
     w = weighted_edges(edges)
     out = w.groupBy("src").agg(F.sum("w").alias("out"))

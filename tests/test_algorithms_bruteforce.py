@@ -128,3 +128,17 @@ def test_components_raise_when_round_limit_is_hit(spark):
     vertices, e = frames(spark, n, edges, 2)
     with pytest.raises(RuntimeError):
         algorithms.connected_components(vertices, e, max_rounds=1).collect()
+
+
+def test_state_joined_by_a_shuffle_gives_the_same_results(spark):
+    n, edges = 12, [(i % 9, i * 5 % 10) for i in range(40)]
+    vertices, links = spark.range(n), spark.createDataFrame(edges, "src long, dst long")
+    ranks = {r.id: r.pagerank for r in algorithms.pagerank(vertices, links, max_iter=4, broadcast_vertices=0).collect()}
+    assert ranks == pytest.approx(brute_pagerank(n, edges, rounds=4))
+    labels = algorithms.label_propagation(vertices, links, max_iter=3, broadcast_vertices=0)
+    assert dict(map(tuple, labels.collect())) == brute_labels(n, edges, rounds=3)
+
+
+def test_no_round_leaves_all_ranks_equal(spark):
+    links = spark.createDataFrame([(0, 1), (1, 1)], "src long, dst long")
+    assert {r.pagerank for r in algorithms.pagerank(spark.range(3), links, max_iter=0).collect()} == {1.0}
