@@ -18,8 +18,8 @@ from ridelake.sources.workspace import materialize
 # Ranks are first summed in so many equal steps; only the step in which a source
 # reaches its target is sorted.
 STEPS = 1 << 16
-# Documents after the last drawn one that may fill what its source still misses.
-FILLERS = 200
+# Above every rank: the stop of a source whose fitting documents are all drawn.
+NO_STOP = 2.0
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: int) -> DataFrame:
@@ -50,11 +50,56 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: int
     return shared.select("source", "source_size", F.least(limit, F.col("share") * F.col("weight")).alias("target"))
 
 
-def _rank(inclusion: Column, seed: int) -> Column:
-    """The Pareto rank of a document, brought from (0, infinity) to (0, 1) without changing the order."""
-    draw = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    odds = draw / (1 - draw) / (inclusion / (1 - inclusion))
-    return odds / (1 + odds)
+def _rank(seed: int) -> Column:
+    """A random number in (0, 1) that depends on id and seed only."""
+    return (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+
+
+def _next_stops(rows: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``key, stop, gap``: where each source first meets a document that no longer fits, and what it misses there.
+
+    ``gaps`` has the same columns: from rank ``stop`` on, documents of at most
+    ``gap`` words are drawn. Sources without such documents are left out.
+    """
+    fitting = rows.join(gaps, "key").where("rank >= stop AND together BETWEEN 1 AND gap")
+    up_to = Window.partitionBy("key").orderBy("step")
+    reached = (
+        fitting.groupBy("key", "step", "gap")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("before", F.sum("words").over(up_to) - F.col("words"))
+        .withColumn("is_last", F.lead("step").over(up_to).isNull())
+        .where("before <= gap AND (before + words > gap OR is_last)")
+        .select("key", "step", "before")
+    )
+    within = Window.partitionBy("key").orderBy("rank")  # rows of equal rank count together
+    fits = F.col("sum") <= F.col("gap")
+    return (
+        fitting.join(reached, ["key", "step"])
+        .withColumn("sum", F.col("before") + F.sum("size").over(within))
+        .groupBy("key", "gap", "before")
+        .agg(F.min(F.when(~fits, F.col("rank"))).alias("stop"), F.max(F.when(fits, F.col("sum"))).alias("sum"))
+        .select(
+            "key",
+            F.coalesce("stop", F.lit(NO_STOP)).alias("stop"),
+            (F.col("gap") - F.coalesce("sum", "before")).alias("gap"),
+        )
+    )
+
+
+def _all_stops(rows: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The stops of all sources, found one after the other until no later document fits.
+
+    Every stop leaves a smaller gap. As ranks are random, gaps shrink fast and few
+    passes are needed, each over the documents that can still fit.
+    """
+    found, lowest, largest = gaps.limit(0), 0.0, float("inf")
+    while lowest is not None:
+        can_fit = rows.where((F.col("rank") >= lowest) & (F.col("together") <= largest))
+        stops = materialize(_next_stops(can_fit, gaps))
+        found = found.union(stops)
+        gaps = stops.where((F.col("stop") < NO_STOP) & (F.col("gap") >= 1))
+        lowest, largest = gaps.agg(F.min("stop"), F.max("gap")).first()
+    return found
 
 
 def mix_sources(
@@ -69,19 +114,22 @@ def mix_sources(
     """For every row, how many of its words the mix takes, whole copies only.
 
     Returns ``id_col, size, source_size, target, copies, taken`` with
-    ``taken = copies * size``. Documents are drawn in rank order until the next
-    one would exceed the target; the next ones small enough then fill the gap.
+    ``taken = copies * size``. Documents are drawn in rank order, each one that
+    still fits the target; one too long for what is missing is passed over.
     Draws depend on id and seed only, so reruns agree.
 
-    - A null text has size 0; a text without words is copied like the rest of
-      its source and takes no words.
+    - A null text has size 0; a text without words takes no words and is drawn
+      with the share that its source draws.
     - Null is a source of its own, the last one.
-    - Rows that repeat an id are drawn alike.
+    - Rows of a source that repeat an id are drawn together or not at all.
     - An empty table gives an empty result; other columns are not read.
     """
     source = F.col(source_col).cast("string")
+    same_id = Window.partitionBy("source", "rank")
     sizes = materialize(
         docs.select(F.col(id_col).alias("id"), source.alias("source"), word_count(F.col(text_col)).alias("size"))
+        .withColumn("rank", _rank(seed))
+        .withColumn("together", F.sum("size").over(same_id))
     )
     # A key that is never null, for joins.
     key = F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "source"))
@@ -93,56 +141,19 @@ def mix_sources(
         .withColumn("missing", F.col("part") * F.col("source_size"))
         .select(key.alias("key"), "source_size", "target", "whole", "part", "missing")
     )
-    rows = (
-        sizes.select("id", "size", key.alias("key"))
-        .join(targets, "key")
-        .withColumn("rank", F.when(F.col("part") > 1e-12, _rank(F.col("part"), seed)))
-        .withColumn("step", F.floor(F.col("rank") * STEPS))
-    )
-
-    # The step in which each source reaches its target, then the last rank that still fits.
-    steps = rows.where("rank IS NOT NULL").groupBy("key", "step", "missing").agg(F.sum("size").alias("words"))
-    up_to = Window.partitionBy("key").orderBy("step")
-    reached = (
-        steps.withColumn("before", F.sum("words").over(up_to) - F.col("words"))
-        .where("before <= missing AND before + words > missing")
-        .select("key", "step", "before")
-    )
-    within = Window.partitionBy("key").orderBy("rank")  # rows of equal rank count together
-    cuts = (
-        rows.join(reached, ["key", "step"])
-        .withColumn("sum", F.col("before") + F.sum("size").over(within))
-        .groupBy("key", "missing", "before", "step")
-        .agg(
-            F.max(F.when(F.col("sum") <= F.col("missing"), F.col("rank"))).alias("last"),
-            F.max(F.when(F.col("sum") <= F.col("missing"), F.col("sum"))).alias("sum"),
-        )
-        .select(
-            "key",
-            F.coalesce("last", F.col("step") / F.lit(float(STEPS))).alias("cut"),
-            (F.col("missing") - F.coalesce("sum", "before")).alias("gap"),
-        )
-    )
-    cuts = materialize(cuts)
-    next_fitting = (
-        rows.join(cuts, "key")
-        .where((F.col("rank") > F.col("cut")) & F.col("size").between(1, F.col("gap")))
-        .withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("rank", "size")))
-        .where(F.col("nth") <= FILLERS)
-        .groupBy("key", "gap")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("fitting"))
-    )
-    start = F.struct(F.col("gap").alias("gap"), F.array().cast("array<double>").alias("ranks"))
-    taking = lambda held, d: F.struct(
-        (held["gap"] - d["size"]).alias("gap"), F.concat(held["ranks"], F.array(d["rank"])).alias("ranks")
+    rows = sizes.select("id", "size", "together", "rank", key.alias("key"))
+    gaps = targets.where("part > 1e-12").select("key", F.lit(0.0).alias("stop"), F.col("missing").alias("gap"))
+    stops = (
+        _all_stops(rows.withColumn("step", F.floor(F.col("rank") * STEPS)), gaps)
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("stop", "gap")).alias("stops"))
     )
-    filled = F.aggregate("fitting", start, lambda held, d: F.when(d["size"] <= held["gap"], taking(held, d)).otherwise(held))
-    fillers = next_fitting.select("key", F.explode(filled["ranks"]).alias("rank"), F.lit(True).alias("fills")).distinct()
-    drawn = F.col("rank").isNotNull() & (F.col("cut").isNull() | (F.col("rank") <= F.col("cut")))
-    copies = F.col("whole") + F.when(drawn | F.col("fills"), 1).otherwise(0)
+    too_long = F.exists("stops", lambda s: (s["stop"] <= F.col("rank")) & (s["gap"] < F.col("together")))
+    fits = (F.col("together") <= F.col("missing")) & ~F.coalesce(too_long, F.lit(False))
+    drawn = (F.col("part") > 1e-12) & F.when(F.col("together") == 0, F.col("rank") < F.col("part")).otherwise(fits)
+    copies = F.col("whole") + F.when(drawn, 1).otherwise(0)
     return (
-        rows.join(cuts.select("key", "cut"), "key", "left")
-        .join(fillers, ["key", "rank"], "left")
+        rows.join(targets.join(stops, "key", "left"), "key")
         .withColumn("copies", copies)
         .select(
             F.col("id").alias(id_col),

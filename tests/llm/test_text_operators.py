@@ -119,6 +119,17 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_draws_on_after_a_document_that_does_not_fit(spark):
+    # Made-up sizes: every source is to give about half of its words, or one and a half times as many.
+    rows = [(i, "w " * 25, f"s{i % 8}", None) for i in range(8000)]
+    rows += [(9000 + i, "w " * (15_000 + i), f"s{i}", None) for i in range(8)]
+    got = mix_sources(spark.createDataFrame(rows, DOCS), weights=(1, 3)).collect()
+    source = {r[0]: r[2] for r in rows}
+    for s in set(source.values()):
+        own = [r for r in got if source[r.doc_id] == s]
+        assert own[0].target > 20_000 and abs(own[0].target - sum(r.taken for r in own)) < 25
+
+
 def test_packed_pieces_are_the_documents_tokens(spark, tokenizer):
     texts = ODD_TEXTS + ["same length here"] * 50
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
