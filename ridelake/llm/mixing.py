@@ -115,8 +115,10 @@ def mix_sources(
 
     Returns ``id_col, size, source_size, target, copies, taken`` with
     ``taken = copies * size``. Documents are drawn in rank order, each one that
-    still fits the target; one too long for what is missing is passed over.
-    Draws depend on id and seed only, so reruns agree.
+    still fits the target; one too long for what is missing is passed over. One
+    more, whose size is closest to what is then missing, is added if that brings
+    the source nearer its target. Draws depend on id and seed only, so reruns
+    agree.
 
     - A null text has size 0; a text without words takes no words and is drawn
       with the share that its source draws.
@@ -151,9 +153,18 @@ def mix_sources(
     too_long = F.exists("stops", lambda s: (s["stop"] <= F.col("rank")) & (s["gap"] < F.col("together")))
     fits = (F.col("together") <= F.col("missing")) & ~F.coalesce(too_long, F.lit(False))
     drawn = (F.col("part") > 1e-12) & F.when(F.col("together") == 0, F.col("rank") < F.col("part")).otherwise(fits)
-    copies = F.col("whole") + F.when(drawn, 1).otherwise(0)
+    left = F.coalesce(F.array_min(F.col("stops.gap")), F.col("missing"))
+    marked = rows.join(targets.join(stops, "key", "left"), "key").withColumn("drawn", drawn)
+    # Documents not drawn are longer than what is left, so the shortest comes closest.
+    closing = (
+        marked.where((F.col("part") > 1e-12) & ~F.col("drawn") & (F.col("together") > 0) & (F.col("together") < 2 * left))
+        .groupBy("key")
+        .agg(F.min(F.struct("together", "rank"))["rank"].alias("closing"))
+    )
+    closes = F.coalesce(F.col("rank") == F.col("closing"), F.lit(False))
+    copies = F.col("whole") + F.when(F.col("drawn") | closes, 1).otherwise(0)
     return (
-        rows.join(targets.join(stops, "key", "left"), "key")
+        marked.join(closing, "key", "left")
         .withColumn("copies", copies)
         .select(
             F.col("id").alias(id_col),

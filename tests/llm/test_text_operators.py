@@ -130,6 +130,13 @@ def test_mix_draws_on_after_a_document_that_does_not_fit(spark):
         assert own[0].target > 20_000 and abs(own[0].target - sum(r.taken for r in own)) < 25
 
 
+def test_mix_takes_one_more_document_if_that_is_nearer_the_target(spark):
+    # Made-up sizes: a is to give 0.9 times its only document, b 1.1 times its own.
+    docs = spark.createDataFrame([(1, "w " * 1000, "a", None), (2, "w " * 1000, "b", None)], DOCS)
+    got = {r.doc_id: (round(r.target), r.taken) for r in mix_sources(docs, weights=(9, 11)).collect()}
+    assert got == {1: (900, 1000), 2: (1100, 1000)}
+
+
 def test_packed_pieces_are_the_documents_tokens(spark, tokenizer):
     texts = ODD_TEXTS + ["same length here"] * 50
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
