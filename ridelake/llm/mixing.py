@@ -1,10 +1,12 @@
-"""Mixing sources to target weights by Pareto order sampling.
+"""Mixing sources to target weights by order sampling.
 
 A source that is to give r times its own words gives every document
 ``floor(r)`` whole copies; the remaining share r - floor(r) is drawn. Pareto
 order sampling (Rosen, 1997) ranks documents by the odds of a random number
-divided by the odds of being included, and takes the first ones: a sample of
-fixed size with unequal inclusion probabilities. Size is counted in words here.
+divided by the odds of being included, and takes the first ones. All documents of
+a source are equally likely to be included here, so that a mix keeps the source's
+own distribution; the ranks then have the order of the random numbers themselves.
+Size is counted in words.
 """
 
 from __future__ import annotations
