@@ -47,7 +47,7 @@ CLOSES = {
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
 )
-ATTRIBUTE = re.compile(r"""(?i)\b(class|id|role|hidden|style|aria-hidden|itemprop)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 NAME = re.compile(r"[a-z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Bound of log-odds before they are raised to odds.
@@ -120,7 +120,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
         if tag in CLOSES and (depth := innermost(*CLOSES[tag])):
             del open_[depth:]
         _, parent, link = open_[-1]
-        given = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(found[3])} if found[3] else {}
+        # Of a repeated attribute the first counts.
+        given = {k.lower(): v.strip("\"'").lower() for k, v in reversed(ATTRIBUTE.findall(found[3]))} if found[3] else {}
         names = frozenset(NAME.findall(" ".join(given.get(k, "") for k in ("class", "id", "role", "itemprop"))))
         hidden = (
             tag in HIDDEN

@@ -60,6 +60,16 @@ def test_main_text_without_the_rest_of_the_page(spark):
     assert got[1:4] == [(2, ""), (3, ""), (4, "only <text>")] and len(got) == 6
 
 
+def test_attributes_count_by_their_whole_name(spark):
+    # Made-up pages.
+    text = "<p>A long way <a href='/hidden-gems' title='id=footer class=advert'>to the gems</a> of the valley, told in one go.</p>"
+    starts = ['data-slug="hidden-valley"', 'data-hidden="false"', "class='post' data-class='footer'", "HIDDEN", "hidden=''"]
+    rows = [(i, f"<article {start}>{text}</article>") for i, start in enumerate(starts)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
+    whole = "A long way to the gems of the valley, told in one go."
+    assert got == {0: whole, 1: whole, 2: whole, 3: "", 4: ""}
+
+
 def labelled(spark, bad, good, n=300):
     pick = random.Random(2)
     rows = [(i, " ".join(pick.choices(bad if i % 3 == 0 else good, k=40)), None, None) for i in range(n)]
