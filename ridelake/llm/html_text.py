@@ -27,7 +27,9 @@ from ridelake.llm.labelled_pages import CONTENT, OTHER, labelled_pages
 from ridelake.llm.text import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template title head svg math iframe object select option textarea".split())
+HIDDEN = frozenset(
+    "script style noscript template title head svg iframe object select option textarea annotation annotation-xml".split()
+)
 RAW = frozenset("script style textarea title noscript template iframe".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -74,11 +76,17 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     Unclosed and wrongly nested tags are read as browsers do for the common
     cases: a block ends an open paragraph, list items and cells end each other,
     and an end tag closes everything opened inside its element.
+
+    Formulas often come twice: as MathML, and drawn in an element hidden from
+    screen readers. The MathML is kept then.
     """
     elements = [Element("html", frozenset(), -1, False)]
     # Open tags, with the element each belongs to and whether it is within a link.
     open_: list[tuple[str, int, bool]] = [("html", 0, False)]
     pieces: list[tuple[int, int, str]] = []
+    # Elements hidden from screen readers, and inline elements around MathML.
+    unread: set[int] = set()
+    formulas: set[int] = set()
     block = at = 0
 
     def add(raw: str) -> None:
@@ -123,22 +131,32 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
         # Of a repeated attribute the first counts.
         given = {k.lower(): v.strip("\"'").lower() for k, v in reversed(ATTRIBUTE.findall(found[3]))} if found[3] else {}
         names = frozenset(NAME.findall(" ".join(given.get(k, "") for k in ("class", "id", "role", "itemprop"))))
-        hidden = (
-            tag in HIDDEN
-            or "hidden" in given
-            or given.get("aria-hidden") == "true"
-            or bool(INVISIBLE.search(given.get("style", "")))
-        )
+        # MathML is made invisible where a picture shows the formula.
+        invisible = "mathml" not in names and bool(INVISIBLE.search(given.get("style", "")))
+        hidden = tag in HIDDEN or "hidden" in given or invisible
+        silent = given.get("aria-hidden") == "true"
         owner = parent
-        if tag in BLOCKS or names or hidden:
+        if tag in BLOCKS or names or hidden or silent:
             elements.append(Element(tag, names, parent, hidden or elements[parent].hidden))
             owner = len(elements) - 1
+            if silent:
+                unread.add(owner)
+        if tag == "math" and not elements[owner].hidden:
+            around = owner
+            while elements[around].tag not in BLOCKS and around not in unread:
+                formulas.add(around)
+                around = elements[around].parent
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         else:
             open_.append((tag, owner, link or tag == "a"))
     add(page[at:])
+    if formulas and unread:
+        for i, e in enumerate(elements[1:], 1):
+            if elements[e.parent].hidden or (i in unread and e.parent in formulas):
+                e.hidden, e.chars, e.linked = True, 0, 0
+        pieces = [p for p in pieces if not elements[p[0]].hidden]
     return elements, pieces
 
 

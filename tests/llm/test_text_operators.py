@@ -70,6 +70,17 @@ def test_attributes_count_by_their_whole_name(spark):
     assert got == {0: whole, 1: whole, 2: whole, 3: "", 4: ""}
 
 
+def test_formulas_are_kept_once(spark):
+    # Made-up pages: MathML alone, with a drawn form before or after it, a drawn form alone, and MathML behind a picture.
+    math = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mi>b</mi></mrow><annotation>a=b</annotation></semantics></math>"
+    read, drawn = f"<span class='katex-mathml'>{math}</span>", "<span aria-hidden='true'><span class='base'>a=</span>b</span>"
+    pictured = f"<span class='mathml' style='display: none'>{math}</span><img aria-hidden='true'>"
+    formulas = [math, *(f"<span class='katex'>{f}</span>" for f in (read + drawn, drawn + read, drawn, pictured))]
+    rows = [(i, f"<article><p>It is known that {f} holds everywhere in the world.</p></article>") for i, f in enumerate(formulas)]
+    got = [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()]
+    assert got == ["It is known that a=b holds everywhere in the world."] * 5
+
+
 def labelled(spark, bad, good, n=300):
     pick = random.Random(2)
     rows = [(i, " ".join(pick.choices(bad if i % 3 == 0 else good, k=40)), None, None) for i in range(n)]
