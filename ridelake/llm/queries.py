@@ -15,6 +15,7 @@ from ridelake.llm.exact_dedup import exact_duplicates
 from ridelake.llm.html_text import extract_text
 from ridelake.llm.mixing import mix_sources
 from ridelake.llm.packing import pack_documents
+from ridelake.llm.pieces import decode_ids, encode_texts
 from ridelake.llm.quality import score_quality
 from ridelake.llm.simhash import simhash_duplicates
 from ridelake.llm.text import held_out
@@ -32,6 +33,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_file() -> str:
+    """The vocabulary of pieces that texts are encoded with, in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
@@ -121,3 +127,14 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _table(spark, base_dir, "pages")
     texts = extract_text(pages.withColumn("page", F.struct("page_id", "url")), id_col="page")
     return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length and digest of every document's piece ids, and the digest of the text they decode to."""
+    ids = encode_texts(_table(spark, base_dir, "documents"), piece_file())
+    return decode_ids(ids, piece_file()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
