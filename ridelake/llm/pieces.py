@@ -194,7 +194,8 @@ def decode_ids(tokens: DataFrame, model_file: str, id_col: str = "doc_id", ids_c
         model = piece_model(model_file)
         for batch in batches:
             rows = batch.column("ids")
-            texts = [model.decode([i for i in row or () if i is not None]) for row in rows.to_pylist()]
+            # One row's ids at a time become Python numbers.
+            texts = (model.decode(row.values.drop_null().to_pylist() if row.is_valid else []) for row in rows)
             yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "ids": rows, "text": pa.array(texts, pa.string())})
 
     kind = tokens.schema[id_col].dataType.simpleString()
