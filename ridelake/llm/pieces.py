@@ -114,6 +114,8 @@ class PieceModel:
         last = [""] * (len(text) + 1)  # stays empty after an unknown character, which nothing merges with
         tested = self.fits
         for end, piece in self.automaton.iter(text):
+            if last[end + 1]:
+                continue
             before = last[end + 1 - len(piece)]
             if before:
                 pair = (before, piece)
@@ -151,7 +153,11 @@ class PieceModel:
     def decode(self, ids: list[int]) -> str:
         """The text of ids: the blank that encoding puts in front is left out, as are control ids."""
         spelled = self.spelled
-        runs = [list(run) for control, run in groupby(ids, self.controls.__contains__) if not control]
+        while ids and ids[-1] in self.controls:
+            ids = ids[:-1]
+        runs = [ids] if ids else []
+        if not self.controls.isdisjoint(ids):
+            runs = [list(run) for control, run in groupby(ids, self.controls.__contains__) if not control]
         text = "".join([b"".join([spelled[i] for i in run]).decode("utf-8", "replace-each-byte") for run in runs])
         return text[1:] if runs and runs[0][0] in self.blank_first else text
 
@@ -185,7 +191,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 def decode_ids(tokens: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """``id_col, ids, text``: the text that each row's ids stand for.
 
-    - Null or no ids give an empty text; null ids inside a row are left out.
+    - Null or no ids give an empty text; null ids inside a row stand for nothing.
     - Bytes that form no character become U+FFFD each.
     - Ids outside the vocabulary stop the job.
     """
@@ -194,8 +200,9 @@ def decode_ids(tokens: DataFrame, model_file: str, id_col: str = "doc_id", ids_c
         model = piece_model(model_file)
         for batch in batches:
             rows = batch.column("ids")
-            # One row's ids at a time become Python numbers.
-            texts = (model.decode(row.values.drop_null().to_pylist() if row.is_valid else []) for row in rows)
+            # One row's ids at a time become Python numbers. A null row is an empty one.
+            ids, ends = rows.values.fill_null(model.end_id).to_numpy(), rows.offsets.to_numpy()
+            texts = (model.decode(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:]))
             yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "ids": rows, "text": pa.array(texts, pa.string())})
 
     kind = tokens.schema[id_col].dataType.simpleString()
