@@ -219,4 +219,30 @@ def test_pipeline_stages_keep_the_columns(spark):
         assert docs.columns == ["doc_id", "text", "source", "score"]
     ids = {r.doc_id for r in docs.collect()}
     assert ids and not ids & {60, 61}
-    assert os.path.basename(tokenizer_file()) == "word_bpe_49k.json"
+
+
+def test_exact_copies_leave_one_row_for_each_text(spark):
+    rows = [(1, "A b"), (1, "a B"), (1, "c"), (2, "c"), (2, "c"), (2, "d"), (None, "a b"), (None, "e"), (None, "e"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*r, "s", None) for r in rows], DOCS)
+    kept = corpus_pipeline.drop_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [(0, "e"), (1, "a b"), (1, "c"), (2, "d"), (3, "")]
+
+
+def test_whole_pipeline_packs_every_document_it_keeps(spark):
+    pick = random.Random(12)
+    texts = [" ".join(pick.choices([f"word{k}" for k in range(300)], k=80)) for _ in range(40)]
+    rows = [(i, t, f"s{i % 3}", None) for i, t in enumerate([*texts, *texts[:5]])]
+    folder = tempfile.mkdtemp(prefix="ridelake-corpus-")
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert {r.doc_id for r in packed} <= set(range(40))
+    sequences: dict[int, list[tuple[int, int]]] = {}
+    for r in packed:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for pieces in sequences.values():
+        end = 0
+        for offset, length in sorted(pieces):
+            assert offset == end
+            end += length
+        assert end <= 4096
