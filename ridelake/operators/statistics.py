@@ -1,6 +1,6 @@
-"""Approximate distinct counts, duration quantiles and a linear trip-cost model.
+"""Approximate distinct counts, duration quantiles, exact medians and a linear trip-cost model.
 
-All are single aggregations with mergeable partial states (HLL sketches,
+All but the medians are single aggregations with mergeable partial states (HLL sketches,
 quantile summaries, co-moments), so a station or rider holding a large share
 of the trips is reduced map-side before any shuffle and no group is ever
 collected whole.
@@ -8,7 +8,7 @@ collected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.durations import duration_millis
@@ -127,3 +127,57 @@ def station_cost_outliers(trips: DataFrame, model: DataFrame, tolerance: float =
         .agg(F.count(F.lit(1)).alias("trips"), F.count_if(odd).alias("odd_trips"))
         .withColumn("odd_share", F.col("odd_trips").cast("double") / F.col("trips").cast("double"))
     )
+
+
+def exact_medians(rows: DataFrame, key: str, value: str, step: int = 1 << 18) -> DataFrame:
+    """``key, twice_median``: twice the exact median of a whole-numbered ``value`` for each key.
+
+    Doubling keeps the mean of two middle values whole. Values are first counted in
+    steps; only the steps that hold a middle value are then counted value by value.
+    All counts are reduced before they are shuffled, so a key with a third of all
+    rows is no larger task than its distinct steps, or ``step`` distinct values.
+    Null values are left out.
+    """
+    known = rows.where(F.col(value).isNotNull()).select(key, F.col(value).cast("long").alias("value"))
+    in_order = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = known.groupBy(key, F.floor(F.col("value") / step).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(key))
+    middle = (
+        counts.withColumn("before", F.coalesce(F.sum("n").over(in_order), F.lit(0)))
+        .withColumn("low", F.floor((total + 1) / 2))
+        .withColumn("high", F.floor((total + 2) / 2))
+        .where("high > before AND low <= before + n")
+        .select(key, "bucket", "before", "low", "high")
+    )
+    within = Window.partitionBy(key, "bucket").orderBy("value")
+    values = (
+        known.withColumn("bucket", F.floor(F.col("value") / step))
+        .join(middle, [key, "bucket"])
+        .groupBy(key, "bucket", "value", "before", "low", "high")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("last", F.col("before") + F.sum("n").over(within))
+    )
+
+    def holds(rank: str) -> Column:
+        return F.col(rank).between(F.col("last") - F.col("n") + 1, F.col("last")).cast("long")
+
+    return values.groupBy(key).agg(F.sum(F.col("value") * (holds("low") + holds("high"))).alias("twice_median"))
+
+
+def overlong_trips(trips: DataFrame, times: int = 3) -> DataFrame:
+    """Current trips that took more than ``times`` the median of all trips from the same station."""
+    millis = duration_millis("start_time", "end_time")
+    sound = trips.where(F.col("start_station").isNotNull() & (F.col("end_time") >= F.col("start_time")))
+    timed = sound.select("trip_id", "user_id", "start_station", millis.alias("millis"))
+    medians = exact_medians(timed, "start_station", "millis")
+    return (
+        timed.join(medians, "start_station")
+        .where(2 * F.col("millis") > times * F.col("twice_median"))
+        .select(
+            "trip_id",
+            "user_id",
+            "start_station",
+            (F.col("millis") / 60000).alias("minutes"),
+            (F.col("twice_median") / 2 / 60000).alias("median_minutes"),
+        )
+    )

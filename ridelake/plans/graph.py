@@ -7,10 +7,12 @@ both stations are non-null and exist). Idle stations are vertices without edges.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators import algorithms, graph
+from ridelake.operators import algorithms, graph, routes
 from ridelake.plans.inputs import CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, TripTables, with_ctes
 from ridelake.sources.graphs import append_event_vertices, read_graph, write_graph
 from ridelake.sources.workspace import materialize, run_dir
@@ -120,6 +122,32 @@ def station_hops(spark: SparkSession, base_dir: str, station_id: int = 1) -> Dat
     return algorithms.hops_from(vertices, edges, station_id).withColumnRenamed("id", "station_id")
 
 
+# When the fault that arrivals are traced for began at the hub.
+TRACED_SINCE = datetime(2026, 1, 1, 8)
+
+
+def earliest_arrivals(
+    spark: SparkSession, base_dir: str, station_id: int = 1, since: datetime = TRACED_SINCE
+) -> DataFrame:
+    """Earliest time at which graph trips can have brought a vehicle from one station to each station."""
+    t = TripTables(spark, base_dir)
+    trips = t.graph_trips().select(
+        F.col("start_station").alias("src"), F.col("end_station").alias("dst"), "start_time", "end_time"
+    )
+    found = routes.earliest_arrivals(graph.station_vertices(t.stations()), trips, station_id, since)
+    return found.withColumnRenamed("id", "station_id")
+
+
+def station_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every station's number of linked stations, and how many pairs of these are linked to each other."""
+    return routes.triangles(*_station_graph(TripTables(spark, base_dir))).withColumnRenamed("id", "station_id")
+
+
+def station_circuits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations that graph trips connect both ways share a circuit, named by its lowest station."""
+    return routes.circuits(*_station_graph(TripTables(spark, base_dir))).withColumnRenamed("id", "station_id")
+
+
 def load_property_graph(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Store users, stations and graph trips as a property graph; return its edges as read back.
 
@@ -309,3 +337,29 @@ STATION_GRAPH_REPORT_SQL = with_ctes(CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE, _WEIGHT
 SELECT s.station_id AS id, s.name, pr.pagerank, lp.label
 FROM stations s JOIN pr ON pr.id = s.station_id JOIN lp ON lp.id = s.station_id
 """
+
+STATION_TRIANGLES_SQL = _GT.rstrip() + """,
+links AS (
+  SELECT DISTINCT least(start_station, end_station) AS a, greatest(start_station, end_station) AS b
+  FROM gt WHERE start_station <> end_station
+),
+ends AS (SELECT a AS id FROM links UNION ALL SELECT b FROM links),
+corners AS (
+  SELECT unnest([x.a, x.b, y.b]) AS id
+  FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = x.a AND z.b = y.b
+)
+SELECT station_id, (SELECT count(*) FROM ends WHERE id = station_id) AS neighbours,
+       (SELECT count(*) FROM corners WHERE id = station_id) AS triangles
+FROM stations
+"""
+
+STATION_CIRCUITS_SQL = "WITH RECURSIVE " + ",\n".join([CURRENT_TRIPS_CTE, GRAPH_TRIPS_CTE]) + """,
+links AS MATERIALIZED (SELECT DISTINCT start_station AS src, end_station AS dst FROM gt),
+reach AS (
+  SELECT station_id AS a, station_id AS b FROM stations
+  UNION
+  SELECT reach.a, links.dst FROM reach JOIN links ON links.src = reach.b
+)
+SELECT there.a AS station_id, min(there.b) AS circuit
+FROM reach there JOIN reach back ON back.a = there.b AND back.b = there.a GROUP BY there.a
+"""

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import documents, reports, statistics
+from ridelake.operators import documents, matching, reports, statistics
 from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_ARRAYS_CTE, TripTables, with_ctes
 
 
@@ -31,6 +31,27 @@ def station_dock_needs(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.station_dock_needs(t.stations(), t.current_trips())
 
 
+def event_trip_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was on record about its trip when each event arrived, before later corrections."""
+    t = TripTables(spark, base_dir)
+    return matching.event_trip_versions(t.trip_events(), t.trips())
+
+
+def vehicle_handovers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which arriving trip supplied the vehicle of each departure, null for vehicles parked since before the day."""
+    return matching.vehicle_handovers(TripTables(spark, base_dir).current_trips())
+
+
+def duplicate_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of riders probably entered twice: name and birthdate at most two edits apart."""
+    return matching.duplicate_riders(TripTables(spark, base_dir).users())
+
+
+def overlong_trips(spark: SparkSession, base_dir: str, times: int = 3) -> DataFrame:
+    """Trips longer than ``times`` the median from the same station, where a vehicle may not have been locked."""
+    return statistics.overlong_trips(TripTables(spark, base_dir).current_trips(), times)
+
+
 # The month that departures are forecast for.
 FORECAST_FROM = date(2026, 12, 1)
 
@@ -371,3 +392,18 @@ SELECT s.station_id, s.capacity, CAST(coalesce(max(need), 0) AS BIGINT) AS docks
        CASE WHEN s.capacity IS NOT NULL THEN count(*) FILTER (need > s.capacity) END AS days_short
 FROM stations s LEFT JOIN needs n ON n.station_id = s.station_id GROUP BY s.station_id, s.capacity
 """
+
+EVENT_TRIP_VERSIONS_SQL = with_ctes(DISTINCT_EVENTS_CTE) + """
+SELECT event_id, ev.trip_id, received_at, t.updated_at, user_id, start_station, end_station, start_time, end_time, total_cost
+FROM ev ASOF LEFT JOIN (SELECT DISTINCT * FROM trips) t ON t.trip_id = ev.trip_id AND t.updated_at <= ev.received_at
+"""
+
+OVERLONG_TRIPS_SQL = _CUR.rstrip() + """,
+timed AS (
+  SELECT *, (epoch_us(end_time) - epoch_us(start_time)) // 1000 AS millis
+  FROM cur WHERE start_station IS NOT NULL AND end_time >= start_time
+),
+medians AS (SELECT start_station, median(millis) AS middle FROM timed GROUP BY start_station)
+SELECT trip_id, user_id, start_station, millis / 60000 AS minutes, middle / 60000 AS median_minutes
+FROM timed JOIN medians USING (start_station) WHERE millis > 3 * middle
+"""

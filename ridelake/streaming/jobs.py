@@ -299,6 +299,63 @@ def stream_event_windows(
     return read_keyed_table(spark, f"{target}/windows", schema, ["window_start", "event_type"])
 
 
+def stream_events_during_trips(
+    spark: SparkSession,
+    base_dir: str,
+    target: str | None = None,
+    max_files_per_trigger: int | None = None,
+    wait: str = "24 hours",
+    disorder: str = "1 day",
+) -> DataFrame:
+    """Events joined with the trip versions during which they happened, while both feeds still arrive.
+
+    A pair matches if the event's time lies within the version's trip and neither
+    row arrived more than ``wait`` before the other. Both arrival times carry a
+    watermark, so rows are forgotten once nothing can match them any more: after
+    ``wait`` and ``disorder``, by which rows may be behind their feed. The watermark
+    follows the slower feed, so neither feed has to keep up with the other.
+
+    Copies count once. Each micro-batch writes its own ``batch_id`` partition,
+    replaced if the batch is replayed.
+    """
+    target = _setup(spark, "events_during_trips", target)
+    t = TripTables(spark, base_dir)
+    # Watermarks need instants: read each zone-free time as the same wall clock in UTC.
+    trips = (
+        trip_feed(spark, t.path("trips"), max_files_per_trigger)
+        .where(F.col("trip_id").isNotNull() & (F.col("end_time") >= F.col("start_time")))
+        .select("trip_id", "updated_at", "user_id", "start_time", "end_time")
+        .withColumn("written", F.timestamp_micros(epoch_micros("updated_at")))
+        .withWatermark("written", disorder)
+        .dropDuplicates(["trip_id", "written"])
+        .withColumnRenamed("trip_id", "matched_trip")
+    )
+    events = (
+        event_feed(spark, t.path("trip_events"), max_files_per_trigger)
+        .where(F.col("trip_id").isNotNull() & F.col("event_time").isNotNull())
+        .select("event_id", "trip_id", "event_type", "event_time", "received_at")
+        .withColumn("received", F.timestamp_micros(epoch_micros("received_at")))
+        .withWatermark("received", disorder)
+        .dropDuplicates(["event_id", "received"])
+    )
+    matches = F.expr(
+        f"""trip_id = matched_trip AND event_time BETWEEN start_time AND end_time
+        AND received BETWEEN written - INTERVAL {wait} AND written + INTERVAL {wait}"""
+    )
+    columns = ["event_id", "trip_id", "updated_at", "user_id", "event_type", "event_time"]
+    joined = events.join(trips, matches).select(*columns)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        stamped = batch.withColumn("batch_id", F.lit(batch_id))
+        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(f"{target}/matches")
+
+    run_available(joined.writeStream.foreachBatch(sink), f"{target}/checkpoint")
+    fields = [f for f in [*EVENT_COLUMNS, *TRIPS.fields] if f.name in columns]
+    schema = T.StructType(list({f.name: f for f in fields}.values()))
+    return read_or_empty(spark, f"{target}/matches", schema).select(*columns)
+
+
 # Reference SQL (DuckDB): the final tables of the stream jobs equal these batch answers.
 
 _CUR = with_ctes(CURRENT_TRIPS_CTE)
@@ -333,3 +390,9 @@ SELECT c.trip_id, c.user_id, c.start_station, c.end_station, c.start_time, c.end
        coalesce(ea.events, []) AS events
 FROM cur c LEFT JOIN ea ON ea.trip_id = c.trip_id
 """
+
+STREAM_EVENTS_DURING_TRIPS_SQL = with_ctes(DISTINCT_EVENTS_CTE) + """
+SELECT event_id, ev.trip_id, updated_at, user_id, event_type, event_time
+FROM ev JOIN (SELECT DISTINCT * FROM trips) t ON t.trip_id = ev.trip_id AND event_time BETWEEN start_time AND end_time
+WHERE received_at BETWEEN updated_at - INTERVAL 24 HOURS AND updated_at + INTERVAL 24 HOURS
+"""

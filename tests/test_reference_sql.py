@@ -69,6 +69,10 @@ CASES = [
     (loads.reconcile_trip_stores, loads.RECONCILE_TRIP_STORES_SQL, False),
     (reports.station_dock_needs, reports.STATION_DOCK_NEEDS_SQL, False),
     (graph.station_hops, graph.STATION_HOPS_SQL, False),
+    (graph.station_triangles, graph.STATION_TRIANGLES_SQL, False),
+    (graph.station_circuits, graph.STATION_CIRCUITS_SQL, False),
+    (reports.event_trip_versions, reports.EVENT_TRIP_VERSIONS_SQL, False),
+    (reports.overlong_trips, reports.OVERLONG_TRIPS_SQL, False),
     (quality.trip_key_violations, quality.TRIP_KEY_VIOLATIONS_SQL, False),
     (quality.event_key_violations, quality.EVENT_KEY_VIOLATIONS_SQL, False),
     (quality.trip_reference_violations, quality.TRIP_REFERENCE_VIOLATIONS_SQL, False),

@@ -11,6 +11,7 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -98,3 +99,34 @@ def test_replayed_batch_changes_nothing(spark, odd, job, sql):
         os.remove(crc)
     result = job(spark, work, target=target, max_files_per_trigger=1)
     assert_same_rows(result, sql, duck(work))
+
+
+def _by_arrival(src_dir: str, parts: int) -> tuple[str, list[tuple[str, list]]]:
+    """Like ``_split_copy``, with both feeds cut at the same arrival times."""
+    work, pending = _split_copy(src_dir, 1)
+    ordered = []
+    for (name, (table,)), arrival in zip(pending, ("updated_at", "received_at")):
+        table = table.sort_by(arrival)
+        times = table[arrival].to_numpy()
+        lowest, highest = np.datetime64("2026-01-01", "us"), np.datetime64("2027-01-01", "us")
+        cuts = np.searchsorted(times, lowest + (highest - lowest) * np.arange(1, parts) // parts)
+        bounds = [0, *cuts.tolist(), table.num_rows]
+        ordered.append((name, [table.slice(a, b - a) for a, b in zip(bounds, bounds[1:])]))
+    return work, ordered
+
+
+def test_events_during_trips_across_a_restart(spark, sf01):
+    work, pending = _by_arrival(sf01, 6)
+    target = tempfile.mkdtemp(prefix="ridelake-joined-")
+    _release(work, pending, 3)
+    jobs.stream_events_during_trips(spark, work, target=target, max_files_per_trigger=1)
+    _release(work, pending, 6, start=3)
+    result = jobs.stream_events_during_trips(spark, work, target=target, max_files_per_trigger=1)
+    assert_same_rows(result, jobs.STREAM_EVENTS_DURING_TRIPS_SQL, duck(work))
+    # Rows that nothing can match any more are forgotten.
+    progress = spark.read.format("statestore").load(f"{target}/checkpoint", operatorId=0, joinSide="left")
+    assert progress.count() < duck(work).sql("SELECT count(*) FROM trip_events").fetchall()[0][0] / 4
+
+
+def test_events_during_trips_in_one_batch(spark, odd):
+    assert_same_rows(jobs.stream_events_during_trips(spark, odd), jobs.STREAM_EVENTS_DURING_TRIPS_SQL, duck(odd))
