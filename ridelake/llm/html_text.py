@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from math import exp, log
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ridelake.llm.fitting import climb
-from ridelake.llm.labelled_pages import CONTENT, OTHER, labelled_pages
+from ridelake.llm.labelled_pages import OTHER, labelled_pages
 from ridelake.llm.text import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,10 +47,13 @@ CLOSES = {
     "th": (frozenset("td th".split()), frozenset("tr table".split())),
     "option": (frozenset(["option"]), frozenset(["select"])),
 }
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+# What begins at a "<": a comment, something else that a browser skips, or a tag's name.
+MARKUP = re.compile(r"<(?:(!--)|([!?]|/(?![a-zA-Z]))|(/?)([a-zA-Z][^\s/>]*))")
+COMMENT = re.compile(r"-?>|.*?(?:--!?>|\Z)", re.DOTALL)
+SPACES = re.compile(r"[\s/]*")
+ATTRIBUTE = re.compile(
+    r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>]*)))?""", re.DOTALL
 )
-ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 NAME = re.compile(r"[a-z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Bound of log-odds before they are raised to odds.
@@ -68,6 +72,23 @@ class Element:
     linked: int = 0
 
 
+def read_attributes(page: str, at: int) -> tuple[dict[str, str], int]:
+    """A tag's attributes from ``at`` on, in lower case, and where the tag ends.
+
+    Reads forward, name by name, as browsers do: quotes count only around a whole
+    value. Of a repeated attribute the first counts. An unclosed tag takes the
+    rest of the page.
+    """
+    given: dict[str, str] = {}
+    while True:
+        at = SPACES.match(page, at).end()
+        if at >= len(page) or page[at] == ">":
+            return given, at + 1
+        found = ATTRIBUTE.match(page, at)
+        given.setdefault(found[1].lower(), (found[2] or found[3] or found[4] or "").lower())
+        at = found.end()
+
+
 def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     """The page's elements, parents first, and its text as ``(element, block, text)`` in page order.
 
@@ -83,6 +104,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     elements = [Element("html", frozenset(), -1, False)]
     # Open tags, with the element each belongs to and whether it is within a link.
     open_: list[tuple[str, int, bool]] = [("html", 0, False)]
+    depths = Counter()  # how many of each are open
     pieces: list[tuple[int, int, str]] = []
     # Elements hidden from screen readers, and inline elements around MathML.
     unread: set[int] = set()
@@ -100,36 +122,44 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
             element.linked += size * link
 
     def innermost(tags: frozenset[str], until: frozenset[str] = frozenset()) -> int:
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i][0] in tags:
-                return i
-            if open_[i][0] in until:
-                return 0
+        if any(depths[t] for t in tags):
+            for i in range(len(open_) - 1, 0, -1):
+                if open_[i][0] in tags:
+                    return i
+                if open_[i][0] in until:
+                    return 0
         return 0
 
-    while (found := TOKEN.search(page, at)) is not None:
+    def close(depth: int) -> None:
+        depths.subtract(tag for tag, _, _ in open_[depth:])
+        del open_[depth:]
+
+    while (found := MARKUP.search(page, at)) is not None:
         add(page[at : found.start()])
-        at = found.end()
-        if found[2] is None:
+        comment, skipped, ends, name = found.groups()
+        if comment:
+            at = COMMENT.match(page, found.end()).end()
+            continue
+        if skipped:
+            at = page.find(">", found.end()) + 1 or len(page)
             continue
-        tag = found[2].lower()
+        given, at = read_attributes(page, found.end())
+        tag = name.lower()
         if tag in BLOCKS:
             block += 1
-        if found[1]:
+        if ends:
             if depth := innermost(frozenset([tag])):
-                del open_[depth:]
+                close(depth)
             continue
         if tag == "br":
             add(" ")
         if tag in VOID or tag == "html":
             continue
-        if tag in BLOCKS and (depth := innermost(BLOCKS)) and open_[depth][0] == "p":
-            del open_[depth:]
+        if tag in BLOCKS and depths["p"] and open_[depth := innermost(BLOCKS)][0] == "p":
+            close(depth)
         if tag in CLOSES and (depth := innermost(*CLOSES[tag])):
-            del open_[depth:]
+            close(depth)
         _, parent, link = open_[-1]
-        # Of a repeated attribute the first counts.
-        given = {k.lower(): v.strip("\"'").lower() for k, v in reversed(ATTRIBUTE.findall(found[3]))} if found[3] else {}
         names = frozenset(NAME.findall(" ".join(given.get(k, "") for k in ("class", "id", "role", "itemprop"))))
         # MathML is made invisible where a picture shows the formula.
         invisible = "mathml" not in names and bool(INVISIBLE.search(given.get("style", "")))
@@ -147,9 +177,10 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
                 formulas.add(around)
                 around = elements[around].parent
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(page, at)
+            at = read_attributes(page, end.end())[1] if end else len(page)
         else:
+            depths[tag] += 1
             open_.append((tag, owner, link or tag == "a"))
     add(page[at:])
     if formulas and unread:
@@ -207,13 +238,13 @@ class Potentials:
 def _unlabelled(elements: list[Element], labels: list[bool]) -> list[Element]:
     """Move the elements' labels from their names to ``labels``.
 
-    An element is what the innermost labelled one around it is, or else not content.
+    An element is what the innermost labelled one around it is, or else content.
     """
     start = len(labels)
     for i, e in enumerate(elements):
-        inherited = labels[start + e.parent] if i else False
-        labels.append(CONTENT in e.names or (inherited and OTHER not in e.names))
-        e.names -= {CONTENT, OTHER}
+        inherited = labels[start + e.parent] if i else True
+        labels.append(inherited and OTHER not in e.names)
+        e.names -= {OTHER}
     return elements
 
 

@@ -1,15 +1,16 @@
 """Labelled web pages to train content extraction on.
 
-The pages are made up: regions that sites commonly have, each known to be main
-text or not, filled with links, sentences or form fields of varying length.
-A region's label stands among its class names; training takes it off.
+The pages are made up: the main text in an element that sites commonly use for it,
+in plain or oddly named containers or right in the page's body, among regions of
+links, sentences or form fields of varying length. Regions that are not main text
+carry a label among their class names, which training takes off.
 """
 
 from __future__ import annotations
 
 from random import Random
 
-CONTENT, OTHER = "labelcontent", "labelother"
+OTHER = "labelother"
 
 # Tag and class names of regions that hold the main text.
 CONTENT_REGIONS = """
@@ -18,6 +19,9 @@ div entry content | div story | div story body | div text | section body | artic
 div page content | div articlebody | div markdown body | div prose | td content
 """.replace("\n", " ")
 
+# Containers that say nothing about what is in them; {} stands for any word.
+WRAPPERS = ["div", "div", "div", "div page", "div wrapper", "div container", "div row", "div col", "div {}", "div {} {}", "section"]
+
 # Tag and class names of regions that hold something else, with what usually fills them.
 OTHER_REGIONS = """
 nav : links | nav menu : links | ul menu : links | div nav : links | div navbar : links | div navigation : links |
@@ -70,21 +74,30 @@ def _main_text(pick: Random) -> str:
     return "".join(parts) or f"<p>{_text(pick, 5)}</p>"
 
 
-def _region(pick: Random, named: str, label: str, body: str) -> str:
+def _region(named: str, body: str) -> str:
     tag, *names = named.split()
-    return f'<{tag} class="{" ".join([*names, label])}">{body}</{tag}>'
+    return f'<{tag} class="{" ".join(names)}">{body}</{tag}>' if names else f"<{tag}>{body}</{tag}>"
+
+
+def _wrapped(pick: Random, body: str, layers: int) -> str:
+    for _ in range(layers):
+        body = _region(pick.choice(WRAPPERS).format(_text(pick, 1)[:-1], _text(pick, 1)[:-1]), body)
+    return body
 
 
 def labelled_pages(n: int = 600, seed: int = 5) -> list[str]:
-    """``n`` pages whose regions carry their label as a class name."""
+    """``n`` pages in which regions other than the main text carry a label as a class name."""
     pick = Random(seed)
     content = [r.strip() for r in CONTENT_REGIONS.split("|")]
     others = [[x.strip() for x in r.split(":")] for r in OTHER_REGIONS.split("|")]
     pages = []
     for _ in range(n):
-        other = lambda k: [_region(pick, r, OTHER, _filling(pick, kind)) for r, kind in pick.sample(others, k)]
+        other = lambda k: [_region(f"{r} {OTHER}", _filling(pick, kind)) for r, kind in pick.sample(others, k)]
         main = _main_text(pick) + "".join(other(pick.choice([0, 0, 1, 1, 2])))
-        parts = [*other(pick.randint(1, 4)), _region(pick, pick.choice(content), CONTENT, main), *other(pick.randint(1, 4))]
-        body = "".join(parts)
-        pages.append(f"<html><body>{f'<div>{body}</div>' if pick.random() < 0.4 else body}</body></html>")
+        if pick.random() < 0.6:
+            main = _region(pick.choice(content), main)
+        main = _wrapped(pick, main, pick.choice([0, 0, 1, 2, 3, 4]))
+        most = pick.choice([0, 0, 1, 4, 4])
+        body = "".join([*other(pick.randint(0, most)), main, *other(pick.randint(0, most))])
+        pages.append(f"<html><body>{_wrapped(pick, body, pick.choice([0, 0, 1, 2]))}</body></html>")
     return pages
