@@ -81,7 +81,11 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{run_dir(spark, 'warc')}/pages"
     write_warc(records, folder)
     return read_warc(spark, folder).select(
-        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
     )
 
 

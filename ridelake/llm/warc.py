@@ -26,12 +26,13 @@ READ_BYTES = 1 << 20
 # Payload bytes handed to Spark at a time.
 BATCH_BYTES = 8 << 20
 DATE = "1970-01-01T00:00:00Z"
+# Record ids that are no URI of their own are written after this.
 RECORD = "urn:record:"
 # Signs that may stand in a URI as they are; others are percent-encoded.
 URI_SIGNS = ":/?#[]@!$&'()*+,;=%-._~"
 READ_SCHEMA = (
-    "file string, offset long, record_id long, record_type string, uri string, refers_to long, "
-    "payload binary, payload_bytes long, payload_digest string"
+    "file string, offset long, record_id string, record_type string, uri string, refers_to string, "
+    "payload binary, payload_bytes long, payload_digest string, damaged boolean"
 )
 
 
@@ -49,7 +50,7 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     """
     payload = F.coalesce(F.col("payload"), F.lit(b"").cast("binary"))
     rows = pages.select(
-        F.col("record_id").cast("long").alias("record_id"),
+        "record_id",
         "uri",
         payload.alias("payload"),
         F.sha2(payload, 256).alias("payload_digest"),
@@ -72,6 +73,10 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
 
 
+def _name(record_id: str | None) -> str:
+    return f"<{RECORD}{'' if pd.isna(record_id) else record_id}>"
+
+
 def _record(row) -> bytes:
     revisit = not pd.isna(row.refers_to)
     head = (
@@ -81,7 +86,7 @@ def _record(row) -> bytes:
     fields = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <{RECORD}{'' if pd.isna(row.record_id) else int(row.record_id)}>",
+        f"WARC-Record-ID: {_name(row.record_id)}",
         f"WARC-Date: {DATE}",
         f"WARC-Payload-Digest: sha256:{row.payload_digest}",
         "Content-Type: application/http; msgtype=response",
@@ -91,7 +96,7 @@ def _record(row) -> bytes:
         fields.append(f"WARC-Target-URI: {quote(row.uri, safe=URI_SIGNS)}")
     if revisit:
         fields.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
-        fields.append(f"WARC-Refers-To: <{RECORD}{int(row.refers_to)}>")
+        fields.append(f"WARC-Refers-To: {_name(row.refers_to)}")
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
     return packer.compress("\r\n".join(fields).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
@@ -131,11 +136,15 @@ def write_warc(records: DataFrame, folder: str) -> int:
 
 
 class _Window:
-    """A file read forwards in pieces, of which only the part still needed is held."""
+    """A file read forwards, of which one piece is held at a time."""
 
     def __init__(self, file, at: int) -> None:
-        self.file, self.at, self.data = file, at, b""
-        file.seek(at)
+        self.file = file
+        self.restart(at)
+
+    def restart(self, at: int) -> None:
+        self.file.seek(at)
+        self.at, self.data = at, b""
 
     def more(self) -> bool:
         piece = self.file.read(READ_BYTES)
@@ -146,28 +155,44 @@ class _Window:
         self.data, self.at = self.data[n:], self.at + n
 
 
-def _member(window: _Window) -> bytes | None:
-    """Decode the gzip member at the window's start and move past it, or None if it isn't a WARC record."""
-    unpacker, taken, out = zlib.decompressobj(31), 0, []
-    size = 0
-    while not unpacker.eof:
-        if taken == len(window.data) and not window.more():
-            return None
-        piece = window.data[taken : taken + READ_BYTES]
-        taken += len(piece)
-        try:
-            out.append(unpacker.decompress(piece))
-        except zlib.error:
-            return None
-        size += len(out[-1])
-        if size >= 5 and not b"".join(out[:6]).startswith(b"WARC/"):
-            return None
-    window.drop(taken - len(unpacker.unused_data))
-    return b"".join(out)
+def _readable(unpacker, data: bytes) -> bytes:
+    """What can be unpacked before the first byte that can't."""
+    out = bytearray()
+    try:
+        for i in range(len(data)):
+            out += unpacker.decompress(data[i : i + 1])
+    except zlib.error:
+        pass
+    return bytes(out)
 
 
-def members(file, start: int, end: int) -> Iterator[tuple[int, bytes]]:
-    """The records whose gzip member starts in ``[start, end)``, with that position.
+def _member(window: _Window) -> tuple[bytes, bool] | None:
+    """Decode the gzip member at the window's start and move past it: its bytes, and whether it is whole.
+
+    None, with the window one byte further, if it doesn't begin like a WARC record.
+    """
+    start, unpacker, out = window.at, zlib.decompressobj(31), bytearray()
+    whole = True
+    while whole and not unpacker.eof:
+        whole, before = bool(window.data) or window.more(), unpacker.copy()
+        try:
+            out += unpacker.decompress(window.data)
+        except zlib.error:
+            whole = False
+            out += _readable(before, window.data)
+        if len(out) >= 5 and not out.startswith(b"WARC/"):
+            break
+        window.drop(len(window.data) - len(unpacker.unused_data))
+    if out.startswith(b"WARC/"):
+        if not whole:
+            window.restart(start + 1)  # the next record may begin inside what was read
+        return bytes(out), whole
+    window.restart(start + 1)
+    return None
+
+
+def members(file, start: int, end: int) -> Iterator[tuple[int, bytes, bool]]:
+    """The records whose gzip member starts in ``[start, end)``: that position, the bytes, and whether they are whole.
 
     Looks for the gzip magic; bytes inside a compressed member can look the same,
     so a candidate counts only if it decodes to a WARC header. After a record the
@@ -183,33 +208,34 @@ def members(file, start: int, end: int) -> Iterator[tuple[int, bytes]]:
             continue
         window.drop(found)
         at = window.at
-        if at >= end:
-            return
-        record = _member(window)
-        if record is None:
-            window.drop(1)
-        else:
-            yield at, record
+        if at < end and (record := _member(window)) is not None:
+            yield at, *record
 
 
-def _parsed(file: str, offset: int, record: bytes) -> tuple:
+def _parsed(file: str, offset: int, record: bytes, whole: bool) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    size = fields.get("content-length", "")
+    whole = whole and size.isdecimal() and int(size) <= len(rest)
+    block = rest[: int(size)] if whole else rest
+    http, payload = b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
     full = re.search(rb"(?im)^content-length: *(\d+)", http)
-    number = {k: re.sub(r"\D", "", fields.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To")}
-    revisit = fields["WARC-Type"] == "revisit"
+    ids = [fields.get(k, "").strip("<>").removeprefix(RECORD) or None for k in ("warc-record-id", "warc-refers-to")]
+    revisit = fields.get("warc-type") == "revisit"
     return (
         file,
         offset,
-        int(number["WARC-Record-ID"]) if number["WARC-Record-ID"] else None,
-        fields["WARC-Type"],
-        fields.get("WARC-Target-URI"),
-        int(number["WARC-Refers-To"]) if number["WARC-Refers-To"] else None,
+        ids[0],
+        fields.get("warc-type"),
+        fields.get("warc-target-uri"),
+        ids[1],
         None if revisit else payload,
         int(full[1]) if revisit and full else len(payload),
-        fields.get("WARC-Payload-Digest", "").removeprefix("sha256:") if revisit else sha256(payload).hexdigest(),
+        fields.get("warc-payload-digest", "").removeprefix("sha256:") if revisit else sha256(payload).hexdigest(),
+        not whole,
     )
 
 
@@ -217,13 +243,18 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) ->
     """Every record of a folder's archives, read in byte ranges of ``split_bytes``.
 
     Returns ``file, offset, record_id, record_type, uri, refers_to, payload,
-    payload_bytes, payload_digest``. A task reads the records that start in its
+    payload_bytes, payload_digest, damaged``. A task reads the records that start in its
     range, the last of them to its end, so each record is read once however the
     files are cut. Length and SHA-256 are those of the full payload; a revisit
     has no payload and takes both from its headers.
 
-    Bytes between records that are no record are skipped. A folder without
-    archives gives an empty table.
+    Record ids come as in the archive, without brackets; ids that ``write_warc``
+    wrote come back as the text it was given. The payload of an HTTP record is its
+    body, that of others the whole block.
+
+    A record that is cut off or can't be unpacked to its end is ``damaged``; its
+    payload is what could be read. Bytes between records that are no record are
+    skipped. A folder without archives gives an empty table.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     ranges = files.where("length > 0").select(
@@ -237,13 +268,13 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) ->
                 store, at = _open(path)
                 held, size = [], 0
                 with store.open_input_file(at) as file:
-                    for offset, record in members(file, start, start + split_bytes):
-                        held.append(_parsed(path, offset, record))
+                    for offset, record, whole in members(file, start, start + split_bytes):
+                        held.append(_parsed(path, offset, record, whole))
                         size += len(record)
                         if size > BATCH_BYTES:
-                            yield pd.DataFrame(held, columns=columns).astype({"refers_to": "Int64", "record_id": "Int64"})
+                            yield pd.DataFrame(held, columns=columns)
                             held, size = [], 0
-                yield pd.DataFrame(held, columns=columns).astype({"refers_to": "Int64", "record_id": "Int64"})
+                yield pd.DataFrame(held, columns=columns)
 
     # Each range is a key of its own, so that tasks get a few each.
     return ranges.repartition("path", "start").mapInPandas(read, READ_SCHEMA)

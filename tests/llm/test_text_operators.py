@@ -40,9 +40,9 @@ def test_archives_come_back_whole_however_they_are_split(spark, split_bytes):
     rows = [(i, None if i == 1 else f"http://made.up/{i} é", p) for i, p in enumerate(payloads)]
     folder = tempfile.mkdtemp(prefix="ridelake-warc-") + "/archives"
     write_warc(mark_revisits(spark.createDataFrame(rows, "record_id long, uri string, payload binary")), folder)
-    got = {r.record_id: r for r in read_warc(spark, folder, split_bytes).collect()}
+    got = {int(r.record_id): r for r in read_warc(spark, folder, split_bytes).collect()}
     assert len(got) == len(rows) == read_warc(spark, folder, split_bytes).count()
-    assert (got[2].record_type, got[2].refers_to, got[2].payload_bytes) == ("revisit", 1, 200)
+    assert (got[2].record_type, got[2].refers_to, got[2].payload_bytes) == ("revisit", "1", 200)
     assert got[2].payload_digest == got[1].payload_digest
     assert all(bytes(got[i].payload) == (p or b"") for i, p in enumerate(payloads) if i != 2)
 
