@@ -11,24 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.exact_dedup import exact_duplicates
-from ridelake.llm.mixing import mix_sources
+from ridelake.llm.mixing import plan_mix, with_copies
 from ridelake.llm.packing import pack_documents
 from ridelake.llm.quality import score_quality
 from ridelake.llm.queries import THRESHOLD, tokenizer_file
 from ridelake.llm.simhash import simhash_duplicates
 from ridelake.llm.text import lower_ascii
-from ridelake.sources.workspace import materialize, run_dir
-
-
-def _stored(spark: SparkSession, decisions: DataFrame) -> DataFrame:
-    """The decisions as a stored table, so that Spark knows its size.
-
-    Whole texts are then joined without a shuffle while the table is small enough
-    to broadcast, and by a shuffle beyond that.
-    """
-    folder = run_dir(spark, "decisions")
-    decisions.write.parquet(folder)
-    return spark.read.parquet(folder)
+from ridelake.sources.workspace import materialize, run_dir, stored
 
 
 def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -36,16 +25,16 @@ def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["matched_id"]), how)
 
 
-def _drop(spark: SparkSession, docs: DataFrame, decisions: DataFrame, stays: Column) -> DataFrame:
+def _drop(docs: DataFrame, decisions: DataFrame, stays: Column) -> DataFrame:
     """The documents without those ids of which no row ``stays``."""
     gone = decisions.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where("NOT stays").select("doc_id")
-    return _matching(docs, _stored(spark, gone), "left_anti")
+    return _matching(docs, stored(gone, "decisions"), "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    return _drop(spark, docs, score_quality(docs, labels, F.lit(True)), F.col("score") >= THRESHOLD)
+    return _drop(docs, score_quality(docs, labels, F.lit(True)), F.col("score") >= THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -55,26 +44,27 @@ def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     """
     found = materialize(exact_duplicates(docs).select("doc_id", "kept", "text_sha256"))
     ids = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.bool_and("kept").alias("kept"))
-    others = _stored(spark, ids.where("rows > 1 OR NOT kept"))
-    repeated = others.where("rows > 1")
-    texts = _stored(spark, _matching(found.where("kept"), repeated, "left_semi").distinct())
+    others = stored(ids.where("rows > 1 OR NOT kept"), "decisions")
+    rest, repeated = _matching(docs, others, "left_anti"), others.where("rows > 1")
+    if repeated.isEmpty():
+        return rest
+    texts = stored(_matching(found.where("kept"), repeated, "left_semi").distinct(), "decisions")
     rows = _matching(docs, repeated, "left_semi").withColumn("digest", F.sha2(lower_ascii(F.col("text")), 256))
     same = rows["doc_id"].eqNullSafe(texts["doc_id"]) & (rows["digest"] == texts["text_sha256"])
     firsts = rows.join(texts, same, "left_semi").dropDuplicates(["doc_id", "digest"]).select(*docs.columns)
-    return _matching(docs, others, "left_anti").unionByName(firsts)
+    return rest.unionByName(firsts)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one that names it."""
-    return _drop(spark, docs, simhash_duplicates(docs), F.expr("doc_id <=> component_id"))
+    return _drop(docs, simhash_duplicates(docs), F.expr("doc_id <=> component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").distinct()
-    copies = _stored(spark, copies)
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mixed = with_copies(docs, plan_mix(docs))
+    copies = F.sequence(F.lit(1), F.col("mixed.copies"))
+    return mixed.where("mixed.copies > 0").withColumn("copy", F.explode(copies)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

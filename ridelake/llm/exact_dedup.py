@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.text import lower_ascii
-from ridelake.sources.workspace import materialize
+from ridelake.sources.workspace import materialize, stored
 
 
 def md5_128(text: Column) -> Column:
@@ -45,6 +45,7 @@ def exact_duplicates(
         texts.select("id", content_hash(F.col("text")).alias("hash"), F.sha2(F.col("text"), 256).alias("sha256"))
     )
     repeated = digests.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    repeated = stored(repeated, "repeated")
     by_bytes = (
         texts.select("id", "text", content_hash(F.col("text")).alias("hash"))
         .join(repeated, "hash", "left_semi")

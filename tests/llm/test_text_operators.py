@@ -151,6 +151,18 @@ def test_mix_draws_on_after_a_document_that_does_not_fit(spark):
         assert own[0].target > 20_000 and abs(own[0].target - sum(r.taken for r in own)) < 25
 
 
+def test_documents_are_drawn_with_their_own_probabilities(spark):
+    # 30 made-up sources with the same sizes are as many draws; half of each source's words is drawn.
+    sizes = [4] * 1500 + [40] * 300 + [200] * 60
+    rows = [(2000 * s + i, "w " * n, f"s{s}", None) for s in range(30) for i, n in enumerate(sizes)]
+    got = mix_sources(spark.createDataFrame(rows, DOCS), weights=(1, 3)).collect()
+    drawn = {n: [r.copies - int(r.target / r.source_size) for r in got if r["size"] == n] for n in set(sizes)}
+    rates = {n: sum(copies) / len(copies) for n, copies in drawn.items()}
+    likelihood = {4: 2**0.5, 40: 2**1.25, 200: 2**1.75}
+    share = sum(sizes) / 2 / sum(n * likelihood[n] for n in sizes)
+    assert rates == {n: pytest.approx(share * likelihood[n], abs=0.03) for n in set(sizes)}
+
+
 def test_mix_takes_one_more_document_if_that_is_nearer_the_target(spark):
     # Made-up sizes: a is to give 0.9 times its only document, b 1.1 times its own.
     docs = spark.createDataFrame([(1, "w " * 1000, "a", None), (2, "w " * 1000, "b", None)], DOCS)
