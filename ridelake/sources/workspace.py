@@ -48,3 +48,15 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return it as read back.
+
+    Spark knows the size of such a table. A join with it needs no shuffle of the
+    other side while it is small enough to broadcast, and shuffles beyond that.
+    """
+    spark = df.sparkSession
+    folder = run_dir(spark, job)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
