@@ -6,21 +6,23 @@ near-duplicates.
 
 The self-join walks pairs of trie nodes together, adding up differing bits, and
 leaves a pair as soon as the sum exceeds the budget. To deal the walk out, the
-fingerprint is cut into one more block of bits than may differ: two linked
-fingerprints agree on at least one whole block. One trie is rooted at each block
-in turn, and since its root pairs must be equal, every root value is a run of its
-own; large runs are split further. A run returns at most one link per
+fingerprint is cut into more blocks of bits than may differ: with one more, two
+linked fingerprints agree on at least one whole block, with two more on two. One
+trie is rooted at each choice of so many blocks, and since its root pairs must be
+equal, every root value is a run of its own. The more fingerprints there are, the
+more blocks make up a root, so that runs do not grow; large runs are split further. A run returns at most one link per
 fingerprint, enough to keep it connected, and never a list of all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.runs import deal_runs, merge_labels, whole_runs
@@ -74,9 +76,35 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_texts(docs, id_col, text_col, "fingerprint long", hashed)
 
 
-def block_bounds(max_bits: int) -> list[int]:
-    """The first bit of each of ``max_bits + 1`` blocks, and the number of bits."""
-    return [BITS * i // (max_bits + 1) for i in range(max_bits + 2)]
+def roots_for(fingerprints: int, max_bits: int, run_rows: int) -> int:
+    """How many blocks a root needs to keep runs of so many fingerprints under ``run_rows`` on average."""
+    equal = 1
+    while fingerprints >> (BITS * equal // (max_bits + equal)) > run_rows:
+        equal += 1
+    return equal
+
+
+def roots(max_bits: int, equal: int) -> list[tuple[int, list[tuple[int, int]]]]:
+    """For each trie the bits of its root, and the fingerprint's ``(first bit, width)`` blocks with the root's in front.
+
+    There are ``max_bits + equal`` blocks, and ``equal`` of them make up a root.
+    """
+    n = max_bits + equal
+    blocks = [(BITS * i // n, BITS * (i + 1) // n - BITS * i // n) for i in range(n)]
+    made = []
+    for chosen in combinations(blocks, equal):
+        made.append((sum(width for _, width in chosen), [*chosen, *[b for b in blocks if b not in chosen]]))
+    return made
+
+
+def _reordered(code: Column, blocks: list[tuple[int, int]]) -> Column:
+    """The code's blocks of bits in another order."""
+    made, at = F.lit(0).cast("long"), 0
+    for first, width in blocks:
+        block = F.shiftrightunsigned(F.shiftleft(code, first), BITS - width)
+        at += width
+        made = made.bitwiseOR(F.shiftleft(block, BITS - at))
+    return made
 
 
 def trie_links(codes: np.ndarray, side: np.ndarray, starts: np.ndarray, depth: int, max_bits: int) -> np.ndarray:
@@ -146,25 +174,16 @@ def _all_with_first(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.where(in_a, first + step, np.repeat(b0 - (a1 - a0), n) + step)
 
 
-def simhash_links(codes: DataFrame, max_bits: int, block_rows: int = 4096) -> DataFrame:
+def simhash_links(codes: DataFrame, max_bits: int, block_rows: int = 4096, equal: int = 1) -> DataFrame:
     """Links ``src, dst`` that join all of ``id, fingerprint`` whose fingerprints differ in at most ``max_bits`` bits.
 
-    Fingerprints must be distinct. The links connect exactly the rows that a list
+    Fingerprints must be distinct; ``equal`` blocks make up the root of a trie. The links connect exactly the rows that a list
     of all such pairs would connect.
     """
-    bounds = block_bounds(max_bits)
-    # Rotated left by the start of block b, a fingerprint begins with that block.
+    tries = roots(max_bits, equal)
     turned = [
-        F.struct(
-            F.lit(b).alias("trie"),
-            (
-                F.shiftleft("fingerprint", at).bitwiseOR(F.shiftrightunsigned("fingerprint", BITS - at))
-                if at
-                else F.col("fingerprint")
-            ).alias("code"),
-            F.lit(bounds[b + 1] - at).alias("width"),
-        )
-        for b, at in enumerate(bounds[:-1])
+        F.struct(F.lit(i).alias("trie"), _reordered(F.col("fingerprint"), blocks).alias("code"), F.lit(width).alias("width"))
+        for i, (width, blocks) in enumerate(tries)
     ]
     rows = (
         codes.select("id", F.explode(F.array(*turned)).alias("t"))
@@ -174,7 +193,7 @@ def simhash_links(codes: DataFrame, max_bits: int, block_rows: int = 4096) -> Da
     shared = rows.groupBy("trie", "root").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trie", "root")
     dealt = deal_runs(rows.join(shared, ["trie", "root"], "left_semi"), ["trie", "root"], F.col("code"), block_rows)
     keys = ["trie", "root", "low", "high"]
-    depth = min(bounds[b + 1] - bounds[b] for b in range(max_bits + 1))
+    depth = min(width for width, _ in tries)
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, starts in whole_runs(batches, keys, 1 << 17):
@@ -215,7 +234,7 @@ def simhash_duplicates(
     classes = materialize(hashed.groupBy("fingerprint").agg(F.min("id").cast("long").alias("id")))
     named = classes.where("id IS NOT NULL")
     # One vertex for each fingerprint: its smallest id.
-    links = simhash_links(named, max_bits, block_rows)
+    links = simhash_links(named, max_bits, block_rows, roots_for(named.count(), max_bits, block_rows))
     components = connected_components(named.select("id"), links)
     found = named.join(components, "id").select("fingerprint", F.col("component").alias("component_id"))
     return hashed.join(found, "fingerprint", "left").select(

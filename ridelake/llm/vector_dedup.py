@@ -3,12 +3,15 @@
 Each hash table cuts the space with its own random hyperplanes; the signs of a
 vector form its bucket there. Two vectors at cosine 0.98 share a 12-bit bucket
 with probability 0.45, so 12 tables miss one such pair in 1,400, and closer pairs
-less often. Every pair that shares a bucket is checked by its exact cosine.
+less often. Larger tables get longer codes, so that buckets do not grow, and more
+hash tables, so that no more pairs are missed. Every pair that shares a bucket is
+checked by its exact cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, log1p, log2, pi
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,17 @@ from ridelake.sources.workspace import materialize
 ROWS_AT_ONCE = 256
 
 
+def hash_tables(vectors: int, min_cosine: float, bucket_rows: int, missed: float = 1 / 1400) -> tuple[int, int]:
+    """The number of hash tables and of bits in a code for so many distinct vectors.
+
+    There are as many buckets as keep them under ``bucket_rows`` on average, 2^12
+    at least, and enough tables to miss at most ``missed`` of the pairs at ``min_cosine``.
+    """
+    bits = min(31, max(12, ceil(log2(max(1, vectors) / bucket_rows))))
+    shared = (1 - acos(min(1.0, max(-1.0, min_cosine))) / pi) ** bits
+    return (ceil(log(missed) / log1p(-shared)) if shared < 1 else 1), bits
+
+
 def bucket_codes(vectors: np.ndarray, tables: int, bits: int, seed: int) -> np.ndarray:
     """The bucket of each row in every table, from planes that depend on the seed and dimension only."""
     planes = np.random.default_rng([seed, vectors.shape[1]]).standard_normal((vectors.shape[1], tables * bits))
@@ -31,6 +45,7 @@ def bucket_codes(vectors: np.ndarray, tables: int, bits: int, seed: int) -> np.n
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -41,8 +56,6 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     min_cosine: float = 0.98,
-    tables: int = 12,
-    bits: int = 12,
     seed: int = 7,
     block_rows: int = 2048,
 ) -> DataFrame:
@@ -55,8 +68,8 @@ def near_duplicate_vectors(
     Equal vectors are first reduced to one with a count. A bucket with many
     vectors is compared block by block on many tasks. A pair counts in the first
     table whose bucket it shares, and links leave a task as a spanning forest, so
-    a group of n near-duplicates yields about n links. For much larger tables
-    raise ``bits`` and ``tables`` together: buckets stay small, recall the same.
+    a group of n near-duplicates yields about n links. The length and number of
+    codes follow from the counted vectors (``hash_tables``).
 
     - A vector that is null, empty, zero or holds a null or non-finite component
       and a row with a null label link with nothing and keep themselves.
@@ -65,10 +78,13 @@ def near_duplicate_vectors(
       count as further links; a null id names no component.
     - An empty table gives an empty result; other columns are not read.
     """
+    # Single-precision vectors are shuffled as they are and compared in double precision.
+    stored = vectors.schema[vector_col].dataType.simpleString()
+    kind = stored if stored == "array<float>" else "array<double>"
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"),
         F.col(label_col).alias("label"),
-        F.col(vector_col).cast("array<double>").alias("v"),
+        F.col(vector_col).cast(kind).alias("v"),
     )
     sound = (
         F.col("label").isNotNull()
@@ -85,6 +101,8 @@ def near_duplicate_vectors(
         .withColumns({**digest, "node": F.monotonically_increasing_id()})
     )
 
+    tables, bits = hash_tables(distinct.count(), min_cosine, block_rows)
+
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             size = batch["v"].map(len)

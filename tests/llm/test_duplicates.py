@@ -14,8 +14,8 @@ from xxhash import xxh64_intdigest
 from ridelake.llm.exact_dedup import exact_duplicates
 from ridelake.llm.queries import EXACT_DUPLICATE_DOCUMENTS_SQL
 from ridelake.llm.runs import merge_labels
-from ridelake.llm.simhash import simhash_duplicates, simhash_links
-from ridelake.llm.vector_dedup import near_duplicate_vectors
+from ridelake.llm.simhash import roots, roots_for, simhash_duplicates, simhash_links
+from ridelake.llm.vector_dedup import hash_tables, near_duplicate_vectors
 
 # Odd documents: null, empty, blank, repeated, and columns named like the results.
 ODD = [
@@ -75,19 +75,31 @@ def test_simhash_matches_brute_force(spark):
     assert sorted(map(tuple, simhash_duplicates(spark.createDataFrame(rows, DOCS)).collect())) == expected
 
 
-@pytest.mark.parametrize("block_rows", [5, 4096])
-def test_trie_join_finds_every_link_in_large_runs(spark, block_rows):
+@pytest.mark.parametrize("block_rows,equal", [(5, 1), (4096, 1), (5, 2), (4096, 3)])
+def test_trie_join_finds_every_link_in_large_runs(spark, block_rows, equal):
     # Fingerprints around a few centres, so that many share whole blocks of bits.
     pick = random.Random(4)
     centres = [pick.getrandbits(64) for _ in range(4)]
     codes = list({pick.choice(centres) ^ sum(1 << pick.randrange(64) for _ in range(pick.randrange(7))) & (1 << 64) - 1 for _ in range(250)})
     signed = [c - (1 << 64) if c >> 63 else c for c in codes]
-    links = simhash_links(spark.createDataFrame(list(enumerate(signed)), "id long, fingerprint long"), 4, block_rows).collect()
+    named = spark.createDataFrame(list(enumerate(signed)), "id long, fingerprint long")
+    links = simhash_links(named, 4, block_rows, equal).collect()
     labels = np.arange(len(codes))
     merge_labels(labels, np.array([r.src for r in links]), np.array([r.dst for r in links]))
     assert labels.tolist() == components(len(codes), lambda i, j: (codes[i] ^ codes[j]).bit_count() <= 4)
 
 
+def test_runs_stay_small_as_tables_grow():
+    for power in range(8, 45, 4):
+        equal = roots_for(1 << power, 4, 4096)
+        width = min(width for width, _ in roots(4, equal))
+        assert (1 << power) / 2**width <= 4096 and len(roots(4, equal)) <= 126
+        tables, bits = hash_tables(1 << power, 0.98, 2048)
+        assert (1 << power) / 2**bits <= 4096 or bits == 31
+        missed = (1 - (1 - np.arccos(0.98) / np.pi) ** bits) ** tables
+        assert missed <= 1 / 1400 and tables <= 60
+
+
 @pytest.mark.parametrize("block_rows", [7, 2048])
 def test_vectors_match_brute_force(spark, block_rows):
     draw = np.random.default_rng(5)
