@@ -26,15 +26,15 @@ CITIES = [
 
 # Phrases an event of each type may carry.
 EVENT_VALUES = {
-    "GPS": ["position lost", "position uncertain", "few satellites"],
-    "ERROR": ["lock does not respond", "motor fault"],
-    "BATTERY": ["charge below a fifth", "charge almost gone"],
-    "DELAY": ["road closed", "slow through roadworks"],
+    "GPS": ["parked outside any dock", "left the service area", "fix regained at a dock"],
+    "ERROR": ["brake sensor silent", "unlock command refused"],
+    "BATTERY": ["pack swapped at the depot", "cells too warm to charge"],
+    "DELAY": ["held at a level crossing", "waiting for a free dock"],
 }
 
 # Event types and phrases of directly generated trip documents.
 DOC_EVENT_TYPES = ["GPS", "BATTERY", "ERROR"]
-DOC_EVENT_VALUES = ["position lost", "charge below a fifth", "motor fault", "few satellites"]
+DOC_EVENT_VALUES = ["left the service area", "cells too warm to charge", "brake sensor silent", "fix regained at a dock"]
 
 # Invented name parts; names are built as combinations of these.
 FIRST_NAMES = [

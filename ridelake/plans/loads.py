@@ -86,7 +86,7 @@ def trips_csv_round_trip(spark: SparkSession, base_dir: str, target: str | None
     """Export current trips to CSV with a header and return them as read back under the declared schema."""
     target = target or run_dir(spark, "trips_csv")
     write_csv(TripTables(spark, base_dir).current_trips(), target)
-    return read_csv(spark, target, TRIPS)
+    return read_csv(spark, target, TRIPS, line_breaks=False)
 
 
 def cluster_trips_by_user(spark: SparkSession, base_dir: str, target: str | None = None, buckets: int = 64) -> DataFrame:
@@ -169,10 +169,10 @@ def compare_store_timings(spark: SparkSession, base_dir: str, target: str | None
     timings = TripTables(spark, base_dir).run_timings().distinct()
     for store in ("relational", "document"):
         write_csv(timings.where(F.col("store") == F.lit(store)), f"{target}/timings/{store}")
-    side = {store: read_csv(spark, f"{target}/timings/{store}", RUN_TIMINGS) for store in ("relational", "document")}
+    side = {store: read_csv(spark, f"{target}/timings/{store}", RUN_TIMINGS, line_breaks=False) for store in ("relational", "document")}
     merged = reports.compare_store_timings(side["relational"].unionByName(side["document"]))
     write_csv(merged, f"{target}/merged")
-    return read_csv(spark, f"{target}/merged", merged.schema)
+    return read_csv(spark, f"{target}/merged", merged.schema, line_breaks=False)
 
 
 # Reference SQL (DuckDB) for the load jobs above.

@@ -88,13 +88,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """CSV files as ``write_csv`` leaves them, under a declared schema or with inferred types.
 
     Text comes back as it was, with blanks, quotes and line breaks. A file with
-    quoted line breaks can't be split, so each file is read by one task.
+    quoted line breaks can't be split, so each file is read by one task; tables whose
+    text has no ``line_breaks`` are read by many.
     """
-    reader = spark.read.options(multiLine="true", **CSV_OPTIONS)
+    reader = spark.read.options(multiLine=str(line_breaks).lower(), **CSV_OPTIONS)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)

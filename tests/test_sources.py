@@ -61,7 +61,8 @@ def test_trips_round_trip_through_csv(spark):
     trips = spark.createDataFrame(rows, TRIPS)
     path = scratch() + "/csv"
     tables.write_csv(trips, path)
-    assert sorted(tables.read_csv(spark, path, TRIPS).collect()) == sorted(trips.collect())
+    for line_breaks in (True, False):
+        assert sorted(tables.read_csv(spark, path, TRIPS, line_breaks).collect()) == sorted(trips.collect())
 
 
 def test_empty_folder_reads_as_typed_table(spark):
