@@ -3,8 +3,12 @@
 A document's pre-tokens (each run of characters with the white space before it)
 are the leaves of a segment tree that sums characters and tokens. An edit finds
 its leaves from the top by character position. Only they and one neighbour on
-each side, with which the edit may have joined or parted them, are encoded again;
-then the sums above them are brought up to date.
+each side, with which the edit may have joined or parted them, are cut into
+pre-tokens and encoded again; then the sums above them are brought up to date.
+
+Leaves are spread out with free places between them. An edit that brings more
+pre-tokens than there are free places spreads the leaves around it anew, over as
+small a part of the tree as has room; moved leaves keep their counts.
 """
 
 from __future__ import annotations
@@ -20,7 +24,6 @@ from pyspark.sql import functions as F
 from ridelake.llm.tokens import SPACE, RunEncoder, run_encoder
 
 PRE_TOKEN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-LEADING = re.compile(f"[{SPACE}]+")
 
 
 class CountedText:
@@ -28,61 +31,98 @@ class CountedText:
 
     def __init__(self, text: str, encoder: RunEncoder) -> None:
         self.encoder = encoder
-        self.leaves = PRE_TOKEN.findall(text) or [""]
-        self.size = 1 << (len(self.leaves) - 1).bit_length()
-        counts = [len(ids) // 4 for ids in encoder.coded([LEADING.sub("", x) for x in self.leaves])]
-        self.chars, self.tokens = (self._sums(v) for v in (list(map(len, self.leaves)), counts))
-        self.encoded = len(self.leaves)
-
-    def _sums(self, values: list[int]) -> np.ndarray:
-        tree = np.zeros(2 * self.size, np.int64)
-        tree[self.size : self.size + len(values)] = values
-        at = self.size
-        while at > 1:
-            tree[at // 2 : at] = tree[at : 2 * at].reshape(-1, 2).sum(axis=1)
-            at //= 2
-        return tree
+        self.encoded = 0
+        self._build(*self._counted(text))
+
+    def _counted(self, text: str) -> tuple[list[str], np.ndarray]:
+        """The pre-tokens of a text, and the characters and tokens of each."""
+        found = PRE_TOKEN.findall(text)
+        self.encoded += len(found)
+        sums = np.zeros((len(found), 2), np.int64)
+        sums[:, 0] = np.fromiter(map(len, found), np.int64, len(found))
+        # One run for each pre-token, but for white space at the end, which has no ids.
+        ids = self.encoder.coded(self.encoder.runs(text))
+        sums[: len(ids), 1] = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return found, sums
+
+    def _build(self, leaves: list[str], sums: np.ndarray) -> None:
+        self.size = 2 << len(leaves).bit_length()
+        self.leaves = [""] * self.size
+        self.sums = np.zeros((2 * self.size, 2), np.int64)
+        self._spread(0, self.size, leaves, sums)
+
+    def _spread(self, start: int, stop: int, leaves: list[str], sums: np.ndarray) -> None:
+        """Put leaves evenly into the places from ``start`` to ``stop`` and add up the nodes above."""
+        places = start + np.arange(len(leaves)) * (stop - start) // max(len(leaves), 1)
+        self.leaves[start:stop] = [""] * (stop - start)
+        for place, leaf in zip(places.tolist(), leaves):
+            self.leaves[place] = leaf
+        first, last = self.size + start, self.size + stop - 1
+        self.sums[first : last + 1] = 0
+        self.sums[self.size + places] = sums
+        while first > 1:
+            first, last = first // 2, last // 2
+            below = self.sums[2 * first : 2 * last + 2]
+            self.sums[first : last + 1] = below[::2] + below[1::2]
+
+    @property
+    def char_count(self) -> int:
+        return int(self.sums[1, 0])
 
     @property
     def token_count(self) -> int:
-        return int(self.tokens[1])
+        return int(self.sums[1, 1])
 
     def text(self) -> str:
         return "".join(self.leaves)
 
     def _leaf(self, position: int) -> tuple[int, int]:
-        """The leaf that holds a character, and where it starts."""
+        """The place of the leaf that holds a character, and where that leaf starts in the text."""
         node, start = 1, 0
         while node < self.size:
             node *= 2
-            if position - start >= self.chars[node]:
-                start += int(self.chars[node])
+            left = int(self.sums[node, 0])
+            if position - start >= left:
+                start += left
                 node += 1
         return node - self.size, start
 
-    def _update(self, leaf: int, text: str, tokens: int) -> None:
-        self.leaves[leaf] = text
-        node = leaf + self.size
-        more_chars, more_tokens = len(text) - self.chars[node], tokens - self.tokens[node]
-        while node and (more_chars or more_tokens):
-            self.chars[node] += more_chars
-            self.tokens[node] += more_tokens
-            node //= 2
+    def _filled(self, start: int, stop: int) -> np.ndarray:
+        return start + self.sums[self.size + start : self.size + stop, 0].nonzero()[0]
+
+    def _replace(self, first: int, stop: int, leaves: list[str], sums: np.ndarray) -> None:
+        """Put leaves in place of those from ``first`` to ``stop``.
+
+        Where they don't fit, leaves around them move too. The wider the part that
+        is spread anew, the more of it must stay free, so that wide parts are rarely
+        spread: the cost of an edit grows with the logarithm of the text.
+        """
+        around = 0
+        while True:
+            low, high = max(0, first - around), min(self.size, stop + around)
+            before, after = self._filled(low, first), self._filled(stop, high)
+            count = len(before) + len(leaves) + len(after)
+            fits = count <= (high - low) * (1 - around.bit_length() / (2 * self.size.bit_length()))
+            if fits or high - low == self.size:
+                break
+            around = 2 * around or 1
+        leaves = [*map(self.leaves.__getitem__, before), *leaves, *map(self.leaves.__getitem__, after)]
+        sums = np.concatenate([self.sums[self.size + before], sums, self.sums[self.size + after]])
+        if fits:
+            self._spread(low, high, leaves, sums)
+        else:
+            self._build(leaves, sums)
 
     def edit(self, start: int, removed: int, inserted: str) -> None:
         """Replace ``removed`` characters from ``start`` by ``inserted``; positions past the end mean the end."""
-        length = int(self.chars[1])
+        length = self.char_count
         start = min(max(start, 0), length)
         end = min(start + max(removed, 0), length)
         first, offset = self._leaf(max(0, start - 1)) if length else (0, 0)
         last = self._leaf(min(end, length - 1))[0] if length else 0
         touched = "".join(self.leaves[first : last + 1])
         changed = touched[: start - offset] + inserted + touched[end - offset :]
-        runs = self.encoder.runs(changed)
-        self.encoded += len(runs)
-        self._update(first, changed, sum(len(ids) for ids in self.encoder.coded(runs)) // 4)
-        for leaf in range(first + 1, last + 1):
-            self._update(leaf, "", 0)
+        self._replace(first, last + 1, *self._counted(changed))
 
 
 def count_edited(
@@ -111,7 +151,7 @@ def count_edited(
                 edits = [e for e in edits or [] if e]
                 for e in edits:
                     tree.edit(e["start"] or 0, e["removed"] or 0, e["inserted"] or "")
-                rows.append((len(edits), before, tree.token_count, int(tree.chars[1]), tree.encoded))
+                rows.append((len(edits), before, tree.token_count, tree.char_count, tree.encoded))
             columns = np.array(rows, np.int64).reshape(-1, 5).T
             names = ["edits", "tokens_before", "tokens_after", "chars_after", "encoded"]
             yield pa.RecordBatch.from_pydict({"id": batch.column("id"), **dict(zip(names, map(pa.array, columns)))})

@@ -18,7 +18,8 @@ from ridelake.llm.mixing import mix_sources
 from ridelake.llm.packing import fullest, pack_documents
 from ridelake.llm.quality import score_quality
 from ridelake.llm.queries import tokenizer_file
-from ridelake.llm.token_edits import count_edited
+from ridelake.llm.token_edits import CountedText, count_edited
+from ridelake.llm.tokens import run_encoder
 from ridelake.llm.toxicity import fit_toxicity, score_toxicity
 from ridelake.llm.warc import mark_revisits, read_warc, write_warc
 
@@ -219,6 +220,25 @@ def test_edited_counts_equal_encoding_again(spark, tokenizer):
     assert got == [*expected, (99, 0, 2, 2, 3)]
 
 
+def test_edits_of_inserted_text_encode_only_their_surroundings(tokenizer):
+    count = lambda t: len(tokenizer.encode(t, add_special_tokens=False).ids)
+    tree, now = CountedText("a short text", run_encoder(tokenizer_file())), "a short text"
+    words = " ".join(f"word{i % 97}" for i in range(5000))
+    tree.edit(2, 0, words)
+    now = now[:2] + words + now[2:]
+    assert (tree.text(), tree.token_count) == (now, count(now))
+    before = tree.encoded
+    pick = random.Random(4)
+    for step in range(2000):
+        # Most edits hit the same spot, where free places run out first.
+        start = 20_000 if step % 4 else pick.randint(0, len(now))
+        removed, new = pick.randint(0, 9), pick.choice([" one two", "x", "", " and, then "])
+        tree.edit(start, removed, new)
+        now = now[:start] + new + now[start + removed :]
+    assert (tree.text(), tree.char_count, tree.token_count) == (now, len(now), count(now))
+    assert tree.encoded - before < 10 * 2000
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     pick = random.Random(10)
     texts = [" ".join(pick.choices([f"word{k}" for k in range(300)], k=80)) for _ in range(60)]
