@@ -148,7 +148,8 @@ def merge_trip_versions(
 
     The stored table starts as the current trips among rows written before
     ``cutoff``; the batch of later rows is merged so that a stored row is only
-    replaced by a newer version. Returns the stored table after the merge.
+    replaced by a newer version. ``target``, if given, must not hold a table yet.
+    Returns the stored table after the merge.
     """
     target = target or run_dir(spark, "current_trips")
     trips = TripTables(spark, base_dir).trips()

@@ -1,18 +1,25 @@
 """Keyed upserts into a stored Parquet table.
 
-Every upsert adds its rows as one more step, in a folder of its own; nothing that
-is stored is rewritten or removed. A reader takes the newest row of each key. A
-write that stops halfway therefore loses nothing: its rows come again in a later
-step, and reading twice-written rows gives the same table. That is what a
-streaming sink needs when Spark replays a micro-batch after a failure.
+Every upsert writes one more step, in a folder of its own; nothing that is stored
+is rewritten or removed. A reader takes the newest row of each key. A write that
+stops halfway leaves a step without Spark's success file, which readers pass over;
+its rows come again in a later step, and rows written twice give the same table.
+That is what a streaming sink needs when Spark replays a micro-batch after a failure.
+
+Every eighth step also takes in the current rows of the seven before it, every 64th
+those of the 63 before it, and so on. A table of any number of steps is thus read
+from a few folders, and each row is written again once for every eightfold growth.
 
 Rows are also laid out by a hash bucket of a key, so a reader interested in a few
-keys opens only their buckets. Old versions stay until ``compact`` writes the
-current rows to a new folder.
+keys opens only their buckets. Steps that later ones took in stay on disk;
+``compact`` writes the current rows to a new folder, after which the old one can go.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +28,8 @@ from pyspark.sql import types as T
 from ridelake.functions.versions import distinct_by_key, keep_last
 
 BUCKET, STEP = "bucket", "step"
+# How many steps, or steps that took in others, are taken in together.
+TAKEN_IN = 8
 
 
 def _keys(key: str | list[str]) -> list[str]:
@@ -48,20 +57,68 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def _steps(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def steps_held(step: int) -> int:
+    """How many steps in a row, up to and with this one, a step holds the rows of."""
+    held = 1
+    while (step + 1) % (held * TAKEN_IN) == 0:
+        held *= TAKEN_IN
+    return held
+
+
+def steps_to_read(last: int, first: int, complete: Callable[[int], bool]) -> list[int]:
+    """The fewest complete steps that hold the rows of all complete ones from ``first`` to ``last``."""
+    found = []
+    while last >= first:
+        if complete(last):
+            found.append(last)
+            last -= steps_held(last)
+        else:
+            last -= 1
+    return found
+
+
+def _folder(path: str, step: int) -> str:
+    # Leading zeros keep the folders in order when listed.
+    return f"{path}/{STEP}={step:012d}"
+
+
+def _files(spark: SparkSession, path: str) -> tuple[JavaObject, Callable[[str], JavaObject]]:
+    """The file system that holds ``path``, and what makes paths for it."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
+def _last_step(spark: SparkSession, path: str) -> int:
+    """The latest step that was begun, or -1."""
+    files, make = _files(spark, path)
+    begun = files.globStatus(make(f"{path}/{STEP}=*"))
+    return int(begun[len(begun) - 1].getPath().getName().split("=")[1]) if begun else -1
+
+
+def _stored_rows(spark: SparkSession, path: str, schema: T.StructType, last: int, first: int = 0) -> DataFrame:
+    """The rows of the steps from ``first`` to ``last``, with their step and bucket."""
+    files, make = _files(spark, path)
+    steps = steps_to_read(last, first, lambda step: files.exists(make(f"{_folder(path, step)}/_SUCCESS")))
     layout = [T.StructField(STEP, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
-    return read_or_empty(spark, path, T.StructType([*schema.fields, *layout]))
+    schema = T.StructType([*schema.fields, *layout])
+    if not steps:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*[_folder(path, step) for step in steps])
 
 
-def _write(df: DataFrame, path: str, key: str | list[str], buckets: int, step: int, mode: str) -> None:
+def _newest(stored: DataFrame, key: str | list[str], order_by: str | None) -> DataFrame:
+    newest = F.struct(*([order_by] if order_by else []), STEP)
+    return keep_last(stored.withColumn("__newest", newest), key, "__newest").drop("__newest", STEP, BUCKET)
+
+
+def _write(df: DataFrame, path: str, key: str | list[str], buckets: int, step: int) -> None:
     # Rebalancing gives each bucket few files, and splits one that is much larger than others.
-    rows = with_bucket(df, key, buckets).withColumn(STEP, F.lit(step).cast("long")).hint("rebalance", BUCKET)
-    rows.write.mode(mode).partitionBy(STEP, BUCKET).parquet(path)
+    with_bucket(df, key, buckets).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(_folder(path, step))
 
 
 def create_keyed_table(df: DataFrame, path: str, key: str | list[str], buckets: int = 64) -> None:
-    """Write ``df`` as a keyed table at ``path``, replacing any earlier contents."""
-    _write(df, path, key, buckets, 0, "overwrite")
+    """Write ``df``, which holds each key once, as a keyed table at ``path``; fails if one is there."""
+    _write(df, path, key, buckets, 0)
 
 
 def read_keyed_table(
@@ -77,11 +134,10 @@ def read_keyed_table(
     With ``order_by`` the greatest value wins, whenever it was written; rows
     equal in it, and all rows without it, go by the latest step.
     """
-    stored = _steps(spark, path, schema)
+    stored = _stored_rows(spark, path, schema, _last_step(spark, path))
     if touched is not None:
         stored = stored.where(F.col(BUCKET).isin(touched))
-    newest = F.struct(*([order_by] if order_by else []), STEP)
-    return keep_last(stored.withColumn("__newest", newest), key, "__newest").select(*schema.fieldNames())
+    return _newest(stored, key, order_by).select(*schema.fieldNames())
 
 
 def upsert(
@@ -101,8 +157,12 @@ def upsert(
     like any other.
     """
     rows = keep_last(updates, key, order_by) if order_by else distinct_by_key(updates, key)
-    last = _steps(spark, path, T.StructType()).agg(F.max(STEP)).first()[0]
-    _write(rows, path, bucket_key or key, buckets, 0 if last is None else last + 1, "append")
+    step = _last_step(spark, path) + 1
+    if steps_held(step) > 1:
+        earlier = _stored_rows(spark, path, rows.schema, step - 1, step - steps_held(step) + 1)
+        new = rows.withColumns({STEP: F.lit(step).cast("long"), BUCKET: F.lit(None).cast("int")})
+        rows = _newest(earlier.unionByName(new), key, order_by)
+    _write(rows, path, bucket_key or key, buckets, step)
 
 
 def compact(

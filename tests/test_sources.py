@@ -193,6 +193,41 @@ def test_upsert_adds_a_step_and_keeps_stored_files(spark):
     assert merge.read_keyed_table(spark, path + "-new", rows.schema, "k").count() == 500
 
 
+def test_thousands_of_steps_are_read_from_few():
+    for last in (999, 1000, 4094):
+        read = merge.steps_to_read(last, 0, lambda step: True)
+        assert len(read) <= 7 * 4 and sum(map(merge.steps_held, read)) == last + 1
+    # A step left halfway is passed over, and those it would have taken in are read themselves.
+    assert merge.steps_to_read(16, 0, lambda step: step != 15) == [16, 14, 13, 12, 11, 10, 9, 8, 7]
+
+
+def test_many_small_upserts_keep_every_key_and_survive_a_stop(spark):
+    path = scratch() + "/current"
+    schema = spark.createDataFrame([], "k long, n long, at long").schema
+    expected = {}
+
+    def add(step: int) -> None:
+        # Key 0 comes each time, ever older; key 1 each time, ever newer.
+        rows = [(0, step, -step), (1, step, step), (step + 2, step, 0)]
+        merge.upsert(spark, path, spark.createDataFrame(rows, schema), "k", "at", buckets=2)
+        expected.update({0: 0, 1: step, step + 2: step})
+
+    def check() -> None:
+        table = merge.read_keyed_table(spark, path, schema, "k", "at")
+        assert {r.k: r.n for r in table.collect()} == expected
+
+    for step in range(8):
+        add(step)
+    assert len(merge.read_keyed_table(spark, path, schema, "k", "at").inputFiles()) <= 2
+    # As if the write of the step that took in the others had stopped before its end.
+    os.remove(f"{path}/step={7:012d}/_SUCCESS")
+    add(7)
+    check()
+    for step in range(8, 16):
+        add(step)
+    check()
+
+
 def test_merge_of_an_empty_feed_is_empty(spark):
     folder = scratch()
     spark.createDataFrame([], TRIPS).write.parquet(f"{folder}/trips.parquet")
