@@ -6,10 +6,13 @@ so no task holds all trips of a station, all versions of a trip or all riders of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.versions import distinct_events
+from ridelake.sources.workspace import materialize
 
 
 def version_in_force(rows: DataFrame, versions: DataFrame, key: str, at: str, written_at: str) -> DataFrame:
@@ -101,25 +104,50 @@ def vehicle_handovers(trips: DataFrame) -> DataFrame:
     )
 
 
-# The text, and the text without each one and each two of its characters.
-SHORTENED = """array_append(flatten(transform(sequence(1, length(text)), i ->
-    transform(sequence(i + 1, length(text) + 1), j ->
-        xxhash64(concat(substr(text, 1, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1)))))), xxhash64(text))"""
+# Parts that texts are cut into when those at most two edits apart are searched.
+PARTS = 5
+
+
+def _part_keys(longer_by: int = 0, moves: tuple[int, ...] = (0,)) -> list[Column]:
+    """Keys that a text shares with a near one that is ``longer_by`` characters shorter.
+
+    Two edits touch at most two of the shorter text's parts. For each two parts the
+    others are looked up where they must then be: before both in the same place,
+    after both moved by the whole difference in length, between them by one of ``moves``.
+    With no difference and no moves, these are the keys under which a text is found.
+    """
+    size = F.length("text") - F.lit(longer_by)
+    cuts = [F.floor(size * i / PARTS).cast("int") for i in range(PARTS + 1)]
+
+    def parts(first: int, last: int, moved: int) -> Column:
+        return F.substring("text", cuts[first] + F.lit(1 + moved), cuts[last] - cuts[first])
+
+    keys = []
+    for p, q in combinations(range(PARTS), 2):
+        # Parts side by side have nothing between them; else each of the two has one edit.
+        for moved in [m for m in moves if abs(longer_by - m) < 2] if q > p + 1 else [0]:
+            kept = [parts(0, p, 0), parts(p + 1, q, moved), parts(q + 1, PARTS, longer_by)]
+            keys.append(F.xxhash64(size, F.lit(p * PARTS + q), *kept))
+    return keys
 
 
 def similar_texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Pairs ``id, other_id, edits`` of rows whose texts are at most two edits apart, the lower id first.
 
-    An edit inserts, deletes or replaces one character. Two such texts become equal
-    when at most two characters are taken out of each, so texts are joined on what is
-    left of them. Each distinct text is looked up once, however many rows have it.
-    Null and empty texts are left out. Ids must be distinct.
+    An edit inserts, deletes or replaces one character. Of a text cut into five parts
+    two edits leave three as they were, so texts are joined on three parts each, by
+    some sixty keys for a text of any length. Each distinct text is looked up once,
+    however many rows have it. Null and empty texts are left out. Ids must be distinct.
     """
     members = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text != ''")
-    texts = members.groupBy("text").agg(F.min("id").alias("name"))
-    keys = texts.select("name", F.explode(F.array_distinct(F.expr(SHORTENED))).alias("key"))
-    others = keys.withColumnRenamed("name", "other")
-    near = keys.join(others, "key").where("name < other").select("name", "other").distinct()
+    texts = materialize(members.groupBy("text").agg(F.min("id").alias("name")))
+    # Texts are small and their keys many: spread them before, and never broadcast the keys.
+    spread = texts.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    asked = [key for longer_by in range(3) for key in _part_keys(longer_by, (-1, 0, 1))]
+    keys = spread.select("name", F.explode(F.array_distinct(F.array(*asked))).alias("key"))
+    others = spread.select(F.col("name").alias("other"), F.explode(F.array(*_part_keys())).alias("key"))
+    near = keys.join(others.hint("merge"), "key").where("name != other")
+    near = near.select(F.least("name", "other").alias("name"), F.greatest("name", "other").alias("other")).distinct()
     named = texts.select(F.col("name").alias("other"), F.col("text").alias("other_text"))
     edits = F.levenshtein("text", "other_text", 2)
     linked = near.join(texts, "name").join(named, "other").withColumn("edits", edits).where("edits >= 0")

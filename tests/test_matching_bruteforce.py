@@ -85,6 +85,26 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_similar_texts_of_some_length_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(6):
+        first = "".join(rng.choices("abcdé", k=rng.randrange(9, 30)))
+        texts.append(first)
+        for _ in range(10):
+            changed = list(first)
+            for _ in range(rng.randrange(1, 4)):
+                at = rng.randrange(len(changed))
+                changed[at : at + rng.randrange(2)] = rng.choices("abcdé", k=rng.randrange(2))
+            texts.append("".join(changed))
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    expected = {(i, j, edits(a, b)) for i, a in enumerate(texts) for j, b in enumerate(texts) if i < j and edits(a, b) <= 2}
+    found = matching.similar_texts(rows, "id", "text")
+    assert {tuple(r) for r in found.collect()} == expected and len(expected) > 60
+    # The keys are far more than the texts: no task or driver may get them whole.
+    assert "BroadcastHashJoin [key" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_duplicate_riders_of_a_dataset(spark, odd):
     riders = {}
     for r in TripTables(spark, odd).users().collect():
