@@ -1,11 +1,11 @@
 """Aggregates over *current* trips, maintained from the trip change feed.
 
-A newer version of a trip must take back what the older one added. The stream
-keeps the current version of every trip in Spark's streaming state with a
+A newer version of a trip must take back what the older one added. Each
+micro-batch is first reduced to the newest version of every trip in it with a
 plain aggregation (``max_by`` on the version), which Spark reduces map-side
 before shuffling, so repeated copies of one trip never gather in one task.
-Each micro-batch then hands the trips whose current version it touched to a
-sink that:
+What earlier batches brought is kept once, in a stored table and not in
+streaming state as well. For the trips of its batch the sink then:
 
 1. reads the stored rows of those trips (a table bucketed by ``trip_id``) and
    keeps, per trip, the current fields, the previous fields and the batch that
@@ -46,11 +46,7 @@ _STORED = T.StructType(
 
 
 def current_versions(feed: DataFrame) -> DataFrame:
-    """Streaming current version per trip: ``trip_id, version, user_id, start_station, duration_ms``.
-
-    An aggregation in update mode: each micro-batch emits the trips it touched
-    with their newest version so far (older arrivals and copies change nothing).
-    """
+    """Newest version per trip: ``trip_id, version, user_id, start_station, duration_ms``."""
     versions = feed.where(F.col("trip_id").isNotNull()).select(
         "trip_id",
         epoch_micros("updated_at").alias("version"),
@@ -125,7 +121,7 @@ def totals_sink(
     where: Callable[[], Column] | None = None,
     buckets: int = 64,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink keeping per-``key`` totals over current trips.
+    """A ``foreachBatch`` sink for the trip change feed, keeping per-``key`` totals over current trips.
 
     ``measures`` maps a total's name to a column of a trip version whose values
     are summed (weighted by the change's sign); ``where`` (optional) limits
@@ -136,7 +132,7 @@ def totals_sink(
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch is checkpointed first: the steps below plan several queries on it.
-        touched = materialize(batch)
+        touched = materialize(current_versions(batch))
         changes = _signed_changes(spark, touched, batch_id, f"{target}/trips", buckets)
         if where is not None:
             changes = changes.where(where())

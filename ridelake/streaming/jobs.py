@@ -29,7 +29,7 @@ from ridelake.plans.inputs import CURRENT_TRIPS_CTE, DISTINCT_EVENTS_CTE, EVENT_
 from ridelake.sources.merge import buckets_of, read_keyed_table, read_or_empty, upsert
 from ridelake.sources.schemas import EVENT_COLUMNS, TRIP_DOCUMENT, TRIP_EVENTS, TRIPS, WIDTHS
 from ridelake.sources.workspace import run_dir, shared_dir
-from ridelake.streaming.changelog import current_versions, totals_sink
+from ridelake.streaming.changelog import totals_sink
 from ridelake.streaming.feeds import event_feed, trip_feed
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -170,7 +170,7 @@ def stream_station_departures(
         {"departures": lambda: F.lit(1)},
         where=lambda: F.col("start_station").isNotNull(),
     )
-    run_available(current_versions(feed).writeStream.outputMode("update").foreachBatch(sink), f"{target}/checkpoint")
+    run_available(feed.writeStream.foreachBatch(sink), f"{target}/checkpoint")
     schema = T.StructType([T.StructField("start_station", T.LongType()), T.StructField("departures", T.LongType())])
     stored = read_keyed_table(spark, f"{target}/totals", schema, "start_station")
     return stored.where(F.col("departures") > 0).select(F.col("start_station").alias("station_id"), "departures")
@@ -191,7 +191,7 @@ def stream_user_stats(
             "timed": lambda: F.when(F.col("duration_ms").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
         },
     )
-    run_available(current_versions(feed).writeStream.outputMode("update").foreachBatch(sink), f"{target}/checkpoint")
+    run_available(feed.writeStream.foreachBatch(sink), f"{target}/checkpoint")
     schema = T.StructType([T.StructField(c, T.LongType()) for c in ("user_id", "num_trips", "total_ms", "timed")])
     stored = read_keyed_table(spark, f"{target}/totals", schema, "user_id")
     mean = F.when(F.col("timed") > 0, F.col("total_ms").cast("double") / (F.col("timed") * 60000).cast("double"))

@@ -69,6 +69,13 @@ def test_stream_job_resumes_after_stop(spark, odd, job, sql):
     assert_same_rows(again, sql, duck(work))
 
 
+def test_rider_totals_keep_trips_once(spark, odd):
+    target = tempfile.mkdtemp(prefix="ridelake-totals-")
+    jobs.stream_user_stats(spark, odd, target=target)
+    # Trips are in the stored table that totals are corrected from, and not in streaming state as well.
+    assert os.path.isdir(f"{target}/trips") and not os.path.exists(f"{target}/checkpoint/state")
+
+
 def test_event_windows_count_each_event_once(spark, odd):
     result = jobs.stream_event_windows(spark, odd)
     expected = duck(odd).sql(
