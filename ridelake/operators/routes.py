@@ -51,25 +51,30 @@ def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, neighbours, triangles)`` for every vertex, whatever the edges' direction and number.
 
     Every link points to its end with more neighbours (Schank and Wagner, 2005). A
-    triangle is then found from one corner only, and no vertex, however busy, has
-    more than about the square root of twice all links to pair up.
+    triangle is then found from one corner only, and no vertex, however busy, points to
+    more than about the square root of twice all links. Each vertex sends every end it
+    points to the ends that come after it, as one list, and those that this end points
+    to as well close a triangle. So lists are shuffled and not each pair of ends.
     """
     pairs = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
     links = materialize(pairs.where("a != b").distinct())
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
-    sizes = [degrees.select(F.col("id").alias(c), F.col("neighbours").alias(f"n_{c}")) for c in ("a", "b")]
-    up = F.struct("n_a", "a") < F.struct("n_b", "b")
+    sizes = [degrees.select(F.col("id").alias(c), F.struct("neighbours", "id").alias(f"n_{c}")) for c in ("a", "b")]
     directed = links.join(sizes[0], "a").join(sizes[1], "b").select(
-        F.when(up, F.col("a")).otherwise(F.col("b")).alias("corner"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("end")
+        F.least("n_a", "n_b")["id"].alias("corner"), F.greatest("n_a", "n_b").alias("end")
     )
-    directed = materialize(directed)
-    wedges = directed.withColumnRenamed("end", "a").join(directed.withColumnRenamed("end", "b"), "corner").where("a < b")
-    found = (
-        wedges.join(links, ["a", "b"])
-        .select(F.explode(F.array("corner", "a", "b")).alias("id"))
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("triangles"))
+    in_order = F.sort_array(F.collect_list("end"))["id"]
+    lists = materialize(directed.groupBy("corner").agg(in_order.alias("ends")))
+    sent = lists.select("corner", "ends", F.posexplode("ends").alias("place", "end")).where("place + 1 < size(ends)")
+    sent = sent.select("corner", "end", F.expr("slice(ends, place + 2, size(ends))").alias("later"))
+    own = lists.select(F.col("corner").alias("end"), "ends")
+    # What is sent is far more than the lists it is made from, so it is never broadcast.
+    closed = sent.hint("merge").join(own, "end").select("corner", "end", F.array_intersect("later", "ends").alias("third"))
+    corners = F.expr(
+        """concat(array(struct(corner AS id, size(third) AS n), struct(end AS id, size(third) AS n)),
+        transform(third, t -> struct(t AS id, 1 AS n)))"""
     )
+    found = closed.where("size(third) > 0").select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("triangles"))
     counted = vertices.select("id").distinct().join(degrees, "id", "left").join(found, "id", "left")
     return counted.select("id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbours", "triangles")])
 

@@ -170,6 +170,19 @@ def test_circuits_of_random_graphs(spark):
         routes.circuits(spark.createDataFrame([(v,) for v in range(9)], "id long"), ring, max_rounds=3)
 
 
+def test_triangles_of_random_graphs(spark):
+    rng = random.Random(7)
+    for n, m in ((25, 160), (12, 20), (4, 0)):
+        edges = [(rng.randrange(n), rng.choice([0, rng.randrange(n)])) for _ in range(m)]
+        near = {v: {b if a == v else a for a, b in edges if v in (a, b) and a != b} for v in range(n)}
+        expected = {v: (len(near[v]), sum(len(near[v] & near[u]) for u in near[v]) // 2) for v in range(n)}
+        vertices = spark.createDataFrame([(v,) for v in range(n)], "id long")
+        found = routes.triangles(vertices, spark.createDataFrame(edges, "src long, dst long"))
+        assert {r.id: (r.neighbours, r.triangles) for r in found.collect()} == expected
+        # Lists of neighbours are joined by one vertex; pairs of neighbours are far more rows.
+        assert "Join [a#" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("step", [1, 7, 1 << 18])
 def test_exact_medians(spark, step):
     rng = random.Random(5)
