@@ -46,8 +46,8 @@ def token_pieces(
         encoder = run_encoder(tokenizer_file)
         for batch in batches:
             rows = []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = encoder.encode(text or "") + end
+            for i, text in enumerate(batch.column("text")):
+                ids = encoder.encode(text.as_py() or "") + end
                 for at in range(0, len(ids), step):
                     part = ids[at : at + step]
                     rows.append((i, at // step, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -32,8 +32,9 @@ SPECIAL = "<|"
 # Signs that most often end a run of letters.
 STOPS = ".,:;!?)"
 
-# Runs and pieces kept by one worker process: about 150 bytes each.
-KEPT = 800_000
+# Runs, and as many pieces, kept by one worker process: about 150 bytes each. Frequent
+# ones soon come back after a clearing, and rare ones are seldom asked for again.
+KEPT = 200_000
 
 
 def byte_letters() -> dict[int, str]:

@@ -19,7 +19,7 @@ from ridelake.llm.packing import fullest, pack_documents
 from ridelake.llm.quality import score_quality
 from ridelake.llm.queries import tokenizer_file
 from ridelake.llm.token_edits import CountedText, count_edited
-from ridelake.llm.tokens import run_encoder
+from ridelake.llm.tokens import RunEncoder, run_encoder
 from ridelake.llm.toxicity import fit_toxicity, score_toxicity
 from ridelake.llm.warc import mark_revisits, read_warc, write_warc
 
@@ -200,6 +200,14 @@ def test_fullest_combination_by_brute_force():
         assert all(n <= items.count(x) for x, n in taken.items())
 
 
+def test_encoder_keeps_a_bounded_number_of_runs():
+    encoder = RunEncoder(tokenizer_file())
+    for start in range(0, 300_000, 10_000):
+        encoder.encode(" ".join(f"w{i}" for i in range(start, start + 10_000)))
+    # Several workers share a machine's memory, each with an encoder of its own.
+    assert len(encoder.known) <= 220_000
+
+
 def test_edited_counts_equal_encoding_again(spark, tokenizer):
     pick = random.Random(9)
     rows, expected = [], []
