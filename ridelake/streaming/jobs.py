@@ -17,8 +17,9 @@ state lives on executor disks rather than in memory.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,10 +31,12 @@ from ridelake.sources.merge import buckets_of, read_keyed_table, read_or_empty,
 from ridelake.sources.schemas import EVENT_COLUMNS, TRIP_DOCUMENT, TRIP_EVENTS, TRIPS, WIDTHS
 from ridelake.sources.workspace import run_dir, shared_dir
 from ridelake.streaming.changelog import totals_sink
-from ridelake.streaming.feeds import event_feed, trip_feed
+from ridelake.streaming.feeds import event_feed, stream_path, trip_feed
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# The latest arrival in the trip feed and in the event feed.
+_LATEST = T.StructType([T.StructField(c, T.TimestampNTZType()) for c in ("updated_at", "received_at")])
 
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:
@@ -69,6 +72,11 @@ def _keyed_sink(path: str, key: str | list[str], order_by: str | None = None, bu
     return _persisted(sink)
 
 
+def _wall_clock(time: datetime) -> Column:
+    """A zone-free time as a literal."""
+    return F.lit(str(time)).cast("timestamp_ntz")
+
+
 def _setup(spark: SparkSession, job: str, target: str | None) -> str:
     shared_dir(spark)
     prefer_rocksdb_state(spark)
@@ -310,50 +318,99 @@ def stream_events_during_trips(
     """Events joined with the trip versions during which they happened, while both feeds still arrive.
 
     A pair matches if the event's time lies within the version's trip and neither
-    row arrived more than ``wait`` before the other. Both arrival times carry a
-    watermark, so rows are forgotten once nothing can match them any more: after
-    ``wait`` and ``disorder``, by which rows may be behind their feed. The watermark
-    follows the slower feed, so neither feed has to keep up with the other.
+    row arrived more than ``wait`` before the other. Rows may be up to ``disorder``
+    behind their feed.
 
-    Copies count once. Each micro-batch writes its own ``batch_id`` partition,
-    replaced if the batch is replayed.
+    Most pairs arrive in one micro-batch, out of reach of any other. A plain join
+    finds them. Only rows that other batches may match or repeat go on to a streaming
+    join, whose state grows with those and not with the feeds. There both arrival
+    times carry a watermark, so rows are forgotten once nothing can match them any
+    more. Both joins follow the slower feed, so neither feed has to keep up with the other.
+
+    Copies count once, also those that a replayed batch writes.
     """
     target = _setup(spark, "events_during_trips", target)
     t = TripTables(spark, base_dir)
-    # Watermarks need instants: read each zone-free time as the same wall clock in UTC.
     trips = (
         trip_feed(spark, t.path("trips"), max_files_per_trigger)
         .where(F.col("trip_id").isNotNull() & (F.col("end_time") >= F.col("start_time")))
-        .select("trip_id", "updated_at", "user_id", "start_time", "end_time")
-        .withColumn("written", F.timestamp_micros(epoch_micros("updated_at")))
-        .withWatermark("written", disorder)
-        .dropDuplicates(["trip_id", "written"])
-        .withColumnRenamed("trip_id", "matched_trip")
+        .select(F.col("trip_id").alias("matched_trip"), "updated_at", "user_id", "start_time", "end_time")
     )
     events = (
         event_feed(spark, t.path("trip_events"), max_files_per_trigger)
         .where(F.col("trip_id").isNotNull() & F.col("event_time").isNotNull())
         .select("event_id", "trip_id", "event_type", "event_time", "received_at")
-        .withColumn("received", F.timestamp_micros(epoch_micros("received_at")))
-        .withWatermark("received", disorder)
-        .dropDuplicates(["event_id", "received"])
-    )
-    matches = F.expr(
-        f"""trip_id = matched_trip AND event_time BETWEEN start_time AND end_time
-        AND received BETWEEN written - INTERVAL {wait} AND written + INTERVAL {wait}"""
     )
+
+    def matches(received: str, written: str) -> Column:
+        return F.expr(
+            f"""trip_id = matched_trip AND event_time BETWEEN start_time AND end_time
+            AND {received} BETWEEN {written} - INTERVAL {wait} AND {written} + INTERVAL {wait}"""
+        )
+
     columns = ["event_id", "trip_id", "updated_at", "user_id", "event_type", "event_time"]
-    joined = events.join(trips, matches).select(*columns)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("batch_id", F.lit(batch_id))
+    def write(rows: DataFrame, batch_id: int, folder: str) -> None:
+        stamped = rows.select(*columns).withColumn("batch_id", F.lit(batch_id))
         writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch_id").parquet(f"{target}/matches")
+        writer.partitionBy("batch_id").parquet(f"{target}/{folder}")
+
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        new_trips = batch.where(F.col("kind") == "trip").select(*trips.columns)
+        new_events = batch.where(F.col("kind") == "event").select(*events.columns)
+        before = read_or_empty(s, f"{target}/latest/{batch_id - 1}", _LATEST)
+        arrivals = before.unionByName(batch.select(*_LATEST.fieldNames()))
+        latest = tuple(arrivals.agg(*[F.max(c) for c in _LATEST.fieldNames()]).first())
+        s.createDataFrame([latest], _LATEST).write.mode("append").parquet(f"{target}/latest/{batch_id}")
+        earlier = [time for time in before.first() or () if time is not None]
+
+        def shared(arrival: str) -> Column:
+            """Whether other batches may hold a copy of the row, or a row that matches it."""
+            if None in latest:
+                return F.lit(True)
+            late = F.expr(f"INTERVAL {disorder}") + F.expr(f"INTERVAL {wait}")
+            later = F.col(arrival) >= _wall_clock(min(latest)) - late
+            if not earlier:
+                return later
+            return later | (F.col(arrival) <= _wall_clock(max(earlier)) + F.expr(f"INTERVAL {wait}"))
+
+        for rows, arrival, folder in ((new_trips, "updated_at", "trips"), (new_events, "received_at", "events")):
+            rows.where(shared(arrival)).hint("rebalance").write.mode("append").parquet(f"{target}/shared/{folder}")
+        # Copies are equal in all columns.
+        apart = ~(shared("updated_at") & shared("received_at"))
+        pairs = new_events.distinct().join(new_trips.distinct(), matches("received_at", "updated_at") & apart)
+        write(pairs, batch_id, "matches")
+
+    both = trips.withColumn("kind", F.lit("trip")).unionByName(
+        events.withColumn("kind", F.lit("event")), allowMissingColumns=True
+    )
+    run_available(both.writeStream.foreachBatch(match_batch), f"{target}/arrivals")
+
+    def shared_rows(folder: str, schema: T.StructType, arrival: str, instant: str, key: str) -> DataFrame:
+        # Watermarks need instants: read each zone-free time as the same wall clock in UTC.
+        return (
+            spark.readStream.schema(schema)
+            .parquet(stream_path(f"{target}/shared/{folder}"))
+            .withColumn(instant, F.timestamp_micros(epoch_micros(arrival)))
+            .withWatermark(instant, disorder)
+            .dropDuplicates([key, instant])
+        )
 
-    run_available(joined.writeStream.foreachBatch(sink), f"{target}/checkpoint")
-    fields = [f for f in [*EVENT_COLUMNS, *TRIPS.fields] if f.name in columns]
-    schema = T.StructType(list({f.name: f for f in fields}.values()))
-    return read_or_empty(spark, f"{target}/matches", schema).select(*columns)
+    shared_trips = shared_rows("trips", trips.schema, "updated_at", "written", "matched_trip")
+    shared_events = shared_rows("events", events.schema, "received_at", "received", "event_id")
+    joined = shared_events.join(shared_trips, matches("received", "written"))
+    run_available(
+        joined.writeStream.foreachBatch(lambda batch, batch_id: write(batch, batch_id, "shared_matches")),
+        f"{target}/checkpoint",
+    )
+    fields = {f.name: f for f in [*EVENT_COLUMNS, *TRIPS.fields] if f.name in columns}
+    schema = T.StructType(list(fields.values()))
+    within, across = (
+        read_or_empty(spark, f"{target}/{folder}", schema).select(*columns) for folder in ("matches", "shared_matches")
+    )
+    # A row that came again after more than ``disorder`` may have been matched by both joins.
+    return within.join(across, ["event_id", "updated_at"], "left_anti").select(*columns).unionByName(across)
 
 
 # Reference SQL (DuckDB): the final tables of the stream jobs equal these batch answers.

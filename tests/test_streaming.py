@@ -11,7 +11,9 @@ import os
 import shutil
 import tempfile
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -137,3 +139,53 @@ def test_events_during_trips_across_a_restart(spark, sf01):
 
 def test_events_during_trips_in_one_batch(spark, odd):
     assert_same_rows(jobs.stream_events_during_trips(spark, odd), jobs.STREAM_EVENTS_DURING_TRIPS_SQL, duck(odd))
+
+
+def test_events_during_trips_keep_only_shared_rows_in_state(spark, sf01):
+    target = tempfile.mkdtemp(prefix="ridelake-joined-")
+    jobs.stream_events_during_trips(spark, sf01, target=target)
+    events = pq.read_metadata(f"{sf01}/trip_events.parquet").num_rows
+    # What arrived in one batch with all that it can match never enters the state, not even for that batch.
+    state = spark.read.format("statestore").option("batchId", 0)
+    assert state.load(f"{target}/checkpoint", operatorId=0, joinSide="left").count() < events / 20
+
+
+@pytest.mark.parametrize("ahead", [0, 2])
+def test_events_during_trips_with_copies_in_other_batches(spark, ahead):
+    # Made-up feeds of 40 days: rows come in order of arrival, some again up to 20 hours later.
+    rng = np.random.default_rng(5)
+    day, first = 86_400_000_000, np.datetime64("2026-03-01", "us")
+    n = 800
+    start = rng.integers(0, 40 * day, n)
+    end = start + rng.integers(0, day // 4, n)
+    written = end + rng.integers(0, day, n)
+    trips = {
+        "trip_id": np.arange(n) // 2, "user_id": np.arange(n) % 7, "start_station": np.ones(n, int),
+        "end_station": np.ones(n, int), "start_time": first + start, "end_time": first + end,
+        "total_cost": np.ones(n), "updated_at": first + written,
+    }
+    of = rng.integers(0, n, 3 * n)
+    at = start[of] + rng.integers(0, day // 4, 3 * n)
+    received = at + rng.integers(0, 2 * day, 3 * n)
+    events = {
+        "event_id": np.arange(3 * n), "trip_id": of // 2, "event_type": np.full(3 * n, "GPS"),
+        "event_time": first + at, "event_value": np.full(3 * n, "ok"), "received_at": first + received,
+    }
+    work, target = tempfile.mkdtemp(prefix="ridelake-feeds-"), tempfile.mkdtemp(prefix="ridelake-joined-")
+    pending, con = [], duckdb.connect()
+    for name, columns, arrival in (("trips", trips, written), ("trip_events", events, received)):
+        again = rng.random(len(arrival)) < 0.2
+        came = np.concatenate([arrival, arrival[again] + rng.integers(0, day * 20 // 24, again.sum())])
+        table = pa.table({c: np.concatenate([v, v[again]]) for c, v in columns.items()}).take(np.argsort(came))
+        cuts = np.searchsorted(np.sort(came), [0, 11 * day, 22 * day, 33 * day, 99 * day]).tolist()
+        os.makedirs(f"{work}/{name}.parquet")
+        pending.append((name, [table.slice(a, b - a) for a, b in zip(cuts, cuts[1:])]))
+        con.register(name, table)
+    for part in range(4):
+        # The trip feed may be ahead of the event feed.
+        _release(work, pending[:1], min(part + ahead + 1, 4), start=min(part + ahead, 4) if part else 0)
+        if ahead and not part:
+            assert jobs.stream_events_during_trips(spark, work, target=target).count() == 0
+        _release(work, pending[1:], part + 1, start=part)
+        result = jobs.stream_events_during_trips(spark, work, target=target)
+    assert_same_rows(result, jobs.STREAM_EVENTS_DURING_TRIPS_SQL, con)
