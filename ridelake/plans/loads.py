@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,8 +73,14 @@ def reconcile_trip_stores(spark: SparkSession, base_dir: str, target: str | None
     """
     target = target or run_dir(spark, "trip_stores")
     load_relational_tables(spark, base_dir, f"{target}/tables")
-    load_trip_documents(spark, base_dir, f"{target}/documents")
-    load_property_graph(spark, base_dir, f"{target}/graph")
+    # Documents and graph both start from the current trips. Spark reads them from here
+    # instead of picking them again; on disk they take no memory from the loads.
+    current = TripTables(spark, base_dir).current_trips().persist(StorageLevel.DISK_ONLY)
+    try:
+        load_trip_documents(spark, base_dir, f"{target}/documents")
+        load_property_graph(spark, base_dir, f"{target}/graph")
+    finally:
+        current.unpersist()
     return reports.reconcile_trip_stores(
         read_table(spark, f"{target}/tables/trips", "trip"),
         read_table(spark, f"{target}/tables/trip_events", "trip_event"),

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ridelake.operators.graph import attach_event_vertices
 from ridelake.plans.inputs import TripTables
 from ridelake.sources import graphs, merge, tables
-from ridelake.sources.schemas import STATIONS, TRIP_DOCS, TRIPS, conform
+from ridelake.sources.schemas import SCHEMAS, STATIONS, TRIP_DOCS, TRIPS, conform
 from ridelake.operators import admission
 from ridelake.plans import documents, loads
+from ridelake.plans import graph as graph_plans
 
 MICRO = datetime(2026, 5, 4, 3, 2, 1, 123456)
 
@@ -144,6 +145,38 @@ def test_rejected_copies_of_a_busy_key_are_all_listed(spark, monkeypatch):
     assert {tuple(r) for r in listed} == {(1, "too_long:name", 1), (1, "duplicate", 49), (None, "null_key", 2)}
 
 
+def test_document_and_graph_stores_pick_current_trips_once(spark, monkeypatch):
+    base, at = scratch(), lambda day: datetime(2026, 5, day)
+    trip = lambda key, user, start, end, day: (key, user, start, end, at(1), at(2), 1.0, at(day))
+    rows = {
+        "users": [(1, "A", "B", MICRO, "X"), (2, "A" * 51, "B", MICRO, "X")],
+        "stations": [(1, "N", "C", 10)],
+        "trips": [
+            trip(1, 9, 1, 1, 3), trip(1, 1, 1, 1, 4), trip(1, 1, 1, 1, 4),  # corrected, and written twice
+            trip(2, None, 1, 1, 3), trip(3, 1, 8, 1, 3), trip(4, 2, 1, 1, 3),
+            trip(5, 1, 1, 1, 3), trip(5, 1, None, 1, 4),
+        ],
+        "trip_events": [
+            (i, key, kind, at(1), "v", at(2))
+            for i, key, kind in [(1, 1, "E"), (1, 1, "E"), (2, 4, None), (3, None, "E"), (4, 7, "E"), (5, 5, "E" * 101)]
+        ],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+    plans = []
+
+    def noted(save):
+        return lambda df, *args, **options: plans.append(plan_text(df)) or save(df, *args, **options)
+
+    monkeypatch.setattr(documents, "write_documents", noted(documents.write_documents))
+    monkeypatch.setattr(graph_plans, "materialize", noted(graph_plans.materialize))
+    found = {tuple(r) for r in loads.reconcile_trip_stores(spark, base).collect()}
+    assert found == {(2, True, False, 0, 0), (3, False, False, 0, 0), (4, False, True, 0, 1), (5, True, False, 0, 1)}
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    # Nothing stays behind when the stores are loaded.
+    assert not TripTables(spark, base).current_trips().storageLevel.useDisk
+
+
 def test_replace_dataset_and_append(spark):
     path = scratch() + "/dataset"
     users = spark.createDataFrame([(1, "A", "B", MICRO, "X")], "user_id long, first_name string, surname string, birthdate timestamp_ntz, country_origin string")
