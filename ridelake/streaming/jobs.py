stream_embed_events: work out the trips of a micro-batch once

Symptom: every micro-batch was scanned six more times after its upserts, only to list the ids of the trips it touched.
Evidence: the event log shows the same union, scan and distinct three times: for the buckets to open and for the joins with stored trips and stored events.
Fix: one scan lists the distinct trip ids, which are persisted until the documents of the batch are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 912 s, shuffle 5.80 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 17.92 -> 8.32 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 562 -> 201 MB; at 6 GB of input CPU 4789 -> 3629 s, shuffle 34.93 -> 25.26 GB, spill 5.26 -> 0.00 GB, read 106.07 -> 49.24 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 1081 -> 942 s, shuffle 5.69 -> 4.10 GB, spill 0.01 -> 0.00 GB, read 17.67 -> 8.21 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 762 -> 662 MB.

@@ -240,13 +240,17 @@ def stream_embed_events(
         new_events = batch.where((F.col("kind") == "event") & F.col("trip_id").isNotNull()).select(*event_cols)
         upsert(s, paths["trips"], new_trips, "trip_id", "updated_at", buckets)
         upsert(s, paths["events"], new_events, "event_id", None, buckets, bucket_key="trip_id")
-        touched_ids = new_trips.select("trip_id").unionByName(new_events.select("trip_id")).distinct()
-        hit = buckets_of(touched_ids, "trip_id", buckets)
-        stored_trips = read_keyed_table(s, paths["trips"], TRIPS, "trip_id", "updated_at", hit)
-        stored_events = read_keyed_table(s, paths["events"], T.StructType(EVENT_COLUMNS), "event_id", None, hit)
-        current = stored_trips.join(touched_ids, "trip_id", "left_semi")
-        nested = stored_events.join(touched_ids, "trip_id", "left_semi")
-        upsert(s, paths["documents"], embed_events(current, nested), "trip_id", None, buckets)
+        # Kept, as the buckets and both joins need them; a null id matches nothing.
+        touched_ids = batch.where(F.col("trip_id").isNotNull()).select("trip_id").distinct().persist()
+        try:
+            hit = buckets_of(touched_ids, "trip_id", buckets)
+            stored_trips = read_keyed_table(s, paths["trips"], TRIPS, "trip_id", "updated_at", hit)
+            stored_events = read_keyed_table(s, paths["events"], T.StructType(EVENT_COLUMNS), "event_id", None, hit)
+            current = stored_trips.join(touched_ids, "trip_id", "left_semi")
+            nested = stored_events.join(touched_ids, "trip_id", "left_semi")
+            upsert(s, paths["documents"], embed_events(current, nested), "trip_id", None, buckets)
+        finally:
+            touched_ids.unpersist()
 
     run_available(both.writeStream.foreachBatch(_persisted(sink)), f"{target}/checkpoint")
     return read_keyed_table(spark, paths["documents"], TRIP_DOCUMENT, "trip_id")

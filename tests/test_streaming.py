@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 import duckdb
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ridelake.sources.schemas import SCHEMAS
 from ridelake.streaming import jobs
 from tests.conftest import TABLES, assert_same_rows, duck
 
@@ -71,6 +73,24 @@ def test_stream_job_resumes_after_stop(spark, odd, job, sql):
     assert_same_rows(again, sql, duck(work))
 
 
+def test_embedding_works_out_the_trips_of_a_batch_once(spark, monkeypatch):
+    base, at = tempfile.mkdtemp(prefix="ridelake-feeds-"), lambda day: datetime(2026, 5, day)
+    trips = [(key, 1, 2, 3, at(1), at(2), 1.0, at(day)) for key, day in [(1, 3), (1, 4), (1, 4), (2, 3), (None, 3)]]
+    events = [(i, key, kind, at(1), "v", at(2)) for i, key, kind in [(5, 1, "B"), (4, 1, None), (5, 1, "B"), (6, None, "A"), (7, 9, "A")]]
+    for name, rows in (("trips", trips), ("trip_events", events)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+    kept, buckets_of = [], jobs.buckets_of
+
+    def noted(touched, *args):
+        kept.append(touched.storageLevel.useMemory)
+        return buckets_of(touched, *args)
+
+    monkeypatch.setattr(jobs, "buckets_of", noted)
+    found = jobs.stream_embed_events(spark, base).collect()
+    assert {r.trip_id: [e.event_type for e in r.events] for r in found} == {1: [None, "B"], 2: []}
+    assert len(found) == 2 and kept == [True]
+
+
 def test_rider_totals_keep_trips_once(spark, odd):
     target = tempfile.mkdtemp(prefix="ridelake-totals-")
     jobs.stream_user_stats(spark, odd, target=target)
