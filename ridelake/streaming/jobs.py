@@ -31,7 +31,7 @@ from ridelake.sources.merge import buckets_of, read_keyed_table, read_or_empty,
 from ridelake.sources.schemas import EVENT_COLUMNS, TRIP_DOCUMENT, TRIP_EVENTS, TRIPS, WIDTHS
 from ridelake.sources.workspace import run_dir, shared_dir
 from ridelake.streaming.changelog import totals_sink
-from ridelake.streaming.feeds import event_feed, stream_path, trip_feed
+from ridelake.streaming.feeds import event_feed, trip_feed
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -379,8 +379,9 @@ def stream_events_during_trips(
                 return later
             return later | (F.col(arrival) <= _wall_clock(max(earlier)) + F.expr(f"INTERVAL {wait}"))
 
-        for rows, arrival, folder in ((new_trips, "updated_at", "trips"), (new_events, "received_at", "events")):
-            rows.where(shared(arrival)).hint("rebalance").write.mode("append").parquet(f"{target}/shared/{folder}")
+        # One scan for both feeds; a row has only the arrival time of its own.
+        rows = batch.where(shared("updated_at") | shared("received_at"))
+        rows.hint("rebalance").write.mode("append").partitionBy("kind").parquet(f"{target}/shared")
         # Copies are equal in all columns.
         apart = ~(shared("updated_at") & shared("received_at"))
         pairs = new_events.distinct().join(new_trips.distinct(), matches("received_at", "updated_at") & apart)
@@ -391,18 +392,19 @@ def stream_events_during_trips(
     )
     run_available(both.writeStream.foreachBatch(match_batch), f"{target}/arrivals")
 
-    def shared_rows(folder: str, schema: T.StructType, arrival: str, instant: str, key: str) -> DataFrame:
+    def shared_rows(kind: str, schema: T.StructType, arrival: str, instant: str, key: str) -> DataFrame:
+        # Targets begun earlier may also hold folders named ``trips`` and ``events``.
         # Watermarks need instants: read each zone-free time as the same wall clock in UTC.
         return (
             spark.readStream.schema(schema)
-            .parquet(stream_path(f"{target}/shared/{folder}"))
+            .parquet(f"{target}/shared/*{kind}*")
             .withColumn(instant, F.timestamp_micros(epoch_micros(arrival)))
             .withWatermark(instant, disorder)
             .dropDuplicates([key, instant])
         )
 
-    shared_trips = shared_rows("trips", trips.schema, "updated_at", "written", "matched_trip")
-    shared_events = shared_rows("events", events.schema, "received_at", "received", "event_id")
+    shared_trips = shared_rows("trip", trips.schema, "updated_at", "written", "matched_trip")
+    shared_events = shared_rows("event", events.schema, "received_at", "received", "event_id")
     joined = shared_events.join(shared_trips, matches("received", "written"))
     run_available(
         joined.writeStream.foreachBatch(lambda batch, batch_id: write(batch, batch_id, "shared_matches")),

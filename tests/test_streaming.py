@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.sources.schemas import SCHEMAS
 from ridelake.streaming import jobs
@@ -161,6 +162,33 @@ def test_events_during_trips_in_one_batch(spark, odd):
     assert_same_rows(jobs.stream_events_during_trips(spark, odd), jobs.STREAM_EVENTS_DURING_TRIPS_SQL, duck(odd))
 
 
+def test_events_during_trips_scan_a_batch_four_times(spark, monkeypatch):
+    base, at = tempfile.mkdtemp(prefix="ridelake-feeds-"), lambda day, hour=0: datetime(2026, 5, day, hour)
+    trip = lambda key, user, day, end: (key, user, 2, 3, at(1), end, 1.0, at(day))
+    event = lambda key, of, time, day: (key, of, None, time, "v", at(day))
+    feeds = {
+        "trips": [trip(1, None, 3, at(2)), trip(1, 7, 4, at(2)), trip(1, 7, 4, at(2)), trip(2, 7, 3, None), trip(None, 7, 3, at(2))],
+        "trip_events": [
+            event(1, 1, at(1, 5), 3), event(1, 1, at(1, 5), 3), event(2, 1, at(1, 5), 5), event(3, 1, at(2, 5), 3),
+            event(4, 1, None, 3), event(5, None, at(1, 5), 3), event(6, 2, at(1, 5), 3), event(7, 1, at(2), 9),
+        ],
+    }
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(feed):
+        count = F.udf(lambda key: read.add(1) or True, "boolean").asNondeterministic()
+        return lambda *args: feed(*args).where(count("trip_id"))
+
+    for name, rows in feeds.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+    for feed in ("trip_feed", "event_feed"):
+        monkeypatch.setattr(jobs, feed, counted(getattr(jobs, feed)))
+    found = jobs.stream_events_during_trips(spark, base).collect()
+    assert sorted((r.event_id, r.updated_at, r.user_id) for r in found) == [(1, at(3), None), (1, at(4), 7), (2, at(4), 7)]
+    # For the latest arrivals, for the rows shared with other batches and for both sides of the join.
+    assert read.value == 4 * sum(len(rows) for rows in feeds.values())
+
+
 def test_events_during_trips_keep_only_shared_rows_in_state(spark, sf01):
     target = tempfile.mkdtemp(prefix="ridelake-joined-")
     jobs.stream_events_during_trips(spark, sf01, target=target)
