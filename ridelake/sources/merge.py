stream_embed_events: read keyed tables of one step without picking rows again

Symptom: each micro-batch stored trips and events once per key and then shuffled and sorted them again to pick one row per key; so did the reader of the documents.
Evidence: the plans had a window over every stored table, also where a single step held all its rows, which an upsert writes once per key.
Fix: a keyed table is read with the window only if its rows come from several steps, where older rows of a key may be left. This holds for all jobs that read keyed tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 912 s, shuffle 5.80 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 17.92 -> 8.32 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 562 -> 201 MB; at 6 GB of input CPU 4789 -> 3629 s, shuffle 34.93 -> 25.26 GB, spill 5.26 -> 0.00 GB, read 106.07 -> 49.24 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 1081 -> 942 s, shuffle 5.69 -> 4.10 GB, spill 0.01 -> 0.00 GB, read 17.67 -> 8.21 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 762 -> 662 MB.

@@ -95,10 +95,14 @@ def _last_step(spark: SparkSession, path: str) -> int:
     return int(begun[len(begun) - 1].getPath().getName().split("=")[1]) if begun else -1
 
 
-def _stored_rows(spark: SparkSession, path: str, schema: T.StructType, last: int, first: int = 0) -> DataFrame:
-    """The rows of the steps from ``first`` to ``last``, with their step and bucket."""
+def _steps_stored(spark: SparkSession, path: str, last: int, first: int = 0) -> list[int]:
+    """The steps to read for all rows written from ``first`` to ``last``."""
     files, make = _files(spark, path)
-    steps = steps_to_read(last, first, lambda step: files.exists(make(f"{_folder(path, step)}/_SUCCESS")))
+    return steps_to_read(last, first, lambda step: files.exists(make(f"{_folder(path, step)}/_SUCCESS")))
+
+
+def _stored_rows(spark: SparkSession, path: str, schema: T.StructType, steps: list[int]) -> DataFrame:
+    """The rows of ``steps``, with their step and bucket."""
     layout = [T.StructField(STEP, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
     schema = T.StructType([*schema.fields, *layout])
     if not steps:
@@ -134,10 +138,13 @@ def read_keyed_table(
     With ``order_by`` the greatest value wins, whenever it was written; rows
     equal in it, and all rows without it, go by the latest step.
     """
-    stored = _stored_rows(spark, path, schema, _last_step(spark, path))
+    steps = _steps_stored(spark, path, _last_step(spark, path))
+    stored = _stored_rows(spark, path, schema, steps)
     if touched is not None:
         stored = stored.where(F.col(BUCKET).isin(touched))
-    return _newest(stored, key, order_by).select(*schema.fieldNames())
+    # One step holds each key once; only several may hold older rows of a key.
+    newest = _newest(stored, key, order_by) if len(steps) > 1 else stored
+    return newest.select(*schema.fieldNames())
 
 
 def upsert(
@@ -159,7 +166,7 @@ def upsert(
     rows = keep_last(updates, key, order_by) if order_by else distinct_by_key(updates, key)
     step = _last_step(spark, path) + 1
     if steps_held(step) > 1:
-        earlier = _stored_rows(spark, path, rows.schema, step - 1, step - steps_held(step) + 1)
+        earlier = _stored_rows(spark, path, rows.schema, _steps_stored(spark, path, step - 1, step - steps_held(step) + 1))
         new = rows.withColumns({STEP: F.lit(step).cast("long"), BUCKET: F.lit(None).cast("int")})
         rows = _newest(earlier.unionByName(new), key, order_by)
     _write(rows, path, bucket_key or key, buckets, step)

@@ -177,6 +177,18 @@ def test_document_and_graph_stores_pick_current_trips_once(spark, monkeypatch):
     assert not TripTables(spark, base).current_trips().storageLevel.useDisk
 
 
+def test_table_of_one_step_is_read_without_a_shuffle(spark):
+    path, schema = scratch() + "/keyed", "k long, at long, v string"
+    typed = spark.createDataFrame([], schema).schema
+    read = lambda: merge.read_keyed_table(spark, path, typed, "k", "at")
+    rows = [(1, 1, "old"), (1, 2, "new"), (1, 2, "new"), (None, 1, None), (None, 3, "x"), (2, None, "")]
+    merge.upsert(spark, path, spark.createDataFrame(rows, schema), "k", "at", 4)
+    assert "Exchange" not in plan_text(read())
+    assert {tuple(r) for r in read().collect()} == {(1, 2, "new"), (None, 3, "x"), (2, None, "")} and read().count() == 3
+    merge.upsert(spark, path, spark.createDataFrame([(1, 1, "late"), (2, 5, "y")], schema), "k", "at", 4)
+    assert {tuple(r) for r in read().collect()} == {(1, 2, "new"), (None, 3, "x"), (2, 5, "y")} and read().count() == 3
+
+
 def test_replace_dataset_and_append(spark):
     path = scratch() + "/dataset"
     users = spark.createDataFrame([(1, "A", "B", MICRO, "X")], "user_id long, first_name string, surname string, birthdate timestamp_ntz, country_origin string")
